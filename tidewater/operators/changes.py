@@ -40,22 +40,24 @@ def image_fields(df: DataFrame, image: str = "after") -> list[T.StructField]:
     return list(df.schema[image].dataType.fields)
 
 
-def silver_project(df: DataFrame, table_id: str | Column, image: str = "after") -> DataFrame:
+def silver_project(df: DataFrame, table_id: str | Column, image: str = "after",
+                   keep: list[str] | None = None) -> DataFrame:
     """Flat silver rows: the routing column first, then every image field lower-cased.
 
     Types, values and field metadata are unchanged; only top-level names are
-    lower-cased.
+    lower-cased. ``keep`` columns (such as the message key) come first.
     """
     tid = F.lit(table_id) if isinstance(table_id, str) else table_id
-    cols = [tid.alias(SILVER_TABLE_COLUMN)]
+    cols = [F.col(k) for k in (keep or [])] + [tid.alias(SILVER_TABLE_COLUMN)]
     for f in image_fields(df, image):
         cols.append(F.col(image)[f.name].alias(f.name.lower(), metadata=f.metadata))
     return df.select(*cols)
 
 
-def to_silver(df: DataFrame, table_id: str | Column, image: str = "after") -> DataFrame:
+def to_silver(df: DataFrame, table_id: str | Column, image: str = "after",
+              keep: list[str] | None = None) -> DataFrame:
     """Bronze envelopes to silver rows: drop records without an image, then project."""
-    return silver_project(drop_deletes(df, image), table_id, image)
+    return silver_project(drop_deletes(df, image), table_id, image, keep)
 
 
 def silver_columns(df: DataFrame, image: str = "after") -> list[str]:

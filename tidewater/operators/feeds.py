@@ -55,14 +55,24 @@ def json_payload(members: tuple[tuple[str, str], ...], record: str = "record"):
     return F.to_json(F.struct(*[F.col(record)[src].alias(name) for name, src in members]))
 
 
-def decode_feed(frames: DataFrame, registry: list[dict], topic: str) -> DataFrame:
+def decode_feed(frames: DataFrame, registry: list[dict], topic: str, with_record: bool = True) -> DataFrame:
     """Frames of one feed topic with ``schema_id``, ``decode_error`` and ``record``.
 
     A value decodes when it is byte 0, the 8-byte id of a schema registered
     for the topic's value artifact, then a body using exactly all bytes.
     """
-    layouts = {topic: topic_schemas(registry, topic)}
-    return decode_frames(frames.where(F.col("topic") == topic), layouts, FEED_ID_BYTES)
+    return decode_feeds(frames, registry, (topic,), with_record)
+
+
+def decode_feeds(frames: DataFrame, registry: list[dict], topics=FEED_TOPICS,
+                 with_record: bool = True) -> DataFrame:
+    """Frames of the given feed topics decoded in one pass.
+
+    The feed records have disjoint field names, so one ``record`` struct
+    holds every feed's fields; a row fills those of its own topic.
+    """
+    layouts = {t: topic_schemas(registry, t) for t in topics}
+    return decode_frames(frames.where(F.col("topic").isin(*topics)), layouts, FEED_ID_BYTES, with_record)
 
 
 def decoded_feed(frames: DataFrame, registry: list[dict], topic: str) -> DataFrame:
@@ -107,9 +117,33 @@ def unify_feeds(events: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, events)
 
 
+def canonical_events(decoded: DataFrame, feeds=FEEDS) -> DataFrame:
+    """Canonical events of decoded messages of several feeds, in one projection.
+
+    Equivalent to normalising each feed and unioning them, but the decoded
+    frames are read once: each canonical column picks its source field by
+    the row's topic.
+    """
+    def by_topic(value_of):
+        expr = None
+        for f in feeds:
+            v = value_of(f)
+            expr = F.when(F.col("topic") == f.topic, v) if expr is None else expr.when(F.col("topic") == f.topic, v)
+        return expr
+
+    return decoded.where(F.col("record").isNotNull()).select(
+        F.col("key").cast("string").alias("msg_key"),
+        by_topic(lambda f: F.lit(f.source_system)).alias("sourceSystem"),
+        by_topic(lambda f: F.lit(f.event_type)).alias("eventType"),
+        by_topic(lambda f: F.col("record")[f.time_field]).alias("eventTime"),
+        by_topic(lambda f: F.col("record")[f.key_field].cast("string")).alias("key"),
+        by_topic(lambda f: json_payload(f.payload)).alias("payload"),
+    )
+
+
 def unified_events(frames: DataFrame, registry: list[dict]) -> DataFrame:
-    """Decode the five feed topics and merge them into canonical events."""
-    return unify_feeds([normalize(decoded_feed(frames, registry, f.topic), f) for f in FEEDS])
+    """Decode the five feed topics in one pass and merge them into canonical events."""
+    return canonical_events(decode_feeds(frames, registry))
 
 
 def dedupe_frames(frames: DataFrame) -> DataFrame:
