@@ -43,6 +43,15 @@ def clean_customers(lines: DataFrame) -> DataFrame:
     ).where(F.col("id").isNotNull())
 
 
+CLEAN_BRONZE_CUSTOMERS_SQL = f"""
+SELECT json_extract_string(doc, '$.after.id') AS id, json_extract_string(doc, '$.after.name') AS name,
+       json_extract_string(doc, '$.after.email') AS email,
+       make_timestamp(CAST(json_extract(doc, '$.ts_ms') AS BIGINT) * 1000) AS updated_at
+FROM (SELECT CAST(line AS JSON) AS doc FROM {CUSTOMER_BRONZE} WHERE json_valid(line))
+WHERE json_extract_string(doc, '$.after.id') IS NOT NULL
+"""
+
+
 def clean_bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze JSON customer lines into the clean ``crm.customers`` table; rows written counted.
 
@@ -87,6 +96,31 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_millis("_m.ts_ms").alias("updated_at"))
 
 
+CURRENT_CUSTOMERS_SQL = f"""
+WITH d AS (SELECT CAST(line AS JSON) AS doc FROM {CUSTOMER_BRONZE} WHERE json_valid(line)),
+     e AS (SELECT CASE WHEN json_type(doc, '$.payload') = 'OBJECT' THEN json_extract(doc, '$.payload')
+                       ELSE doc END AS env FROM d),
+     k AS (SELECT CASE WHEN json_type(env, '$.after') = 'OBJECT'
+                       THEN CAST(json_extract(env, '$.after.id') AS BIGINT)
+                       ELSE CAST(json_extract(env, '$.before.id') AS BIGINT) END AS id,
+                  CAST(json_extract(env, '$.ts_ms') AS BIGINT) AS ts_ms,
+                  json_extract_string(env, '$.op') AS op,
+                  json_extract_string(env, '$.after.name') AS name,
+                  json_extract_string(env, '$.after.email') AS email FROM e),
+     r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_ms DESC NULLS LAST,
+                  CASE op WHEN 'r' THEN 0 WHEN 'c' THEN 1 WHEN 'u' THEN 2 WHEN 'd' THEN 3 END DESC NULLS LAST) AS rn
+           FROM k WHERE id IS NOT NULL)
+SELECT id, name, email, make_timestamp(ts_ms * 1000) AS updated_at FROM r
+WHERE rn = 1 AND op IS DISTINCT FROM 'd'
+"""
+
+CUSTOMER_SHARED_EMAILS_SQL = f"""
+SELECT lower(trim(email)) AS email_norm, count(*) AS customers, min(id) AS min_id
+FROM ({CURRENT_CUSTOMERS_SQL})
+WHERE email IS NOT NULL AND lower(trim(email)) <> '' GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
 def customer_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current customers table: one row per key whose last change is not a delete."""
     return current_customers(spark, data_dir)

@@ -26,15 +26,31 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def replay_as_files(df: DataFrame, path: str, files: int, order_cols: list[str] | None = None) -> str:
-    """Write a table as ``files`` Parquet files, so a stream can take it in several batches.
+    """Write a table as up to ``files`` Parquet slices, so a stream takes it in several batches.
 
-    With ``order_cols`` the files follow that order (a range split), as a log
-    replays in offset order.
+    With ``order_cols`` the slices follow the first column's order (bounds
+    from ``approxQuantile``), written one after another: the file source
+    reads files by modification time, so later slices must also be written
+    later, as a log is replayed in broker order.
     """
-    out = df.repartitionByRange(files, *order_cols) if order_cols else df.repartition(files)
-    if order_cols:
-        out = out.sortWithinPartitions(*order_cols)
-    out.write.mode("errorifexists").parquet(path)
+    if not order_cols:
+        df.repartition(files).write.mode("errorifexists").parquet(path)
+        return path
+    from pyspark.sql import functions as F
+
+    first = order_cols[0]
+    key = F.col(first).cast("long") if dict(df.dtypes)[first].startswith("timestamp") else F.col(first)
+    keyed = df.withColumn("_replay_key", key)
+    bounds = sorted(set(keyed.approxQuantile("_replay_key", [i / files for i in range(1, files)], 0.001)))
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("_replay_key") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("_replay_key") < hi)
+        part = keyed.where(cond) if lo is not None else keyed.where(cond | F.col("_replay_key").isNull())
+        part.drop("_replay_key").sortWithinPartitions(*order_cols).write.mode("append").parquet(path)
     return path
 
 
