@@ -26,10 +26,11 @@ def odd_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from tidewater.session import build_session
+    from tidewater.session import build_session, ship_package
 
     s = build_session("local[4]", "tidewater-tests", shuffle_partitions=4,
                       checkpoint_dir=tempfile.mkdtemp(prefix="tidewater-tests-"))
     s.sparkContext.setLogLevel("ERROR")
+    ship_package(s)
     yield s
     s.stop()
