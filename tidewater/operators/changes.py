@@ -97,13 +97,15 @@ def dedupe_messages(df: DataFrame, id_cols=("topic", "kafka_partition", "kafka_o
 
 def latest_per_key(df: DataFrame, key_fields, carry: list[str] | None = None,
                    order_col: str = "kafka_offset", live_only: bool = True,
-                   drop_null_keys: bool = False) -> DataFrame:
+                   drop_null_keys: bool = False, image_fields: list[str] | None = None) -> DataFrame:
     """Latest change per row key, by the highest log offset.
 
     Returns one row per key with the key fields, ``after`` of the winning
     change and ``change_offset``, plus any ``carry`` columns of that change.
     With ``live_only`` keys whose latest change is a delete are dropped; with
-    ``drop_null_keys`` changes whose key has a null field are ignored.
+    ``drop_null_keys`` changes whose key has a null field are ignored. With
+    ``image_fields`` only those fields of ``after`` travel through the
+    shuffle (a struct built in the aggregate is not pruned by the optimizer).
 
     The merge is a ``max_by`` aggregate, so Spark combines partially before
     the shuffle: a hot key reaches the final aggregate as one row per map
@@ -112,9 +114,12 @@ def latest_per_key(df: DataFrame, key_fields, carry: list[str] | None = None,
     """
     carry = list(carry or [])
     key = change_key(key_fields)
+    after = F.col("after")
+    if image_fields is not None:
+        after = F.when(after.isNotNull(), F.struct(*[after[f].alias(f) for f in image_fields]))
     payload = F.struct(F.col(order_col).alias("change_offset"), F.col("after").alias("after"),
                        *[F.col(c) for c in carry])
-    keyed = df.select(key.alias("_k"), F.col(order_col), "after", *carry)
+    keyed = df.select(key.alias("_k"), F.col(order_col), after.alias("after"), *carry)
     if drop_null_keys:
         for f in key_fields:
             keyed = keyed.where(F.col("_k")[f].isNotNull())

@@ -22,9 +22,12 @@ MICROS_PER_HOUR = 3_600_000_000
 POSTED_TXNS_SQL = f"SELECT * FROM ({CURRENT_TXNS_SQL}) WHERE upper(trim(after.status)) = 'POSTED'"
 
 
-def posted_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current transactions whose status is POSTED."""
-    return current_txns(spark, data_dir).where(norm_code("after.status") == "POSTED")
+TXN_REPORT_FIELDS = ["txn_id", "txn_date", "account_id", "channel", "amount_etb", "currency", "status"]
+
+
+def posted_txns(spark: SparkSession, data_dir: str, fields: list[str] = TXN_REPORT_FIELDS) -> DataFrame:
+    """Current transactions whose status is POSTED, carrying ``fields`` of their image."""
+    return current_txns(spark, data_dir, fields).where(norm_code("after.status") == "POSTED")
 
 
 def _day(micros_col: str):
@@ -85,10 +88,11 @@ def account_txn_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     shared account's partition and turns the join into a broadcast when the
     measured account side is small.
     """
-    t = current_txns(spark, data_dir).select(
+    t = current_txns(spark, data_dir, ["txn_id", "account_id", "txn_type", "amount_etb"]).select(
         F.col("after.txn_id").alias("txn_id"), F.col("after.account_id").alias("account_id"),
         F.col("after.txn_type").alias("txn_type"), F.col("after.amount_etb").alias("amount_etb"))
-    a = current_accounts(spark, data_dir).select(
+    a = current_accounts(spark, data_dir, ["account_no", "branch_id", "account_type", "status",
+                                           "customer_id"]).select(
         F.col("account_id"), F.col("after.account_no").alias("account_no"),
         F.col("after.branch_id").alias("branch_id"), F.col("after.account_type").alias("account_type"),
         F.col("after.status").alias("account_status"), F.col("after.customer_id").alias("customer_id"))
@@ -164,7 +168,7 @@ GROUP BY ROLLUP (branch_id, account_type)
 
 def account_rollup_by_branch_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and balances per branch and account type, with branch subtotals and a total."""
-    a = current_accounts(spark, data_dir).select(
+    a = current_accounts(spark, data_dir, ["branch_id", "account_type", "balance"]).select(
         F.col("after.branch_id").alias("branch_id"), norm_code("after.account_type").alias("account_type"),
         F.col("after.balance").alias("balance"))
     r = a.rollup("branch_id", "account_type").agg(
@@ -195,7 +199,7 @@ def account_dormancy(spark: SparkSession, data_dir: str, as_of: str = DORMANCY_A
                      days: int = DORMANCY_DAYS) -> DataFrame:
     """Active accounts with no posted transaction in the ``days`` before ``as_of`` (UTC)."""
     cutoff = F.to_timestamp(F.lit(as_of))
-    active = current_accounts(spark, data_dir).where(norm_code("after.status") == "ACTIVE").select("account_id")
+    active = current_accounts(spark, data_dir, ["status"]).where(norm_code("after.status") == "ACTIVE").select("account_id")
     last = (posted_txns(spark, data_dir)
             .select(F.col("after.account_id").alias("account_id"),
                     micros_to_timestamp("after.txn_date").alias("t"))

@@ -40,22 +40,22 @@ CURRENT_COMMODITIES_SQL = _latest_sql(COMMODITY_CHANGES, "_img.LPCO_CMDT_SN",
                                       "WHERE _img.LPCO_CMDT_SN IS NOT NULL")
 
 
-def current_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_permits(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
     """Live permits: key fields, ``after`` of the latest change and ``change_offset``."""
-    return latest_per_key(read_table(spark, data_dir, PERMIT_CHANGES), PERMIT_KEY)
+    return latest_per_key(read_table(spark, data_dir, PERMIT_CHANGES), PERMIT_KEY, image_fields=fields)
 
 
-def current_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_key(read_table(spark, data_dir, ACCOUNT_CHANGES), ACCOUNT_KEY)
+def current_accounts(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return latest_per_key(read_table(spark, data_dir, ACCOUNT_CHANGES), ACCOUNT_KEY, image_fields=fields)
 
 
-def current_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_key(read_table(spark, data_dir, TXN_CHANGES), TXN_KEY)
+def current_txns(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
+    return latest_per_key(read_table(spark, data_dir, TXN_CHANGES), TXN_KEY, image_fields=fields)
 
 
-def current_commodities(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_commodities(spark: SparkSession, data_dir: str, fields: list[str] | None = None) -> DataFrame:
     return latest_per_key(read_table(spark, data_dir, COMMODITY_CHANGES), COMMODITY_KEY,
-                          drop_null_keys=True)
+                          drop_null_keys=True, image_fields=fields)
 
 
 def _image_columns(df: DataFrame) -> list:
@@ -106,9 +106,9 @@ FROM ({CURRENT_COMMODITIES_SQL})
 
 def commodity_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current permit commodity lines with exact decimal quantities."""
-    cur = current_commodities(spark, data_dir)
     fields = ["LPCO_CMDT_SN", "LPCO_NO", "LPCO_SN", "CMDT_SN", "UM_TP_CD", "APV_UNIT_VAL",
               "RJCT_UNIT_VAL", "RTENT_UNIT_VAL", "DEL_YN"]
+    cur = current_commodities(spark, data_dir, fields)
     return flatten_image(cur, fields, keep=["change_offset"])
 
 
@@ -121,8 +121,9 @@ FROM ({CURRENT_PERMITS_SQL}) WHERE upper(trim(after.DEL_YN)) = 'Y'
 
 def soft_deleted_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live permits whose soft-delete flag says deleted (blank- and case-insensitive)."""
-    cur = current_permits(spark, data_dir).where(F.upper(F.trim(F.col("after.DEL_YN"))) == "Y")
-    return flatten_image(cur, ["LPCO_NO", "LPCO_SN", "DEL_YN", "LAST_MODFR_ID", "LAST_MOD_DTTM"])
+    fields = ["LPCO_NO", "LPCO_SN", "DEL_YN", "LAST_MODFR_ID", "LAST_MOD_DTTM"]
+    cur = current_permits(spark, data_dir, fields).where(F.upper(F.trim(F.col("after.DEL_YN"))) == "Y")
+    return flatten_image(cur, fields)
 
 
 ACCOUNT_STATE_AS_OF = "2025-01-01 00:00:00"
@@ -139,7 +140,8 @@ def account_state_as_of(spark: SparkSession, data_dir: str, as_of: str = ACCOUNT
     """Every account as it stood at ``as_of`` (UTC), from changes logged by then."""
     changes = read_table(spark, data_dir, ACCOUNT_CHANGES).where(
         F.col("kafka_timestamp") <= F.to_timestamp(F.lit(as_of)))
-    cur = latest_per_key(changes, ACCOUNT_KEY, carry=["kafka_timestamp"])
+    cur = latest_per_key(changes, ACCOUNT_KEY, carry=["kafka_timestamp"],
+                         image_fields=["account_id", "status", "currency", "balance"])
     return cur.select(F.col("after.account_id").alias("account_id"), F.col("after.status").alias("status"),
                       F.col("after.currency").alias("currency"), F.col("after.balance").alias("balance"),
                       F.col("kafka_timestamp").alias("changed_at"))

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import new_run_dir
+from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sources.tables import CUSTOMER_BRONZE, read_table
 
@@ -147,8 +147,9 @@ def bronze_json_schema_discovery(spark: SparkSession, data_dir: str, max_depth:
     """Every member path of the bronze JSON documents, its JSON types and how many lines hold it.
 
     Objects are walked one level per round (arrays are not descended); each
-    round is a distributed explode of the previous round's objects, and the
-    walk ends when no objects remain. Invalid lines are counted under the
+    round is a distributed explode of the previous round's objects,
+    checkpointed to the shared folder, and the walk ends when no objects
+    remain. Invalid lines are counted under the
     path ``<invalid>`` with no types.
     """
     lines = parsed_lines(spark, data_dir)
@@ -160,7 +161,7 @@ def bronze_json_schema_discovery(spark: SparkSession, data_dir: str, max_depth:
         kids = kids.select(F.when(F.col("path").isNull(), F.col("k"))
                            .otherwise(F.concat(F.col("path"), F.lit("."), F.col("k"))).alias("path"),
                            F.col("c").alias("v"), _json_type(F.col("c")).alias("type"))
-        kids = kids.persist()
+        kids = cut_lineage(spark, kids)
         if kids.limit(1).count() == 0:
             break
         members.append(kids.select("path", "type"))

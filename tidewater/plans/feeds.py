@@ -93,7 +93,7 @@ def fx_converted_txn_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     whole history lands in one task and no transaction is paired with every
     quote of its day.
     """
-    txns = current_txns(spark, data_dir).select(
+    txns = current_txns(spark, data_dir, ["txn_id", "currency", "txn_date", "amount"]).select(
         F.col("after.txn_id").alias("txn_id"), norm_code("after.currency").alias("currency"),
         F.col("after.txn_date").alias("t"), F.col("after.amount").alias("amount")) \
         .where(F.col("currency").isin(*FX_PAIRS))

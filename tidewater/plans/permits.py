@@ -23,9 +23,12 @@ from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPIN
 LIVE_LINES_SQL = f"SELECT * FROM ({CURRENT_COMMODITIES_SQL}) WHERE coalesce(upper(trim(after.DEL_YN)), '') <> 'Y'"
 
 
+LINE_FIELDS = ["LPCO_NO", "LPCO_SN", "UM_TP_CD", "APV_UNIT_VAL", "RJCT_UNIT_VAL", "RTENT_UNIT_VAL", "DEL_YN"]
+
+
 def live_commodity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current commodity lines that are not soft-deleted (a null flag is not deleted)."""
-    cur = current_commodities(spark, data_dir)
+    cur = current_commodities(spark, data_dir, LINE_FIELDS)
     return cur.where(F.coalesce(norm_code("after.DEL_YN"), F.lit("")) != "Y")
 
 
@@ -54,7 +57,7 @@ def commodity_lines_per_permit(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = live_commodity_lines(spark, data_dir).groupBy(
         F.col("after.LPCO_NO").alias("lpco_no"), F.col("after.LPCO_SN").alias("lpco_sn")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("after.APV_UNIT_VAL").cast("decimal(28,10)").alias("apv_total"))
-    permits = current_permits(spark, data_dir).select(F.col("LPCO_NO").alias("lpco_no"),
+    permits = current_permits(spark, data_dir, ["LPCO_NO"]).select(F.col("LPCO_NO").alias("lpco_no"),
                                                      F.col("LPCO_SN").alias("lpco_sn"))
     return permits.join(lines, ["lpco_no", "lpco_sn"], "left").select(
         "lpco_no", "lpco_sn", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "apv_total")
@@ -157,7 +160,7 @@ FROM ({CURRENT_PERMITS_SQL}) GROUP BY ALL
 
 def permits_issued_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live permits per issue date and permit type."""
-    cur = current_permits(spark, data_dir)
+    cur = current_permits(spark, data_dir, ["LPCO_ISSU_DT", "LPCO_CD"])
     return cur.groupBy(yyyymmdd_to_date("after.LPCO_ISSU_DT").alias("issue_date"),
                        F.col("after.LPCO_CD").alias("lpco_cd")).agg(F.count(F.lit(1)).alias("permits"))
 
