@@ -16,9 +16,11 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     nodes). The label is the smallest ``p`` in the component. Each round
     pushes labels to right nodes and back with two joins and two grouped
     minimums (partially aggregated, so a node with many edges is combined
-    map-side). Labels only decrease, and the loop stops when a round changes
-    none. Each round's labels are checkpointed to the shared folder so the
-    lineage stays one round deep.
+    map-side), then jumps each label to its own label's label, which halves
+    chain lengths and keeps the number of rounds near the logarithm of the
+    component diameter. Labels only decrease, and the loop stops when a
+    round changes none. Each round's labels are checkpointed to the shared
+    folder so the lineage stays one round deep.
     """
     labels = nodes.select("p", F.col("p").alias("label"))
     for _ in range(max_iterations):
@@ -27,6 +29,10 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         new = (labels.join(pushed, "p", "left")
                .select("p", F.least("label", F.coalesce("pushed", "label")).alias("label")))
         new = cut_lineage(spark, new)
+        hop = new.select(F.col("p").alias("label"), F.col("label").alias("hop"))
+        new = (new.join(hop, "label", "left")
+               .select("p", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        new = cut_lineage(spark, new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "p") \
             .where(F.col("label") < F.col("old")).limit(1).count()
         labels = new

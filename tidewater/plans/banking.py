@@ -263,3 +263,36 @@ def logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("date").alias("as_date"), micros_to_timestamp("after.txn_date").alias("as_time"),
         F.col("after.amount").alias("amount"))
     return acc.unionByName(txn)
+
+
+# ---------------------------------------------------------------- account_balance_drift
+
+ACCOUNT_BALANCE_DRIFT_SQL = f"""
+WITH p AS (SELECT after.account_id AS account_id, CAST(sum(after.amount_etb) AS DECIMAL(28, 2)) AS posted_etb,
+                  count(*) AS posted_txns FROM ({POSTED_TXNS_SQL}) GROUP BY 1)
+SELECT a.after.account_id AS account_id, a.after.balance AS balance, coalesce(p.posted_etb, 0) AS posted_etb,
+       coalesce(p.posted_txns, 0) AS posted_txns,
+       CAST(a.after.balance - coalesce(p.posted_etb, 0) AS DECIMAL(29, 2)) AS drift_etb
+FROM ({CURRENT_ACCOUNTS_SQL}) a LEFT JOIN p ON p.account_id = a.after.account_id
+"""
+
+
+def account_balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current account, its stored balance against the sum of its current posted transactions.
+
+    A reconciliation view for the banking silver tables: a large drift
+    points at missing or duplicated transaction changes, or at balances
+    maintained outside the ledger. Transactions are aggregated per account
+    before the join, so the join sees one row per account on each side.
+    """
+    posted = posted_txns(spark, data_dir, ["txn_id", "account_id", "amount_etb", "status"]).groupBy(
+        F.col("after.account_id").alias("account_id")).agg(
+        F.sum("after.amount_etb").cast("decimal(28,2)").alias("posted_etb"),
+        F.count(F.lit(1)).alias("posted_txns"))
+    accounts = current_accounts(spark, data_dir, ["balance"]).select(
+        "account_id", F.col("after.balance").alias("balance"))
+    joined = accounts.join(posted, "account_id", "left")
+    posted_etb = F.coalesce("posted_etb", F.lit(0).cast("decimal(28,2)"))
+    return joined.select("account_id", "balance", posted_etb.alias("posted_etb"),
+                         F.coalesce("posted_txns", F.lit(0)).cast("bigint").alias("posted_txns"),
+                         (F.col("balance") - posted_etb).cast("decimal(29,2)").alias("drift_etb"))
