@@ -305,3 +305,25 @@ def test_stream_feed_window_counts_match_batch(spark, data_dir):
                                 feeds.feed_events_per_hour, feeds.decode_quarantine])
 def test_feed_reports_run(spark, data_dir, fn):
     assert fn(spark, data_dir).count() >= 0
+
+
+def test_stream_unify_publishes_every_event(spark, data_dir):
+    from tidewater.sinks.topics import read_topic
+    from tidewater.sinks.tables import Lakehouse
+
+    run_dir = feeds.stream_unify_agency_feeds(spark, data_dir)
+    published = read_topic(spark, f"{run_dir}/topics", "gov.aggregates.enriched")
+    assert published.count() == feeds.unify_agency_feeds(spark, data_dir).count()
+    quarantined = Lakehouse(spark, f"{run_dir}/lakehouse").read("quarantine.feed_messages")
+    assert quarantined.count() == feeds.decode_quarantine(spark, data_dir).count()
+
+
+def test_read_bronze_lines(spark, tmp_path):
+    # made-up change lines for the test, one of them truncated
+    folder = tmp_path / "bronze" / "2024" / "01"
+    folder.mkdir(parents=True)
+    (folder / "part-0.json").write_text('{"op":"c","after":{"id":1}}\n{"op":"u","after"\n')
+    from tidewater.sources.bronze_json import read_bronze_lines
+
+    rows = read_bronze_lines(spark, f"{tmp_path}/bronze/*/*/*.json").collect()
+    assert len(rows) == 2 and all(r["path"].endswith("part-0.json") for r in rows)

@@ -138,3 +138,15 @@ def flatten_image(df: DataFrame, fields: list[str] | None = None, image: str = "
     names = fields or [f.name for f in df.schema[image].dataType.fields]
     cols = [F.col(image)[n].alias(n.lower() if lower else n) for n in names]
     return df.select(*cols, *[F.col(k) for k in (keep or [])])
+
+
+def select_image(df: DataFrame, image: str = "after") -> DataFrame:
+    """The chosen part of each envelope: ``after``, ``before`` or the whole ``envelope``.
+
+    Rows whose chosen image is null are kept, so a dump shows deletes too.
+    """
+    if image == "envelope":
+        return df.select(F.struct(*[F.col(c) for c in df.columns]).alias("envelope"))
+    if image not in ("after", "before"):
+        raise ValueError(f"unknown image {image!r}")
+    return df.select(F.col(image))

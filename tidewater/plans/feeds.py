@@ -44,6 +44,26 @@ def unify_agency_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return unified_events(read_frames(spark, data_dir), load_registry(spark, data_dir))
 
 
+def stream_unify_agency_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> str:
+    """Run the feed unifier as a stream: events to the unified topic, bad frames to quarantine.
+
+    No watermark is set on event time: transport permits carry future
+    expiry times. Returns the run folder holding ``topics`` and the lakehouse.
+    """
+    from tidewater.session import new_run_dir
+    from tidewater.sinks.tables import Lakehouse
+    from tidewater.sources.tables import TOPIC_FRAMES, table_path
+    from tidewater.streaming.jobs import unify_batch_handler
+    from tidewater.streaming.runtime import drain, file_stream, run_batches
+
+    run_dir = run_dir or new_run_dir(spark, "unify")
+    registry = load_registry(spark, data_dir)
+    stream = file_stream(spark, table_path(data_dir, TOPIC_FRAMES)).where(F.col("topic").isin(*FEED_TOPICS))
+    handler = unify_batch_handler(registry, f"{run_dir}/topics", Lakehouse(spark, f"{run_dir}/lakehouse"))
+    drain(run_batches(stream, handler, f"{run_dir}/checkpoint"))
+    return run_dir
+
+
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages whose non-null value does not decode, with their bytes in base64."""
     dec = decode_feeds(read_frames(spark, data_dir), load_registry(spark, data_dir), with_record=False)
