@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Streaming state (deduplication keys, window aggregates) lives in RocksDB,
+# off the JVM heap, so large state does not pressure executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, app_name: str = "tidewater",
@@ -17,7 +20,7 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
 
     UTC session time (all wire times are UTC epoch counts), adaptive query
     execution with skew-join splitting and partition coalescing, Arrow for the
-    few Python stages, and no web UI. ``checkpoint_dir`` names the shared work
+    few Python stages, RocksDB for streaming state, and no web UI. ``checkpoint_dir`` names the shared work
     folder (``spark.checkpoint.dir``) when the cluster does not set one.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -34,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
