@@ -327,3 +327,14 @@ def test_read_bronze_lines(spark, tmp_path):
 
     rows = read_bronze_lines(spark, f"{tmp_path}/bronze/*/*/*.json").collect()
     assert len(rows) == 2 and all(r["path"].endswith("part-0.json") for r in rows)
+
+
+def test_feed_schema_violations(spark, data_dir):
+    rows = feeds.feed_schema_violations(spark, data_dir).collect()
+    decoded = len({(r["topic"], r["partition"], r["offset"]) for r, _, _ in decode_feed_rows(data_dir)})
+    frames = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in table(data_dir, "topic_frames")
+              if r["topic"] in {f.topic for f in FEEDS}}
+    assert sum(r["messages"] for r in rows) == len(frames)
+    tombstones = sum(1 for v in frames.values() if v is None)
+    assert sum(r["undecodable"] for r in rows) == len(frames) - tombstones - decoded
+    assert all(0 <= r["violations"] <= r["messages"] - r["undecodable"] for r in rows)

@@ -204,3 +204,44 @@ def education_ratio_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.withColumn("ratio", F.when(F.col("teachers") != 0,
                                           F.col("students").cast("double") / F.col("teachers")))
 
+
+
+# ---------------------------------------------------------------- feed_schema_violations
+
+def _blank(c: str):
+    return F.col(f"record.{c}").isNull() | (F.trim(F.col(f"record.{c}")) == "")
+
+
+# Domain rules per feed topic: a decodable message breaks its feed's rules
+# when an id or name is blank, an amount, value or rate is negative (a rate
+# also when zero), a head count is negative, or a permit expires before the
+# broker received it.
+FEED_RULES = {
+    "mor.tax.payments": lambda: _blank("paymentId") | _blank("tin") | (F.col("record.amount") < 0),
+    "ecc.trade.permits": lambda: (_blank("permitId") | _blank("companyName") | _blank("commodity")
+                                  | (F.col("record.valueUsd") < 0)),
+    "motri.transport.permits": lambda: (_blank("permitNo") | _blank("vehiclePlate")
+                                        | (F.col("record.validUntil") < F.col("timestamp"))),
+    "nbe.fx.rates": lambda: _blank("pair") | (F.col("record.rate") <= 0),
+    "moe.education.stats": lambda: (_blank("schoolId") | _blank("region") | (F.col("record.students") < 0)
+                                    | (F.col("record.teachers") < 0)),
+}
+
+
+def feed_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed topic and UTC day of broker time: messages, undecodable ones and rule breakers.
+
+    Each broker message counts once. Tombstones (null values) are counted as
+    messages but are neither undecodable nor checked against the rules.
+    """
+    frames = dedupe_frames(read_frames(spark, data_dir).where(F.col("topic").isin(*FEED_TOPICS)))
+    dec = decode_feeds(frames, load_registry(spark, data_dir))
+    broken = None
+    for topic, rule in FEED_RULES.items():
+        cond = (F.col("topic") == topic) & rule()
+        broken = cond if broken is None else broken | cond
+    undecodable = F.col("value").isNotNull() & F.col("record").isNull()
+    return dec.groupBy("topic", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(undecodable).alias("undecodable"),
+        F.count_if(F.col("record").isNotNull() & F.coalesce(broken, F.lit(False))).alias("violations"))
