@@ -242,6 +242,12 @@ def readable_key(key="key") -> Column:
     return key_kind(key)[1]
 
 
+def text_or_bytes_key(key="key") -> Column:
+    """A key as it is when it is valid UTF-8, else ``{"__bytes__": base64}``; null stays null."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.when(F.is_valid_utf8(k), k.cast("string")).when(k.isNotNull(), bytes_json(k))
+
+
 def quarantine_columns(value="value", error="decode_error") -> list[Column]:
     """Columns a quarantined message keeps: the error and its bytes in base64."""
     return [F.col(error).alias("value_decode_error"), base64_flat(F.col(value)).alias("value_raw_b64")]

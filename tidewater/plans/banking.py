@@ -46,10 +46,12 @@ GROUP BY ALL
 
 def txn_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How updates move transactions between statuses (before image to after image)."""
-    ups = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).where(F.col("op") == "u"),
-                          ("kafka_partition", "kafka_offset"))
-    return ups.groupBy(F.col("before.status").alias("from_status"), F.col("after.status").alias("to_status")) \
-        .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("after.txn_id").alias("txns"))
+    ups = read_table(spark, data_dir, TXN_CHANGES).where(F.col("op") == "u").select(
+        "kafka_partition", "kafka_offset", F.col("before.status").alias("from_status"),
+        F.col("after.status").alias("to_status"), F.col("after.txn_id").alias("txn_id"))
+    ups = dedupe_messages(ups, ("kafka_partition", "kafka_offset"))
+    return ups.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("txn_id").alias("txns"))
 
 
 # ---------------------------------------------------------------- daily_posted_txn_totals
@@ -229,8 +231,9 @@ def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame
     combined map-side), which is within any error bound; the ten largest are
     picked with a salted top-k so no task sorts every counterparty.
     """
-    msgs = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).where(F.col("after").isNotNull()))
-    cp = F.trim(F.col("after.counterparty"))
+    msgs = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).where(F.col("after").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", F.col("after.counterparty").alias("cp")))
+    cp = F.trim(F.col("cp"))
     counts = (msgs.select(cp.alias("counterparty")).where(F.col("counterparty").isNotNull()
                                                           & (F.col("counterparty") != ""))
               .groupBy("counterparty").agg(F.count(F.lit(1)).alias("n")))
@@ -254,14 +257,14 @@ FROM {TXN_CHANGES} WHERE after IS NOT NULL
 
 def logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Banking wire types converted by their schema tags: days to DATE, micros to TIMESTAMP."""
-    acc = dedupe_messages(read_table(spark, data_dir, ACCOUNT_CHANGES).where(F.col("after").isNotNull())).select(
+    acc = dedupe_messages(read_table(spark, data_dir, ACCOUNT_CHANGES).where(F.col("after").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", F.col("after.account_id").alias("entity_id"),
         days_to_date("after.opened_date").alias("as_date"), F.lit(None).cast("timestamp").alias("as_time"),
-        F.col("after.balance").alias("amount"))
-    txn = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).where(F.col("after").isNotNull())).select(
+        F.col("after.balance").alias("amount")))
+    txn = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).where(F.col("after").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", F.col("after.txn_id").alias("entity_id"),
         F.lit(None).cast("date").alias("as_date"), micros_to_timestamp("after.txn_date").alias("as_time"),
-        F.col("after.amount").alias("amount"))
+        F.col("after.amount").alias("amount")))
     return acc.unionByName(txn)
 
 

@@ -217,10 +217,14 @@ def permit_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     each key's offsets, so the hottest permit's history is split across
     tasks instead of sorted in one window partition.
     """
-    changes = read_table(spark, data_dir, PERMIT_CHANGES).dropDuplicates(["kafka_partition", "kafka_offset"])
-    keyed = changes.select(change_key(PERMIT_KEY).alias("_k"), "kafka_offset", "kafka_timestamp", "after") \
-        .select(F.col("_k.LPCO_NO").alias("lpco_no"), F.col("_k.LPCO_SN").alias("lpco_sn"),
-                "kafka_offset", "kafka_timestamp", "after")
+    image = F.when(F.col("after").isNotNull(), F.struct(*[F.col("after")[f].alias(f) for f in
+                                                          ("DEL_YN", "LPCO_CD", "LAST_MOD_DTTM")]))
+    keyed = (read_table(spark, data_dir, PERMIT_CHANGES)
+             .select(change_key(PERMIT_KEY).alias("_k"), "kafka_partition", "kafka_offset", "kafka_timestamp",
+                     image.alias("after"))
+             .dropDuplicates(["kafka_partition", "kafka_offset"])
+             .select(F.col("_k.LPCO_NO").alias("lpco_no"), F.col("_k.LPCO_SN").alias("lpco_sn"),
+                     "kafka_offset", "kafka_timestamp", "after"))
     keys = ["lpco_no", "lpco_sn"]
     bucket = F.floor(F.col("kafka_offset") / OFFSET_BUCKET)
     numbered = blocked_scan(keyed, keys, ["kafka_offset"], bucket,

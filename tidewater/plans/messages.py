@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.feeds import FEED_ID_BYTES, dedupe_frames
 from tidewater.operators.frames import (decode_frames, encode_frames, key_kind, latest_topic_schema,
-                                        probe_frames, quarantine_columns, readable_key, topic_schemas)
+                                        probe_frames, quarantine_columns, text_or_bytes_key, topic_schemas)
 from tidewater.session import new_run_dir
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sources.tables import REGISTRY_SCHEMAS, load_registry, read_frames, read_table
@@ -50,7 +50,7 @@ def topic_dump(spark: SparkSession, data_dir: str, topic: str = DUMP_TOPIC) -> D
     err, raw = quarantine_columns()
     dump = probed.select(
         "topic", "partition", "offset", F.unix_millis("timestamp").alias("timestamp_ms"),
-        readable_key("key").alias("key"), value_json.alias("value"),
+        text_or_bytes_key("key").alias("key"), value_json.alias("value"),
         F.when(failed, err).alias("value_decode_error"), F.when(failed, raw).alias("value_raw_b64"))
     out = new_run_dir(spark, "topic-dump")
     dump.select(F.to_json(F.struct(*dump.columns), {"ignoreNullFields": "false"}).alias("value")) \

@@ -32,8 +32,18 @@ def live_commodity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cur.where(F.coalesce(norm_code("after.DEL_YN"), F.lit("")) != "Y")
 
 
-def _distinct_messages(spark, data_dir, table):
-    return dedupe_messages(read_table(spark, data_dir, table), ("kafka_partition", "kafka_offset"))
+def _distinct_messages(spark, data_dir, table, where=None, cols=None):
+    """One row per message of a change table, filtered and narrowed before the dedupe shuffle.
+
+    Repeated deliveries are identical copies, so filtering and projecting
+    first gives the same rows while shuffling only what the report reads.
+    """
+    df = read_table(spark, data_dir, table)
+    if where is not None:
+        df = df.where(where)
+    if cols is not None:
+        df = df.select("kafka_partition", "kafka_offset", *cols)
+    return dedupe_messages(df, ("kafka_partition", "kafka_offset"))
 
 
 # ---------------------------------------------------------------- commodity_lines_per_permit
@@ -93,8 +103,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     F.col("after.LPCO_SN").alias("s"))))
     known_p = (pc.select(F.explode(images).alias("k")).where(F.col("k").isNotNull())
                .select("k.n", "k.s").distinct())
-    lines = (_distinct_messages(spark, data_dir, COMMODITY_CHANGES).where(F.col("after").isNotNull())
-             .select(F.col("after.LPCO_NO").alias("n"), F.col("after.LPCO_SN").alias("s"))
+    lines = (_distinct_messages(spark, data_dir, COMMODITY_CHANGES, F.col("after").isNotNull(),
+                                [F.col("after.LPCO_NO").alias("n"), F.col("after.LPCO_SN").alias("s")])
+             .select("n", "s")
              .where(F.col("n").isNotNull() & F.col("s").isNotNull()))
     permit_orphans = (lines.join(known_p, ["n", "s"], "left_anti")
                       .groupBy(F.concat(F.col("n"), F.lit("|"), F.col("s").cast("string")).alias("ref"))
@@ -103,8 +114,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     ac = read_table(spark, data_dir, ACCOUNT_CHANGES)
     known_a = ac.select(F.explode(F.array(F.col("before.account_id"), F.col("after.account_id"))).alias("id")) \
         .where(F.col("id").isNotNull()).distinct()
-    txns = (_distinct_messages(spark, data_dir, TXN_CHANGES).where(F.col("after").isNotNull())
-            .select(F.col("after.account_id").alias("id")).where(F.col("id").isNotNull()))
+    txns = (_distinct_messages(spark, data_dir, TXN_CHANGES, F.col("after").isNotNull(),
+                               [F.col("after.account_id").alias("id")])
+            .select("id").where(F.col("id").isNotNull()))
     account_orphans = (txns.join(known_a, "id", "left_anti")
                        .groupBy(F.col("id").cast("string").alias("ref")).agg(F.count(F.lit(1)).alias("refs"))
                        .select(F.lit("account").alias("kind"), "ref", "refs"))
@@ -123,11 +135,13 @@ WHERE op = 'u' AND after.AMDT_DT IS NOT NULL GROUP BY ALL
 
 def permit_amendment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amendments per permit, from update images that carry an amendment date."""
-    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES).where(
-        (F.col("op") == "u") & F.col("after.AMDT_DT").isNotNull())
-    return m.groupBy(F.col("after.LPCO_NO").alias("lpco_no"), F.col("after.LPCO_SN").alias("lpco_sn")).agg(
-        F.count(F.lit(1)).alias("amendments"), F.max("after.AMDT_DT").alias("last_amdt_dt"),
-        F.count_distinct("after.AMDT_RSN_TP_CD").alias("reasons"))
+    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES,
+                           (F.col("op") == "u") & F.col("after.AMDT_DT").isNotNull(),
+                           [F.col("after.LPCO_NO").alias("lpco_no"), F.col("after.LPCO_SN").alias("lpco_sn"),
+                            F.col("after.AMDT_DT").alias("amdt_dt"), F.col("after.AMDT_RSN_TP_CD").alias("rsn")])
+    return m.groupBy("lpco_no", "lpco_sn").agg(
+        F.count(F.lit(1)).alias("amendments"), F.max("amdt_dt").alias("last_amdt_dt"),
+        F.count_distinct("rsn").alias("reasons"))
 
 
 PERMIT_CANCELLATIONS_MONTHLY_SQL = f"""
@@ -141,12 +155,14 @@ WHERE op = 'u' AND after.CNCL_DT IS NOT NULL GROUP BY ALL
 
 def permit_cancellations_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations per month of the cancellation date and per reason."""
-    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES).where(
-        (F.col("op") == "u") & F.col("after.CNCL_DT").isNotNull())
-    month = F.trunc(yyyymmdd_to_date("after.CNCL_DT"), "month")
-    return m.groupBy(month.alias("month"), F.col("after.CNCL_RSN_TP_CD").alias("reason")).agg(
+    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES,
+                           (F.col("op") == "u") & F.col("after.CNCL_DT").isNotNull(),
+                           [F.col("after.CNCL_DT").alias("cncl_dt"), F.col("after.CNCL_RSN_TP_CD").alias("reason"),
+                            F.col("after.LPCO_NO").alias("lpco_no"), F.col("after.LPCO_SN").alias("lpco_sn")])
+    month = F.trunc(yyyymmdd_to_date("cncl_dt"), "month")
+    return m.groupBy(month.alias("month"), "reason").agg(
         F.count(F.lit(1)).alias("cancellations"),
-        F.count_distinct(F.struct("after.LPCO_NO", "after.LPCO_SN")).alias("permits"))
+        F.count_distinct(F.struct("lpco_no", "lpco_sn")).alias("permits"))
 
 
 # ---------------------------------------------------------------- issue and audit reports
@@ -176,11 +192,13 @@ GROUP BY ALL
 
 def permit_changes_per_modifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly changes and distinct permits per modifying user, from the image audit columns."""
-    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES).where(F.col("after").isNotNull())
-    month = F.trunc(F.to_date(micros_to_timestamp("after.LAST_MOD_DTTM")), "month")
-    return m.groupBy(F.col("after.LAST_MODFR_ID").alias("last_modfr_id"), month.alias("month")).agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.count_distinct(F.struct("after.LPCO_NO", "after.LPCO_SN")).alias("permits"))
+    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES, F.col("after").isNotNull(),
+                           [F.col("after.LAST_MODFR_ID").alias("last_modfr_id"),
+                            F.col("after.LAST_MOD_DTTM").alias("last_mod_dttm"),
+                            F.col("after.LPCO_NO").alias("lpco_no"), F.col("after.LPCO_SN").alias("lpco_sn")])
+    month = F.trunc(F.to_date(micros_to_timestamp("last_mod_dttm")), "month")
+    return m.groupBy("last_modfr_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct(F.struct("lpco_no", "lpco_sn")).alias("permits"))
 
 
 COMMODITY_UOM_TOTALS_SQL = f"""
@@ -221,22 +239,24 @@ FROM d
 
 def micro_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Microsecond audit timestamps of permit images (fields named ``*_DTTM``/``*_TS``) as ISO text."""
-    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES).where(F.col("after").isNotNull())
-    fields = [f for f in m.schema["after"].dataType.fields if is_micro_timestamp_field(f.name, f.dataType)]
-    return m.select("kafka_partition", "kafka_offset",
-                    *[micros_iso_text(F.col("after")[f.name]).alias(f.name.lower()) for f in fields])
+    image = read_table(spark, data_dir, PERMIT_CHANGES).schema["after"].dataType
+    fields = [f.name for f in image.fields if is_micro_timestamp_field(f.name, f.dataType)]
+    m = _distinct_messages(spark, data_dir, PERMIT_CHANGES, F.col("after").isNotNull(),
+                           [F.col("after")[f].alias(f) for f in fields])
+    return m.select("kafka_partition", "kafka_offset", *[micros_iso_text(f).alias(f.lower()) for f in fields])
 
 
 def variable_scale_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping table's variable-scale decimal columns as exact decimal text."""
-    m = _distinct_messages(spark, data_dir, MAPPING_CHANGES).where(F.col("after").isNotNull())
-    return m.select("kafka_partition", "kafka_offset", vsd_text("after.LPCO_MPNG_ID").alias("lpco_mpng_id"),
-                    vsd_text("after.SORT_ORD").alias("sort_ord"))
+    m = _distinct_messages(spark, data_dir, MAPPING_CHANGES, F.col("after").isNotNull(),
+                           [F.col("after.LPCO_MPNG_ID").alias("id"), F.col("after.SORT_ORD").alias("so")])
+    return m.select("kafka_partition", "kafka_offset", vsd_text("id").alias("lpco_mpng_id"),
+                    vsd_text("so").alias("sort_ord"))
 
 
 def json_key_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping table's JSON message keys with variable-scale decimals decoded."""
-    m = _distinct_messages(spark, data_dir, MAPPING_CHANGES)
+    m = _distinct_messages(spark, data_dir, MAPPING_CHANGES, cols=["msg_key"])
     return m.select("kafka_partition", "kafka_offset", json_key_decimals_col("msg_key").alias("key_json"))
 
 
