@@ -15,14 +15,6 @@ from pyspark.sql import functions as F
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def _combine(func: str, a: Column, b: Column) -> Column:
-    if func == "sum":
-        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-    if func == "max":
-        return F.greatest(a, b)
-    return F.least(a, b)
-
-
 def blocked_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column | str,
                  value: Column | str, func: str, out: str, frame: str = "preceding") -> DataFrame:
     """Add column ``out`` = ``func`` of ``value`` over a key's rows in order.
@@ -32,31 +24,36 @@ def blocked_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     must be non-decreasing along ``order`` within a key. ``func`` is ``max``,
     ``min`` or ``sum``; ``max`` and ``min`` also work on structs, which lets a
     scan carry a whole row (such as the latest quote so far).
+
+    Per (key, bucket) a summary is aggregated and scanned across buckets (one
+    row per bucket); each bucket then receives one carry row holding the
+    summary of all earlier (or later) buckets, unioned into the data and
+    ordered ahead of (or behind) the bucket's rows. A single window over
+    (key, bucket) finishes the scan, so the data is shuffled once and no join
+    is needed.
     """
     agg = _AGGS[func]
     b = F.col(bucket) if isinstance(bucket, str) else bucket
     v = F.col(value) if isinstance(value, str) else value
     tagged = df.withColumn("_bucket", b).withColumn("_v", v)
-    inner_spec = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    outer_spec = Window.partitionBy(*keys).orderBy("_bucket")
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    across = (across.rowsBetween(1, Window.unboundedFollowing) if frame == "following"
+              else across.rowsBetween(Window.unboundedPreceding, -1))
+    carry_kind = 2 if frame == "following" else 0
+    carry = (tagged.groupBy(*keys, "_bucket").agg(agg("_v").alias("_b"))
+             .select(*keys, "_bucket", agg("_b").over(across).alias("_v"), F.lit(carry_kind).alias("_kind")))
+    rows = tagged.withColumn("_kind", F.lit(1)).unionByName(carry, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_kind", *order)
     if frame == "preceding":
-        inner_spec = inner_spec.rowsBetween(Window.unboundedPreceding, -1)
-        outer_spec = outer_spec.rowsBetween(Window.unboundedPreceding, -1)
+        within = within.rowsBetween(Window.unboundedPreceding, -1)
     elif frame == "through":
-        inner_spec = inner_spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        outer_spec = outer_spec.rowsBetween(Window.unboundedPreceding, -1)
+        within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elif frame == "following":
-        inner_spec = inner_spec.rowsBetween(1, Window.unboundedFollowing)
-        outer_spec = outer_spec.rowsBetween(1, Window.unboundedFollowing)
+        within = within.rowsBetween(1, Window.unboundedFollowing)
     else:
         raise ValueError(f"unknown frame {frame!r}")
-    inner = tagged.withColumn("_in", agg("_v").over(inner_spec))
-    carry = (tagged.groupBy(*keys, "_bucket").agg(agg("_v").alias("_b"))
-             .withColumn("_carry", agg("_b").over(outer_spec))
-             .drop("_b"))
-    joined = inner.join(carry, on=[*keys, "_bucket"], how="left")
-    return joined.withColumn(out, _combine(func, F.col("_in"), F.col("_carry"))).drop(
-        "_bucket", "_v", "_in", "_carry")
+    scanned = rows.withColumn(out, agg("_v").over(within))
+    return scanned.where(F.col("_kind") == 1).drop("_bucket", "_v", "_kind")
 
 
 def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int, rank_col: str = "rank",
