@@ -55,18 +55,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep streaming checkpoints, staged inputs and the lakehouse tables of
-    a run below it. The folder must be visible to every executor, so it is
-    read from the session and never invented here.
+    a run below it. The folder must be visible to every executor, so on a
+    cluster it is read from the session and never invented; only a local
+    session without one gets a fresh scratch folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-local-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
     return root.rstrip("/")
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Make a session ready for the jobs, once: UTC time, dynamic overwrite, package shipped.
+
+    Readers call this, so a job works in any session: wire times are UTC
+    epoch counts and reports bucket them by UTC day and hour.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tidewater_ready", False):
+        return spark
+    configure(spark)
+    ship_package(spark)
+    sc._tidewater_ready = True
+    return spark
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -31,7 +31,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
+    """Read one Parquet table of a data folder (preparing the session on first use)."""
+    from tidewater.session import prepare
+
+    prepare(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

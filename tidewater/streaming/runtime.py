@@ -15,6 +15,9 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     The file source watches folders; a single file is addressed as a glob
     that matches exactly that name.
     """
+    from tidewater.session import prepare
+
+    prepare(spark)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
