@@ -159,24 +159,44 @@ FROM r LEFT JOIN c ON c.topic = r.input_topic
 """
 
 
-def routed_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+ROUTED_SINK_TRIGGER = "60 seconds"
+
+
+def routed_sink_handler(lake: Lakehouse, table_id: str, patterns: dict[str, str]):
+    """Per batch: silver rows of one route, sent to every table whose pattern matches their routing field."""
+    def handle(batch: DataFrame, cid: str) -> None:
+        silver_rows = to_silver(batch, table_id)
+        targeted = silver_rows.withColumn("_target", F.explode(route_by_field(SILVER_TABLE_COLUMN, patterns)))
+        targeted = targeted.persist()
+        try:
+            for target in [r[0] for r in targeted.select("_target").distinct().collect()]:
+                lake.commit(targeted.where(F.col("_target") == target).drop("_target"), target, cid)
+        finally:
+            targeted.unpersist()
+    return handle
+
+
+def routed_table_sink(spark: SparkSession, data_dir: str, available_now: bool = True) -> DataFrame:
     """Silver permit rows written to every table whose pattern matches their routing field.
 
     Each configured table takes rows whose ``__iceberg_table`` matches its
     whole name; unmatched rows go nowhere. Tables are created from the data's
-    schema and columns match ignoring case. Returns rows written per table.
+    schema and columns match ignoring case. Live, each source commits on a
+    60-second trigger; here the streams drain what is available. Returns
+    rows written per configured table.
     """
     run_dir = new_run_dir(spark, "routed-sink")
     lake = Lakehouse(spark, f"{run_dir}/lakehouse")
     tables = [r.table_id for r in permit_routes()]
     patterns = {t: t.replace(".", r"\.") for t in tables}
-    cid = "batch-00000000"
+    queries = []
     for t in (PERMIT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES):
         route = route_for(TABLE_TOPICS[t], PERMIT_PREFIX, PERMIT_STRIP)
-        silver = to_silver(read_table(spark, data_dir, t), route.table_id)
-        targeted = silver.withColumn("_target", F.explode(route_by_field(SILVER_TABLE_COLUMN, patterns)))
-        for target in [r[0] for r in targeted.select("_target").distinct().collect()]:
-            lake.commit(targeted.where(F.col("_target") == target).drop("_target"), target, f"{cid}-{t}")
+        stream = file_stream(spark, table_path(data_dir, t)).select("after")
+        queries.append(run_batches(stream, routed_sink_handler(lake, route.table_id, patterns),
+                                   f"{run_dir}/checkpoint-{t}", available_now, ROUTED_SINK_TRIGGER))
+    for q in queries:
+        drain(q)
     rows = [(t, lake.read(t).count() if lake.exists(t) else 0) for t in tables]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
