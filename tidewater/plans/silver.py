@@ -139,7 +139,7 @@ def route_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         "input_topic",
         route_silver_topic("input_topic", PERMIT_PREFIX, PERMIT_STRIP, "full").alias("silver_topic"),
         route_table_id(route_source_table("input_topic", PERMIT_STRIP), "silver").alias("table_id"))
-    return (plan.join(F.broadcast(counts.withColumnRenamed("topic", "input_topic")), "input_topic", "left")
+    return (plan.join(counts.withColumnRenamed("topic", "input_topic"), "input_topic", "left")
             .select("input_topic", "silver_topic", "table_id",
                     F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),
                     F.coalesce("rows_dropped", F.lit(0)).cast("bigint").alias("rows_dropped")))
