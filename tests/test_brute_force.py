@@ -338,3 +338,36 @@ def test_feed_schema_violations(spark, data_dir):
     tombstones = sum(1 for v in frames.values() if v is None)
     assert sum(r["undecodable"] for r in rows) == len(frames) - tombstones - decoded
     assert all(0 <= r["violations"] <= r["messages"] - r["undecodable"] for r in rows)
+
+
+def comment_rows(data_dir):
+    reg = {s["schema_id"]: s for s in registry(data_dir)
+           if s["artifact_id"] == "silver.oracle_esw.TB_CB_LPCO_CMNT-value"}
+    fields = None
+    out = Counter()
+    for r in table(data_dir, "topic_frames"):
+        v = r["value"]
+        if r["topic"] != "silver.oracle_esw.TB_CB_LPCO_CMNT" or v is None or len(v) < 5 or v[0] != 0:
+            continue
+        sid = int.from_bytes(v[1:5], "big")
+        if sid not in reg:
+            continue
+        try:
+            rec = avro.decoder(avro.parse_schema(reg[sid]["schema_json"]))(v[5:])
+        except avro.AvroError:
+            continue
+        fields = fields or avro.record_fields(avro.parse_schema(reg[max(reg)]["schema_json"]))
+        out[(sid, *[rec.get(f) for f in fields])] += 1
+    return out
+
+
+def test_decode_comment_topic(spark, data_dir):
+    want = comment_rows(data_dir)
+    got = Counter(tuple(r) for r in messages.decode_comment_topic(spark, data_dir).collect())
+    assert got == want
+
+
+def test_evolving_append_keeps_every_row(spark, data_dir):
+    want = Counter(k[1:] for k in comment_rows(data_dir).elements())
+    got = Counter(tuple(r) for r in messages.evolving_append(spark, data_dir).collect())
+    assert got == want
