@@ -182,3 +182,57 @@ def test_avro_spark_types():
         '{"type":"record","name":"X","fields":[{"name":"t","type":{"type":"long","logicalType":"timestamp-millis"}},'
         '{"name":"n","type":["null","string"]},{"name":"i","type":{"type":"int","connect.type":"int16"}}]}'))
     assert [f.dataType for f in st.fields] == [T.TimestampType(), T.StringType(), T.IntegerType()]
+
+
+# ---------------------------------------------------------------- smaller building blocks
+
+def test_select_image(spark):
+    from tidewater.operators.changes import select_image
+
+    df = envelopes(spark, [(1, "c", None, (1, "a")), (2, "d", (1, "a"), None)])
+    assert [r[0] for r in select_image(df, "after").collect()][1] is None
+    assert select_image(df, "before").collect()[1][0]["V"] == "a"
+    assert select_image(df, "envelope").columns == ["envelope"]
+
+
+def test_timestamp_inverses(spark):
+    from tidewater.functions.conversions import (days_to_date, micros_to_timestamp, millis_to_timestamp,
+                                                 timestamp_to_micros, timestamp_to_millis)
+
+    df = spark.createDataFrame([(1700000000123456, 1700000000123, 19675)], "u bigint, m bigint, d int")
+    r = df.select(timestamp_to_micros(micros_to_timestamp("u")).alias("u"),
+                  timestamp_to_millis(millis_to_timestamp("m")).alias("m"),
+                  F.unix_date(days_to_date("d")).alias("d")).first()
+    assert (r["u"], r["m"], r["d"]) == (1700000000123456, 1700000000123, 19675)
+
+
+def test_folder_frames_pattern(spark, data_dir):
+    from tidewater.sources.topics import folder_frames
+
+    got = {r[0] for r in folder_frames(spark, f"{data_dir}/topic_frames.parquet", r"silver\..*")
+           .select("topic").distinct().collect()}
+    assert got and all(t.startswith("silver.") for t in got)
+
+
+def test_read_bronze_json(spark, tmp_path):
+    from tidewater.sources.bronze_json import read_bronze_json
+
+    # made-up change envelope for the test
+    (tmp_path / "a.json").write_text('{"op":"c","after":{"id":7,"name":"x"},"ts_ms":1}\n')
+    row = read_bronze_json(spark, f"{tmp_path}/*.json").first()
+    assert row["after"]["id"] == 7 and row["op"] == "c"
+
+
+def test_per_feed_normalisers_union_equals_one_pass(spark, data_dir):
+    from tidewater.operators import feeds as fd
+    from tidewater.sources.tables import load_registry, read_frames
+
+    reg, frames = load_registry(spark, data_dir), read_frames(spark, data_dir)
+    per_feed = fd.unify_feeds([
+        fd.normalize_tax_payment(fd.decoded_feed(frames, reg, "mor.tax.payments")),
+        fd.normalize_trade_permit(fd.decoded_feed(frames, reg, "ecc.trade.permits")),
+        fd.normalize_transport_permit(fd.decoded_feed(frames, reg, "motri.transport.permits")),
+        fd.normalize_fx_rate(fd.decoded_feed(frames, reg, "nbe.fx.rates")),
+        fd.normalize_education_stat(fd.decoded_feed(frames, reg, "moe.education.stats"))])
+    one_pass = fd.unified_events(frames, reg)
+    assert per_feed.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(per_feed).count() == 0

@@ -60,10 +60,6 @@ def to_silver(df: DataFrame, table_id: str | Column, image: str = "after",
     return silver_project(drop_deletes(df, image), table_id, image, keep)
 
 
-def silver_columns(df: DataFrame, image: str = "after") -> list[str]:
-    return [SILVER_TABLE_COLUMN] + [f.name.lower() for f in image_fields(df, image)]
-
-
 # Include lists of the two capture sources. The Oracle entry takes
 # ESW.TB_CB_LPCO and every ESW.TB_CB_LPCO_* except exactly TB_CB_LPCO_CMDT,
 # optionally under the ESWTEST container; the Postgres entry lists the five

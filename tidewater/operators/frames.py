@@ -238,10 +238,6 @@ def key_kind(key="key") -> tuple[Column, Column]:
     return kind, text
 
 
-def readable_key(key="key") -> Column:
-    return key_kind(key)[1]
-
-
 def text_or_bytes_key(key="key") -> Column:
     """A key as it is when it is valid UTF-8, else ``{"__bytes__": base64}``; null stays null."""
     k = F.col(key) if isinstance(key, str) else key

@@ -169,9 +169,6 @@ def cdc_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("after.account_id").alias("account_id"), "after")
 
 
-MAPPING_CURRENT_RULES_SQL = None  # arbitrary-precision decimal text; checked by a brute-force test
-
-
 def mapping_current_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active permit-to-commodity mapping rules keyed by the numeric value of their id.
 

@@ -42,11 +42,15 @@ def banking_routes() -> list[Route]:
 
 
 def run_bronze_to_silver(spark: SparkSession, data_dir: str, tables: tuple[str, ...], routes: list[Route],
-                         run_dir: str | None = None) -> Lakehouse:
-    """Stream the change tables through the routes until drained; return the lakehouse written."""
+                         run_dir: str | None = None, max_files_per_trigger: int | None = None) -> Lakehouse:
+    """Stream the change tables through the routes until drained; return the lakehouse written.
+
+    ``max_files_per_trigger`` bounds each micro-batch when a backlog is large.
+    """
     run_dir = run_dir or new_run_dir(spark, "bronze-to-silver")
     lake = Lakehouse(spark, f"{run_dir}/lakehouse")
-    streams = {TABLE_TOPICS[t]: file_stream(spark, table_path(data_dir, t)) for t in tables}
+    streams = {TABLE_TOPICS[t]: file_stream(spark, table_path(data_dir, t), max_files_per_trigger)
+               for t in tables}
     env = route_envelopes(streams, routes)
     handler = silver_batch_handler(lake, f"{run_dir}/topics", routes)
     drain(run_batches(env, handler, f"{run_dir}/checkpoint"))
@@ -106,9 +110,6 @@ def silver_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(PREVIEW_SQL)
 
 
-SILVER_CATALOG_TABLES = (PERMIT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES, TXN_CHANGES, ACCOUNT_CHANGES)
-
-
 def silver_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver tables the bronze-to-silver jobs create: name, columns in order and row count."""
     run_dir = new_run_dir(spark, "silver-catalog")

@@ -12,11 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def json_value(df: DataFrame) -> Column:
-    """A row's fields as compact JSON bytes, for topics without a registered schema."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).cast("binary")
-
-
 def publish(df: DataFrame, root: str, topic: str, key: Column, value: Column, commit_id: str) -> None:
     """Write (key, value) messages of one batch to ``topic``; a retry of the batch replaces it."""
     out = df.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))

@@ -14,17 +14,11 @@ MAPPING_CHANGES = "mapping_changes"
 ACCOUNT_CHANGES = "account_changes"
 TXN_CHANGES = "txn_changes"
 CHANGE_TABLES = (PERMIT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES, ACCOUNT_CHANGES, TXN_CHANGES)
-PERMIT_ROUTE_TABLES = (PERMIT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES)
 
 TOPIC_FRAMES = "topic_frames"
 REGISTRY_SCHEMAS = "registry_schemas"
 CUSTOMER_BRONZE = "customer_bronze"
 
-# Columns that identify one broker message in a change table.
-MESSAGE_ID = ("topic", "kafka_partition", "kafka_offset")
-# Columns that identify one broker message in a raw frame table.
-FRAME_ID = ("topic", "partition", "offset")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
