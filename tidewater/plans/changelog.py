@@ -156,25 +156,22 @@ FROM s LEFT JOIN g USING (topic, partition)
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets missing inside each topic partition's offset range, and how many runs they form.
 
-    A run of missing offsets starts right after a present offset ``o`` (below
-    the maximum) whose successor ``o + 1`` is absent, so runs are counted by an
-    anti-join of the offsets against themselves shifted by one. Both sides
-    shuffle on the full message id, which spreads evenly however large one
-    partition's log is.
+    A run of missing offsets ends at each present offset whose predecessor
+    among the present offsets is more than one below it. The predecessor is
+    the running maximum of earlier offsets, taken with a blocked scan over
+    offset ranges, so a partition's log of any length is spread over many
+    tasks; one aggregate then gives the range, the count and the runs.
     """
     d = _offsets(spark, data_dir).distinct()
-    stats = d.groupBy("topic", "partition").agg(
+    prev = blocked_scan(d, ["topic", "partition"], ["offset"], F.floor(F.col("offset") / OFFSET_BUCKET),
+                        "offset", "max", "prev")
+    stats = prev.groupBy("topic", "partition").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("distinct_offsets"))
-    succ = d.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    run_starts = (d.join(succ, ["topic", "partition", "offset"], "left_anti")
-                  .join(stats.select("topic", "partition", "max_offset"), ["topic", "partition"])
-                  .where(F.col("offset") < F.col("max_offset"))
-                  .groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("gaps")))
-    return (stats.join(run_starts, ["topic", "partition"], "left")
-            .select("topic", "partition", "min_offset", "max_offset", "distinct_offsets",
-                    (F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets")).alias("missing"),
-                    F.coalesce("gaps", F.lit(0)).cast("bigint").alias("gaps")))
+        F.count(F.lit(1)).alias("distinct_offsets"),
+        F.count_if(F.col("offset") - F.col("prev") > 1).alias("gaps"))
+    return stats.select("topic", "partition", "min_offset", "max_offset", "distinct_offsets",
+                        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("distinct_offsets")).alias("missing"),
+                        "gaps")
 
 
 # ---------------------------------------------------------------- volume and lag
