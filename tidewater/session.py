@@ -107,20 +107,26 @@ def cut_lineage(spark: SparkSession, df):
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per SparkContext.
 
-    Zips the installed package into the shared work folder and adds it with
-    ``addPyFile``, the usual way to ship a library with a job.
+    When the work folder is on the local filesystem (a local session), the
+    package is zipped there and added with ``addPyFile``. On a cluster, whose
+    work folder is a shared remote filesystem, the package is expected on the
+    executors already (installed, or passed with ``--py-files``).
     """
+    import zipfile
+
     import tidewater
 
     sc = spark.sparkContext
     if getattr(sc, "_tidewater_shipped", False):
         return
-    pkg_dir = os.path.dirname(os.path.abspath(tidewater.__file__))
-    target_dir = new_run_dir(spark, "pyfiles").replace("file:", "")
+    run_dir = new_run_dir(spark, "pyfiles")
+    if "://" in run_dir and not run_dir.startswith("file://"):
+        sc._tidewater_shipped = True
+        return
+    target_dir = run_dir.replace("file://", "").replace("file:", "")
     os.makedirs(target_dir, exist_ok=True)
     archive = os.path.join(target_dir, "tidewater.zip")
-    import zipfile
-
+    pkg_dir = os.path.dirname(os.path.abspath(tidewater.__file__))
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for name in files:

@@ -69,12 +69,17 @@ def commit_id(checkpoint: str, batch_id: int) -> str:
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str,
                 available_now: bool = True, processing_time: str | None = None,
                 output_mode: str = "append") -> StreamingQuery:
-    """Run ``handle(batch, commit_id)`` for every micro-batch; returns the started query.
+    """Run ``handle(batch, commit_id)`` for every non-empty micro-batch; returns the started query.
+
+    An empty batch (such as the one that only advances a watermark) writes
+    nothing.
 
     ``available_now`` drains what is available and stops (backfills, tests);
     otherwise the query runs on a ``processing_time`` trigger.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         handle(batch, commit_id(checkpoint, batch_id))
 
     writer = (stream.writeStream.foreachBatch(each).outputMode(output_mode)
