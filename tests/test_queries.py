@@ -37,6 +37,8 @@ CASES = {
                                       banking.ACCOUNT_ROLLUP_BY_BRANCH_TYPE_SQL),
     "account_dormancy": (banking.account_dormancy, banking.ACCOUNT_DORMANCY_SQL),
     "account_balance_drift": (banking.account_balance_drift, banking.ACCOUNT_BALANCE_DRIFT_SQL),
+    "account_history_intervals": (current_state.account_history_intervals,
+                                  current_state.ACCOUNT_HISTORY_INTERVALS_SQL),
     "logical_types": (banking.logical_types, banking.LOGICAL_TYPES_SQL),
     "commodity_lines_per_permit": (permits.commodity_lines_per_permit, permits.COMMODITY_LINES_PER_PERMIT_SQL),
     "orphan_references": (permits.orphan_references, permits.ORPHAN_REFERENCES_SQL),

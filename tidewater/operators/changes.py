@@ -146,3 +146,39 @@ def select_image(df: DataFrame, image: str = "after") -> DataFrame:
     if image not in ("after", "before"):
         raise ValueError(f"unknown image {image!r}")
     return df.select(F.col(image))
+
+
+def history_intervals(df: DataFrame, key_fields: list[str], image_fields: list[str],
+                      offset_bucket: int = 1 << 16) -> DataFrame:
+    """Type-2 history: one validity interval per version of each key.
+
+    Repeated deliveries count once. Along each key's changes in offset order,
+    every change with a new image opens a version (numbered from 1); it is
+    valid from its broker time until the key's next change of any kind (null
+    while current); a delete closes the open version and opens none. Version
+    numbers and next-change times come from blocked scans over offset
+    ranges, so a hot key's history is split across tasks.
+
+    Returns the lower-cased key fields, ``version``, ``valid_from``,
+    ``valid_to``, ``is_current`` and the lower-cased ``image_fields``.
+    """
+    from tidewater.operators.scans import blocked_scan
+
+    image = F.when(F.col("after").isNotNull(), F.struct(*[F.col("after")[f].alias(f) for f in image_fields]))
+    keys = [k.lower() for k in key_fields]
+    keyed = (df.select(change_key(key_fields).alias("_k"), "kafka_partition", "kafka_offset", "kafka_timestamp",
+                       image.alias("after"))
+             .dropDuplicates(["kafka_partition", "kafka_offset"])
+             .select(*[F.col("_k")[k].alias(k.lower()) for k in key_fields], "kafka_offset", "kafka_timestamp",
+                     "after"))
+    bucket = F.floor(F.col("kafka_offset") / offset_bucket)
+    numbered = blocked_scan(keyed, keys, ["kafka_offset"], bucket,
+                            F.when(F.col("after").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
+                            "sum", "version", frame="through")
+    nxt = blocked_scan(numbered, keys, ["kafka_offset"], bucket,
+                       F.struct("kafka_offset", "kafka_timestamp"), "min", "_next", frame="following")
+    return nxt.where(F.col("after").isNotNull()).select(
+        *keys, F.col("version").cast("int").alias("version"),
+        F.col("kafka_timestamp").alias("valid_from"), F.col("_next.kafka_timestamp").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+        *[F.col("after")[f].alias(f.lower()) for f in image_fields])

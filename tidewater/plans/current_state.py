@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.decimals import normalized_number, vsd_text
-from tidewater.operators.changes import change_key, flatten_image, latest_per_key
-from tidewater.operators.scans import blocked_scan
-from tidewater.plans.changelog import OFFSET_BUCKET
+from tidewater.operators.changes import flatten_image, history_intervals, latest_per_key
 from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES,
                                       PERMIT_CHANGES, TXN_CHANGES, read_table)
 
@@ -208,29 +206,34 @@ FROM o WHERE after IS NOT NULL
 
 
 def permit_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slowly changing dimension (type 2) of permits: one validity interval per version.
+    """Slowly changing dimension (type 2) of permits: one validity interval per version."""
+    return history_intervals(read_table(spark, data_dir, PERMIT_CHANGES), PERMIT_KEY,
+                             ["DEL_YN", "LPCO_CD", "LAST_MOD_DTTM"])
 
-    Version numbers and the next change's time come from blocked scans along
-    each key's offsets, so the hottest permit's history is split across
-    tasks instead of sorted in one window partition.
+
+ACCOUNT_HISTORY_INTERVALS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (kafka_partition, kafka_offset) *,
+         CASE WHEN after IS NOT NULL THEN after ELSE before END AS _img
+  FROM {ACCOUNT_CHANGES}),
+o AS (
+  SELECT _img.account_id AS account_id, after, kafka_timestamp,
+         lead(kafka_timestamp) OVER (PARTITION BY _img.account_id ORDER BY kafka_offset) AS next_ts,
+         count(after) OVER (PARTITION BY _img.account_id ORDER BY kafka_offset
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version
+  FROM d)
+SELECT account_id, CAST(version AS INTEGER) AS version, kafka_timestamp AS valid_from, next_ts AS valid_to,
+       next_ts IS NULL AS is_current, after.status AS status, after.account_type AS account_type,
+       after.branch_id AS branch_id, after.balance AS balance
+FROM o WHERE after IS NOT NULL
+"""
+
+
+def account_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of accounts: status, type, branch and balance per validity interval.
+
+    Answers "what did this account look like at time t" for any t with one
+    range predicate, and shows how often accounts change status or branch.
     """
-    image = F.when(F.col("after").isNotNull(), F.struct(*[F.col("after")[f].alias(f) for f in
-                                                          ("DEL_YN", "LPCO_CD", "LAST_MOD_DTTM")]))
-    keyed = (read_table(spark, data_dir, PERMIT_CHANGES)
-             .select(change_key(PERMIT_KEY).alias("_k"), "kafka_partition", "kafka_offset", "kafka_timestamp",
-                     image.alias("after"))
-             .dropDuplicates(["kafka_partition", "kafka_offset"])
-             .select(F.col("_k.LPCO_NO").alias("lpco_no"), F.col("_k.LPCO_SN").alias("lpco_sn"),
-                     "kafka_offset", "kafka_timestamp", "after"))
-    keys = ["lpco_no", "lpco_sn"]
-    bucket = F.floor(F.col("kafka_offset") / OFFSET_BUCKET)
-    numbered = blocked_scan(keyed, keys, ["kafka_offset"], bucket,
-                            F.when(F.col("after").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
-                            "sum", "version", frame="through")
-    nxt = blocked_scan(numbered, keys, ["kafka_offset"], bucket,
-                       F.struct("kafka_offset", "kafka_timestamp"), "min", "_next", frame="following")
-    return nxt.where(F.col("after").isNotNull()).select(
-        "lpco_no", "lpco_sn", F.col("version").cast("int").alias("version"),
-        F.col("kafka_timestamp").alias("valid_from"), F.col("_next.kafka_timestamp").alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"), F.col("after.DEL_YN").alias("del_yn"),
-        F.col("after.LPCO_CD").alias("lpco_cd"), F.col("after.LAST_MOD_DTTM").alias("last_mod_dttm"))
+    return history_intervals(read_table(spark, data_dir, ACCOUNT_CHANGES), ACCOUNT_KEY,
+                             ["status", "account_type", "branch_id", "balance"])
