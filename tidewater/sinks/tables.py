@@ -38,6 +38,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ensured: set[str] = set()
 
     # ------------------------------------------------------------ layout
 
@@ -78,9 +79,12 @@ class Lakehouse:
         earlier lakehouse) is re-pointed here; being external, its files are
         left alone.
         """
+        if table_id in self._ensured:
+            return
         ns, _ = _split(table_id)
         self.ensure_namespace(ns)
         if self.exists(table_id):
+            self._ensured.add(table_id)
             return
         if self.spark.catalog.tableExists(table_id):
             self.spark.sql(f"DROP TABLE {self._ident(table_id)}")
@@ -89,6 +93,7 @@ class Lakehouse:
         empty = self.spark.createDataFrame([], full)
         (empty.write.format("parquet").mode("ignore").partitionBy(COMMIT_COLUMN)
          .option("path", self.table_location(table_id)).saveAsTable(table_id))
+        self._ensured.add(table_id)
 
     def table_schema(self, table_id: str) -> T.StructType:
         return T.StructType([f for f in self.spark.table(table_id).schema.fields if f.name != COMMIT_COLUMN])
