@@ -40,3 +40,24 @@ def test_feed_unification_is_one_pass_without_shuffle(spark, data_dir):
 def test_topic_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(read_frames(spark, data_dir).where(F.col("topic") == "nbe.fx.rates").select("value"))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,nbe.fx.rates)]" in plan
+
+
+def test_latest_per_key_combines_before_the_shuffle(spark, data_dir):
+    from tidewater.plans.current_state import current_txns
+
+    plan = plan_of(current_txns(spark, data_dir, ["txn_id", "status"]))
+    assert "partial_max_by" in plan
+    scan = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "counterparty" not in scan and "status" in scan
+
+
+def test_blocked_scan_shuffles_the_data_once(spark, data_dir):
+    from tidewater.plans.changelog import late_change_report
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(late_change_report(spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "Join" not in plan
+    assert "ReusedExchange" in plan

@@ -20,7 +20,8 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     chain lengths and keeps the number of rounds near the logarithm of the
     component diameter. Labels only decrease, and the loop stops when a
     round changes none. Each round's labels are checkpointed to the shared
-    folder so the lineage stays one round deep.
+    folder (the mid-round labels are only cached), so the lineage stays one
+    round deep.
     """
     labels = nodes.select("p", F.col("p").alias("label"))
     for _ in range(max_iterations):
@@ -28,11 +29,13 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         pushed = edges.join(right, "a").groupBy("p").agg(F.min("label").alias("pushed"))
         new = (labels.join(pushed, "p", "left")
                .select("p", F.least("label", F.coalesce("pushed", "label")).alias("label")))
-        new = cut_lineage(spark, new)
+        new = new.persist()
         hop = new.select(F.col("p").alias("label"), F.col("label").alias("hop"))
-        new = (new.join(hop, "label", "left")
-               .select("p", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        new = cut_lineage(spark, new)
+        jumped = (new.join(hop, "label", "left")
+                  .select("p", F.least("label", F.coalesce("hop", "label")).alias("label")))
+        jumped = cut_lineage(spark, jumped)
+        new.unpersist()
+        new = jumped
         changed = new.join(labels.withColumnRenamed("label", "old"), "p") \
             .where(F.col("label") < F.col("old")).limit(1).count()
         labels = new
