@@ -371,3 +371,17 @@ def test_evolving_append_keeps_every_row(spark, data_dir):
     want = Counter(k[1:] for k in comment_rows(data_dir).elements())
     got = Counter(tuple(r) for r in messages.evolving_append(spark, data_dir).collect())
     assert got == want
+
+
+def test_decode_quarantine(spark, data_dir):
+    import base64 as b64
+
+    good = Counter((r["topic"], r["partition"], r["offset"]) for r, _, _ in decode_feed_rows(data_dir)
+                   if r["topic"] in {f.topic for f in FEEDS})
+    want = Counter()
+    for r in table(data_dir, "topic_frames"):
+        k = (r["topic"], r["partition"], r["offset"])
+        if r["topic"] in {f.topic for f in FEEDS} and r["value"] is not None and k not in good:
+            want[(*k, b64.b64encode(r["value"]).decode())] += 1
+    got = Counter(tuple(r) for r in feeds.decode_quarantine(spark, data_dir).collect())
+    assert got == want

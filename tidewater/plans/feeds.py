@@ -65,11 +65,22 @@ def stream_unify_agency_feeds(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed messages whose non-null value does not decode, with their bytes in base64."""
-    dec = decode_feeds(read_frames(spark, data_dir), load_registry(spark, data_dir), with_record=False)
-    bad = dec.where(F.col("value").isNotNull() & F.col("decode_error").isNotNull())
-    q = quarantine_columns()
-    return bad.select("topic", "partition", "offset", q[1])
+    """Split the feed topics into decoded messages and a quarantine of undecodable ones.
+
+    Frames are decoded once and written in one pass, partitioned by outcome
+    (``good`` with the decoded record, ``quarantine`` with the error text and
+    the raw bytes); a null value is not an error and goes to neither. Returns
+    the quarantine, read back, with each bad message's bytes in base64.
+    """
+    from tidewater.session import new_run_dir
+
+    dec = decode_feeds(read_frames(spark, data_dir), load_registry(spark, data_dir))
+    out = new_run_dir(spark, "feed-split") + "/feed_messages"
+    (dec.where(F.col("value").isNotNull())
+     .withColumn("outcome", F.when(F.col("decode_error").isNull(), "good").otherwise("quarantine"))
+     .write.partitionBy("outcome").parquet(out))
+    bad = spark.read.parquet(out).where(F.col("outcome") == "quarantine")
+    return bad.select("topic", "partition", "offset", quarantine_columns()[1])
 
 
 def feed_events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
