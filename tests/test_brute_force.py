@@ -313,7 +313,10 @@ def test_stream_unify_publishes_every_event(spark, data_dir):
 
     run_dir = feeds.stream_unify_agency_feeds(spark, data_dir)
     published = read_topic(spark, f"{run_dir}/topics", "gov.aggregates.enriched")
-    assert published.count() == feeds.unify_agency_feeds(spark, data_dir).count()
+    from tidewater.operators.feeds import unified_events
+    from tidewater.sources.tables import load_registry, read_frames
+
+    assert published.count() == unified_events(read_frames(spark, data_dir), load_registry(spark, data_dir)).count()
     quarantined = Lakehouse(spark, f"{run_dir}/lakehouse").read("quarantine.feed_messages")
     assert quarantined.count() == feeds.decode_quarantine(spark, data_dir).count()
 

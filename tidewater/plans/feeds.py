@@ -39,9 +39,24 @@ def _latest_by(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- unify
 
+EVENT_SCHEMA = "sourceSystem string, eventType string, eventTime timestamp, key string, payload string"
+
+
 def unify_agency_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical events of the five feed topics (repeated deliveries kept)."""
-    return unified_events(read_frames(spark, data_dir), load_registry(spark, data_dir))
+    """Canonical events of the five feed topics, as published by the streaming unifier.
+
+    Runs :func:`stream_unify_agency_feeds` (events to the unified topic keyed
+    by the message key, undecodable frames to quarantine, checkpointed) and
+    reads the published events back. Repeated deliveries are kept.
+    """
+    from tidewater.operators.feeds import UNIFIED_TOPIC
+    from tidewater.sinks.topics import read_topic
+
+    run_dir = stream_unify_agency_feeds(spark, data_dir)
+    published = read_topic(spark, f"{run_dir}/topics", UNIFIED_TOPIC)
+    return published.select(F.col("key").cast("string").alias("msg_key"),
+                            F.from_json(F.col("value").cast("string"), EVENT_SCHEMA).alias("e")).select(
+        "msg_key", "e.sourceSystem", "e.eventType", "e.eventTime", "e.key", "e.payload")
 
 
 def stream_unify_agency_feeds(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> str:
