@@ -244,6 +244,11 @@ def text_or_bytes_key(key="key") -> Column:
     return F.when(F.is_valid_utf8(k), k.cast("string")).when(k.isNotNull(), bytes_json(k))
 
 
+def drop_tombstones(frames: DataFrame, value: str = "value") -> DataFrame:
+    """Drop messages with a null value (tombstones); zero-length values stay."""
+    return frames.where(F.col(value).isNotNull())
+
+
 def quarantine_columns(value="value", error="decode_error") -> list[Column]:
     """Columns a quarantined message keeps: the error and its bytes in base64."""
     return [F.col(error).alias("value_decode_error"), base64_flat(F.col(value)).alias("value_raw_b64")]

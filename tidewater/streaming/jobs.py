@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.routing import anchored, archive_table_name, route_archive_table
 from tidewater.operators.changes import to_silver
 from tidewater.operators.feeds import UNIFIED_TOPIC, canonical_events, decode_feeds
+from tidewater.operators.frames import drop_tombstones
 from tidewater.sinks.state import KeyedStateTable
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sinks.topics import publish
@@ -134,7 +135,7 @@ ARCHIVE_NAMESPACE = "archive"
 def archive_rows(frames: DataFrame, pattern: str = ARCHIVE_TOPIC_PATTERN, ingested_at=None) -> DataFrame:
     """Archive projection of matching, non-tombstone messages, with the target table name."""
     stamp = F.current_timestamp() if ingested_at is None else ingested_at
-    return frames.where(F.col("topic").rlike(anchored(pattern)) & F.col("value").isNotNull()).select(
+    return drop_tombstones(frames.where(F.col("topic").rlike(anchored(pattern)))).select(
         route_archive_table("topic").alias("table_name"),
         F.col("topic").alias("kafka_topic"), F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("kafka_timestamp"),
