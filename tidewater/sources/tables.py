@@ -71,8 +71,7 @@ MAX_REGISTRY_ROWS = 100_000
 
 def load_registry(spark: SparkSession, data_dir: str) -> list[dict]:
     """Collect the schema registry as a list of dicts, after checking its size."""
-    reg = read_table(spark, data_dir, REGISTRY_SCHEMAS)
-    n = reg.count()
-    if n > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry has {n} rows; more than {MAX_REGISTRY_ROWS}")
-    return [r.asDict() for r in reg.collect()]
+    rows = read_table(spark, data_dir, REGISTRY_SCHEMAS).limit(MAX_REGISTRY_ROWS + 1).collect()
+    if len(rows) > MAX_REGISTRY_ROWS:
+        raise ValueError(f"schema registry has more than {MAX_REGISTRY_ROWS} rows")
+    return [r.asDict() for r in rows]
