@@ -236,3 +236,23 @@ def test_per_feed_normalisers_union_equals_one_pass(spark, data_dir):
         fd.normalize_education_stat(fd.decoded_feed(frames, reg, "moe.education.stats"))])
     one_pass = fd.unified_events(frames, reg)
     assert per_feed.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(per_feed).count() == 0
+
+
+def test_broker_frames_needs_topics_or_pattern(spark):
+    from tidewater.sources.topics import broker_frames
+
+    with pytest.raises(ValueError):
+        broker_frames(spark, "localhost:9092")
+    with pytest.raises(ValueError):
+        broker_frames(spark, "localhost:9092", topics=["a"], pattern="a.*")
+
+
+def test_snapshot_envelopes(spark):
+    from tidewater.sources.snapshot import snapshot_envelopes
+
+    table = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    env = snapshot_envelopes(table, ts_ms=1700000000000)
+    rows = env.orderBy("after.id").collect()
+    assert env.columns == ["before", "after", "op", "ts_ms"]
+    assert [(r["before"], r["after"]["name"], r["op"], r["ts_ms"]) for r in rows] == \
+        [(None, "a", "r", 1700000000000), (None, "b", "r", 1700000000000)]
