@@ -60,3 +60,28 @@ def test_archive_empty_batch_writes_nothing_but_tables_exist(spark, lake):
     assert counts == [("c-0", {})]
     assert {"accounts", "banks", "branches", "customers", "transactions"} <= set(lake.tables("archive"))
     assert lake.read("archive.accounts").count() == 0
+
+
+def test_stream_state_survives_restart_between_batches(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.current_state import current_permits
+    from tidewater.sources.tables import read_table
+    from tidewater.streaming.jobs import current_state_handler
+    from tidewater.streaming.runtime import drain, file_stream, run_batches
+
+    run = f"{checkpoint_root(spark)}/restart-{uuid.uuid4().hex[:8]}"
+    changes = read_table(spark, data_dir, "permit_changes")
+    cut = changes.approxQuantile("kafka_offset", [0.5], 0.0)[0]
+    state = KeyedStateTable(spark, f"{run}/state", ["lpco_no", "lpco_sn"], "change_offset", buckets=8)
+    handler = current_state_handler(state, ["LPCO_NO", "LPCO_SN"], ["DEL_YN", "LPCO_CD", "LAST_MOD_DTTM"])
+    for phase, part in enumerate((changes.where(F.col("kafka_offset") < cut),
+                                  changes.where(F.col("kafka_offset") >= cut))):
+        part.repartition(3).write.parquet(f"{run}/input/phase={phase}")
+        stream = file_stream(spark, f"{run}/input", max_files_per_trigger=1)
+        drain(run_batches(stream.drop("phase"), handler, f"{run}/checkpoint"))
+    got = {(r["lpco_no"], r["lpco_sn"]): (r["del_yn"], r["change_offset"])
+           for r in state.read().where("live").collect()}
+    want = {(r["LPCO_NO"], r["LPCO_SN"]): (r["after"]["DEL_YN"], r["change_offset"])
+            for r in current_permits(spark, data_dir).collect()}
+    assert got == want
