@@ -85,3 +85,23 @@ def test_stream_state_survives_restart_between_batches(spark, data_dir):
     want = {(r["LPCO_NO"], r["LPCO_SN"]): (r["after"]["DEL_YN"], r["change_offset"])
             for r in current_permits(spark, data_dir).collect()}
     assert got == want
+
+
+def test_hourly_windows_across_batches_and_restart(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tests.compare import assert_matches_sql, duck
+    from tidewater.plans.streams import STREAM_TXN_HOURLY_TOTALS_SQL, run_txn_hourly
+    from tidewater.sources.tables import read_table
+    from tidewater.streaming.runtime import file_stream
+
+    run = f"{checkpoint_root(spark)}/hourly-{uuid.uuid4().hex[:8]}"
+    # two phases in arrival (broker time) order, as a log delivers them
+    changes = read_table(spark, data_dir, "txn_changes").withColumn("_t", F.unix_micros("kafka_timestamp"))
+    cut = changes.approxQuantile("_t", [0.5], 0.0)[0]
+    changes.where(F.col("_t") < cut).drop("_t").coalesce(1).write.parquet(f"{run}/input/phase=0")
+    state = run_txn_hourly(spark, file_stream(spark, f"{run}/input", 1).drop("phase"), run)
+    changes.where(F.col("_t") >= cut).drop("_t").coalesce(1).write.parquet(f"{run}/input/phase=1")
+    state = run_txn_hourly(spark, file_stream(spark, f"{run}/input", 1).drop("phase"), run)
+    got = state.read().select("window_start", "window_end", "txns", "amount_etb")
+    assert_matches_sql(got, duck(data_dir), STREAM_TXN_HOURLY_TOTALS_SQL, "hourly windows")
