@@ -105,3 +105,24 @@ def test_hourly_windows_across_batches_and_restart(spark, data_dir):
     state = run_txn_hourly(spark, file_stream(spark, f"{run}/input", 1).drop("phase"), run)
     got = state.read().select("window_start", "window_end", "txns", "amount_etb")
     assert_matches_sql(got, duck(data_dir), STREAM_TXN_HOURLY_TOTALS_SQL, "hourly windows")
+
+
+def test_feed_windows_across_batches_and_restart(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans.streams import run_feed_windows, stream_feed_window_counts
+    from tidewater.sources.tables import load_registry, read_frames
+    from tidewater.streaming.runtime import file_stream
+
+    run = f"{checkpoint_root(spark)}/feedwin-{uuid.uuid4().hex[:8]}"
+    frames = read_frames(spark, data_dir).withColumn("_t", F.unix_micros("timestamp"))
+    cut = frames.approxQuantile("_t", [0.5], 0.0)[0]
+    reg = load_registry(spark, data_dir)
+    # two phases in broker-time order, as a log delivers them
+    frames.where(F.col("_t") < cut).drop("_t").coalesce(1).write.parquet(f"{run}/input/phase=0")
+    run_feed_windows(spark, file_stream(spark, f"{run}/input", 1).drop("phase"), reg, run)
+    frames.where(F.col("_t") >= cut).drop("_t").coalesce(1).write.parquet(f"{run}/input/phase=1")
+    state = run_feed_windows(spark, file_stream(spark, f"{run}/input", 1).drop("phase"), reg, run)
+    got = {tuple(r) for r in state.read().select("topic", "window_start", "good", "bad", "tombstones").collect()}
+    want = {tuple(r) for r in stream_feed_window_counts(spark, data_dir).collect()}
+    assert got == want
