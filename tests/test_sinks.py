@@ -126,3 +126,42 @@ def test_feed_windows_across_batches_and_restart(spark, data_dir):
     got = {tuple(r) for r in state.read().select("topic", "window_start", "good", "bad", "tombstones").collect()}
     want = {tuple(r) for r in stream_feed_window_counts(spark, data_dir).collect()}
     assert got == want
+
+
+def test_silver_job_replays_a_crashed_batch_without_duplicates(spark, data_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.utils import StreamingQueryException
+
+    from tidewater.operators.changes import to_silver
+    from tidewater.plans.silver import permit_routes
+    from tidewater.sources.tables import read_table
+    from tidewater.streaming.jobs import route_envelopes, silver_batch_handler
+    from tidewater.streaming.runtime import file_stream, run_batches
+
+    run = f"{checkpoint_root(spark)}/silver-crash-{uuid.uuid4().hex[:8]}"
+    changes = read_table(spark, data_dir, "permit_changes")
+    changes.withColumn("_t", F.unix_micros("kafka_timestamp")).repartitionByRange(3, "_t").drop("_t") \
+        .write.parquet(f"{run}/input")
+    lake = Lakehouse(spark, f"{run}/lakehouse")
+    routes = permit_routes(("raw-TB_CB_LPCO",))
+    handler = silver_batch_handler(lake, f"{run}/topics", routes)
+    seen = []
+
+    def crash_after_first_write(batch, cid):
+        handler(batch, cid)
+        seen.append(cid)
+        if len(seen) == 1:
+            raise RuntimeError("made-up crash after the write, before the batch is recorded")
+
+    def run_once(fn):
+        stream = route_envelopes({"raw-TB_CB_LPCO": file_stream(spark, f"{run}/input", 1)}, routes)
+        q = run_batches(stream, fn, f"{run}/checkpoint")
+        try:
+            q.awaitTermination()
+        except StreamingQueryException:
+            pass
+        return q
+
+    assert run_once(crash_after_first_write).exception() is not None
+    assert run_once(handler).exception() is None
+    assert lake.read("silver.tb_cb_lpco").count() == to_silver(changes, "silver.tb_cb_lpco").count()
