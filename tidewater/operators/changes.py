@@ -162,7 +162,7 @@ def history_intervals(df: DataFrame, key_fields: list[str], image_fields: list[s
     Returns the lower-cased key fields, ``version``, ``valid_from``,
     ``valid_to``, ``is_current`` and the lower-cased ``image_fields``.
     """
-    from tidewater.operators.scans import blocked_scan
+    from tidewater.operators.scans import blocked_scans
 
     image = F.when(F.col("after").isNotNull(), F.struct(*[F.col("after")[f].alias(f) for f in image_fields]))
     keys = [k.lower() for k in key_fields]
@@ -172,11 +172,9 @@ def history_intervals(df: DataFrame, key_fields: list[str], image_fields: list[s
              .select(*[F.col("_k")[k].alias(k.lower()) for k in key_fields], "kafka_offset", "kafka_timestamp",
                      "after"))
     bucket = F.floor(F.col("kafka_offset") / offset_bucket)
-    numbered = blocked_scan(keyed, keys, ["kafka_offset"], bucket,
-                            F.when(F.col("after").isNotNull(), F.lit(1)).otherwise(F.lit(0)),
-                            "sum", "version", frame="through")
-    nxt = blocked_scan(numbered, keys, ["kafka_offset"], bucket,
-                       F.struct("kafka_offset", "kafka_timestamp"), "min", "_next", frame="following")
+    nxt = blocked_scans(keyed, keys, ["kafka_offset"], bucket, [
+        (F.when(F.col("after").isNotNull(), F.lit(1)).otherwise(F.lit(0)), "sum", "version", "through"),
+        (F.struct("kafka_offset", "kafka_timestamp"), "min", "_next", "following")])
     return nxt.where(F.col("after").isNotNull()).select(
         *keys, F.col("version").cast("int").alias("version"),
         F.col("kafka_timestamp").alias("valid_from"), F.col("_next.kafka_timestamp").alias("valid_to"),

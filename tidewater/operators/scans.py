@@ -15,6 +15,45 @@ from pyspark.sql import functions as F
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
+def blocked_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Column | str,
+                  scans: list[tuple[Column | str, str, str, str]]) -> DataFrame:
+    """Several ordered scans over a key's rows in one pass; see :func:`blocked_scan`.
+
+    ``scans`` holds ``(value, func, out, frame)`` tuples. One aggregate
+    summarises every scan per (key, bucket), carry rows for all of them are
+    unioned in, and a single window operator computes every output.
+    """
+    b = F.col(bucket) if isinstance(bucket, str) else bucket
+    tagged = df.withColumn("_bucket", b)
+    for i, (value, _, _, _) in enumerate(scans):
+        tagged = tagged.withColumn(f"_v{i}", F.col(value) if isinstance(value, str) else value)
+    summary = tagged.groupBy(*keys, "_bucket").agg(
+        *[_AGGS[func](f"_v{i}").alias(f"_b{i}") for i, (_, func, _, _) in enumerate(scans)])
+    rows = tagged.withColumn("_kind", F.lit(1))
+    for kind, following in ((0, False), (2, True)):
+        picked = [i for i, (_, _, _, frame) in enumerate(scans) if (frame == "following") == following]
+        if not picked:
+            continue
+        across = Window.partitionBy(*keys).orderBy("_bucket")
+        across = (across.rowsBetween(1, Window.unboundedFollowing) if following
+                  else across.rowsBetween(Window.unboundedPreceding, -1))
+        carry = summary.select(*keys, "_bucket", F.lit(kind).alias("_kind"),
+                               *[_AGGS[scans[i][1]](f"_b{i}").over(across).alias(f"_v{i}") for i in picked])
+        rows = rows.unionByName(carry, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_bucket").orderBy("_kind", *order)
+    frames = {"preceding": (Window.unboundedPreceding, -1),
+              "through": (Window.unboundedPreceding, Window.currentRow),
+              "following": (1, Window.unboundedFollowing)}
+    outs = []
+    for i, (_, func, out, frame) in enumerate(scans):
+        if frame not in frames:
+            raise ValueError(f"unknown frame {frame!r}")
+        outs.append(_AGGS[func](f"_v{i}").over(within.rowsBetween(*frames[frame])).alias(out))
+    scanned = rows.select("*", *outs)
+    helpers = ["_bucket", "_kind"] + [f"_v{i}" for i in range(len(scans))]
+    return scanned.where(F.col("_kind") == 1).drop(*helpers)
+
+
 def blocked_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column | str,
                  value: Column | str, func: str, out: str, frame: str = "preceding") -> DataFrame:
     """Add column ``out`` = ``func`` of ``value`` over a key's rows in order.
@@ -32,28 +71,7 @@ def blocked_scan(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     (key, bucket) finishes the scan, so the data is shuffled once and no join
     is needed.
     """
-    agg = _AGGS[func]
-    b = F.col(bucket) if isinstance(bucket, str) else bucket
-    v = F.col(value) if isinstance(value, str) else value
-    tagged = df.withColumn("_bucket", b).withColumn("_v", v)
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    across = (across.rowsBetween(1, Window.unboundedFollowing) if frame == "following"
-              else across.rowsBetween(Window.unboundedPreceding, -1))
-    carry_kind = 2 if frame == "following" else 0
-    carry = (tagged.groupBy(*keys, "_bucket").agg(agg("_v").alias("_b"))
-             .select(*keys, "_bucket", agg("_b").over(across).alias("_v"), F.lit(carry_kind).alias("_kind")))
-    rows = tagged.withColumn("_kind", F.lit(1)).unionByName(carry, allowMissingColumns=True)
-    within = Window.partitionBy(*keys, "_bucket").orderBy("_kind", *order)
-    if frame == "preceding":
-        within = within.rowsBetween(Window.unboundedPreceding, -1)
-    elif frame == "through":
-        within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    elif frame == "following":
-        within = within.rowsBetween(1, Window.unboundedFollowing)
-    else:
-        raise ValueError(f"unknown frame {frame!r}")
-    scanned = rows.withColumn(out, agg("_v").over(within))
-    return scanned.where(F.col("_kind") == 1).drop("_bucket", "_v", "_kind")
+    return blocked_scans(df, keys, order, bucket, [(value, func, out, frame)])
 
 
 def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int, rank_col: str = "rank",

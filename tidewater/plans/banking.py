@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.conversions import days_to_date, micros_to_timestamp, norm_code
 from tidewater.operators.changes import dedupe_messages
-from tidewater.operators.scans import blocked_scan, top_k
+from tidewater.operators.scans import blocked_scans, top_k
 from tidewater.plans.current_state import (CURRENT_ACCOUNTS_SQL, CURRENT_TXNS_SQL, current_accounts,
                                            current_txns)
 from tidewater.sources.tables import ACCOUNT_CHANGES, TXN_CHANGES, read_table
@@ -128,8 +128,8 @@ def account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("after.txn_date").alias("txn_date"), F.col("after.amount_etb").alias("amount_etb"))
     bucket = F.floor(F.col("txn_date") / MICROS_PER_HOUR)
     order = ["txn_date", "txn_id"]
-    summed = blocked_scan(p, ["account_id"], order, bucket, "amount_etb", "sum", "running_etb", frame="through")
-    counted = blocked_scan(summed, ["account_id"], order, bucket, F.lit(1), "sum", "seq", frame="through")
+    counted = blocked_scans(p, ["account_id"], order, bucket, [("amount_etb", "sum", "running_etb", "through"),
+                                                               (F.lit(1), "sum", "seq", "through")])
     return counted.select("txn_id", "account_id", micros_to_timestamp("txn_date").alias("txn_time"),
                           "amount_etb", F.col("running_etb").cast("decimal(28,2)").alias("running_etb"),
                           F.col("seq").cast("bigint").alias("seq"))
