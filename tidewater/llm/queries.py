@@ -7,12 +7,14 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.class_model import class_model_scores
 from tidewater.llm.decontamination import benchmark_hits
 from tidewater.llm.embedding_dedup import near_duplicate_vectors
 from tidewater.llm.html_text import extract_main_text
 from tidewater.llm.ngram_join import ngram_jaccard_join
 from tidewater.llm.packing import pack_pieces, token_pieces
 from tidewater.llm.pseudonyms import pseudonymise
+from tidewater.llm.quality import keep_quality
 from tidewater.llm.warc import read_archives, train_dictionary, write_archives
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
@@ -80,3 +82,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its near copies (cosine of 0.9 or more) and the group that they form."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class model of the others; a seventh is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    return class_model_scores(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that read like those labelled as good, with their perplexity."""
+    docs = read_table(spark, data_dir, "documents")
+    kept = keep_quality(docs, read_table(spark, data_dir, "labels"), score_column="perplexity")
+    return kept.select("doc_id", "lang", "source", "perplexity", F.lit(True).alias("kept"))
