@@ -15,10 +15,12 @@ from tidewater.llm.ngram_join import ngram_jaccard_join
 from tidewater.llm.packing import pack_pieces, token_pieces
 from tidewater.llm.pseudonyms import pseudonymise
 from tidewater.llm.quality import keep_quality
+from tidewater.llm.sharding import shard_documents
 from tidewater.llm.warc import read_archives, train_dictionary, write_archives
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
+SHARD_BYTES = 16 << 20
 # The secret key of all pseudonyms, as hexadecimal digits.
 KEY_SETTING = "spark.tidewater.pseudonymKey"
 
@@ -95,3 +97,8 @@ def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     kept = keep_quality(docs, read_table(spark, data_dir, "labels"), score_column="perplexity")
     return kept.select("doc_id", "lang", "source", "perplexity", F.lit(True).alias("kept"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the shard, of at most 16 MiB of text, that its hash puts it in."""
+    return shard_documents(read_table(spark, data_dir, "documents"), SHARD_BYTES)

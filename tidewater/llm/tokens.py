@@ -74,4 +74,7 @@ class TokenIds:
             return packed(self.encode(text))
 
 
-token_ids = lru_cache(maxsize=2)(TokenIds)
+@lru_cache(maxsize=2)
+def token_ids(tokenizer_dir: str) -> TokenIds:
+    """One encoder per process and folder."""
+    return TokenIds(tokenizer_dir)
