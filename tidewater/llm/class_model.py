@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.scratch import Scratch
-from tidewater.llm.words import word_hashes
+from tidewater.llm.words import bounded, word_hashes
 
 FREQUENT_WORDS = 65_536
 CLUSTERED_WORDS = 2_048
@@ -53,7 +53,7 @@ class Lexicon:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         words, counts = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "c"])
 
@@ -62,7 +62,7 @@ def _symbol_pairs(lexicon: Lexicon):
     size = CLUSTERED_WORDS + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             symbols = lexicon.sequence(*word_hashes(batch.column("text")))[0]
             pairs, counts = np.unique(np.concatenate([[END], symbols[:-1]]) * size + symbols, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "c"])
@@ -116,7 +116,7 @@ def _partial_scores(lexicon: Lexicon, classes: np.ndarray, step: np.ndarray, emi
     known_log = np.log10(lexicon.counts + 1.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             words, rows = word_hashes(batch.column("text"))
             symbols, at, found = lexicon.sequence(words, rows)
             path = classes[symbols]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.fm_index import FMIndex
-from tidewater.llm.words import ALPHANUMERIC, split_words, text_bytes, word_hashes
+from tidewater.llm.words import ALPHANUMERIC, bounded, split_words, text_bytes, word_hashes
 
 MAX_BENCHMARK_BYTES = 256 << 20
 SHARD_BYTES = 16 << 20
@@ -77,19 +77,10 @@ class Phrases:
         return np.repeat(np.arange(len(many)), many), origin[index.locate(suffixes)]
 
 
-def _shards(column: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a text column of about SHARD_BYTES each."""
-    bounds = text_bytes(column)[1]
-    start = 0
-    while start < len(column):
-        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SHARD_BYTES)))
-        yield column.slice(start, end - start)
-        start = end
-
-
 def scan(column: pa.Array, phrases: Phrases) -> Iterator[tuple[int, int, list[int], list[tuple[int, int]]]]:
     """Per text: words, words inside a window, items found, and the merged byte spans of the hit words."""
-    for part in _shards(column):
+    for batch in bounded(iter([pa.record_batch([column], ["text"])]), size=SHARD_BYTES):
+        part = batch.column(0)
         data, bounds = text_bytes(part)
         found = [*split_words(data, bounds, ALPHANUMERIC)] or [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)]
         starts, ends, hashes = (np.concatenate(x) for x in zip(*found, strict=True))

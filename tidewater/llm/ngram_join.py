@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.scratch import Scratch
-from tidewater.llm.words import mix, shingle_sets, word_hashes
+from tidewater.llm.words import bounded, mix, shingle_sets, word_hashes
 
 BAND_GROWTH = 1.2
 # A comparison task holds at most about this many n-grams; larger families are compared in blocks.
@@ -112,7 +112,7 @@ def set_key(shingles: np.ndarray) -> int:
 
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             sets = shingle_sets(*word_hashes(batch.column("text")), words)
             rows = [(len(s), set_key(s) if len(s) else None) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -124,7 +124,7 @@ def _profiles(words: int):
 def _entries(words: int, percent: int, buckets: int):
     """Per batch and bucket the signatures with a text each; texts that share one here come as pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(*word_hashes(batch.column("text")), words):
                 if len(shingles):

@@ -15,6 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 SLICE_BYTES = 1 << 21
+BATCH_BYTES = 8 << 20
 
 # Bytes that are not white space: words of [^\x20\x09-\x0D]+.
 NON_SPACE = np.ones(256, dtype=bool)
@@ -40,6 +41,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, or of one longer text."""
+    for batch in batches:
+        bounds = text_bytes(batch.column(column))[1]
+        start = 0
+        while start < len(batch):
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size)))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser that spreads every input bit over the output."""
     h = h ^ (h >> np.uint64(30))
