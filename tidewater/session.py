@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ARROW_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Streaming state (deduplication keys, window aggregates) lives in RocksDB,
 # off the JVM heap, so large state does not pressure executor memory.
@@ -72,12 +73,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Send Python stages fewer rows at once than Spark's default, since a row may hold a whole document."""
+    if spark.conf.get(ARROW_ROWS_CONF) == "10000":
+        spark.conf.set(ARROW_ROWS_CONF, "2000")
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Make a session ready for the jobs, once: UTC time, dynamic overwrite, package shipped.
 
     Readers call this, so a job works in any session: wire times are UTC
     epoch counts and reports bucket them by UTC day and hour.
     """
+    _bound_arrow_batches(spark)
     sc = spark.sparkContext
     if getattr(sc, "_tidewater_ready", False):
         return spark
