@@ -246,7 +246,7 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = (source.select("text").mapInArrow(_entries(words, percent, 4 * partitions),
                                               "bucket int, marks binary, keys binary")
-             .repartition(partitions, "bucket").mapInArrow(_candidate_pairs, "a long, b long"))
+             .repartition(4 * partitions, "bucket").mapInArrow(_candidate_pairs, "a long, b long"))
     families = connected_components(scratch, pairs, "families")
 
     members = (profiles.where("key is not null").groupBy("key")

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 SLICE_BYTES = 1 << 21
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # Bytes that are not white space: words of [^\x20\x09-\x0D]+.
 NON_SPACE = np.ones(256, dtype=bool)
