@@ -25,6 +25,7 @@ from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import bounded, mix, shingle_sets, word_hashes
 
 BAND_GROWTH = 1.2
+PARTITIONS = 8
 # A comparison task holds at most about this many n-grams; larger families are compared in blocks.
 BLOCK_SHINGLES = 3_000_000
 
@@ -43,10 +44,10 @@ class Band:
                 budget = needed + spare
                 deletions = min(int(budget * share + 0.999), budget // 2)
                 segments = budget - deletions
-                mean = low / segments
+                mean = low * percent / 100 / segments
                 tiny = (1 + mean) * math.exp(-mean)
                 lost = segments * tiny + deletions * (tiny + mean * mean / 2 * math.exp(-mean))
-                wanted = 0 if segments == 1 else math.ceil(lost + 3 * math.sqrt(lost))
+                wanted = 0 if segments == 1 else math.ceil(lost + math.sqrt(lost))
                 if wanted <= spare:
                     cost = segments + deletions * (low + high) / 2 / segments
                     best = min(best, (cost, segments, deletions, budget - needed))
@@ -80,28 +81,32 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The signatures under which a set of n-gram hashes is indexed.
 
     Any two different sets whose similarity is ``percent`` or more share one.
-    A signature that stands for fewer than two n-grams is left out unless the
-    set has more of such segments than its band has spare ones.
+    Signatures of fewer than two n-grams, which unlike sets share too, are left
+    out. A set that has more of them than its band has spare segments is also
+    indexed under another partition; similar sets that both lack signatures in
+    one partition meet in the next. Only the last leaves nothing out.
     """
     out = []
     for index in _bands_of(len(shingles), percent):
         plan = band(index, percent)
-        if not plan.most_changes:
-            continue
-        segment = ((shingles >> np.uint64(32)) * np.uint64(plan.segments) >> np.uint64(32)).astype(np.int64)
-        value = mix(shingles + np.uint64(index))
-        count = np.bincount(segment, minlength=plan.segments)
-        total = np.zeros(plan.segments, dtype=np.uint64)
-        np.add.at(total, segment, value)
-        seed = mix(np.arange(plan.segments, dtype=np.uint64) + np.uint64(index << 32))
-        wide = count[:plan.deletions]
-        lost = (count < 2).sum() + (wide < 2).sum() + (wide == 2).sum()
-        least = 0 if lost > plan.spare else 2
-        out.append(mix(total + seed)[count >= least])
-        if plan.deletions:
-            near = (segment < plan.deletions) & (count[segment] > least)
-            at = segment[near]
-            out.append(mix(total[at] - value[near] + seed[at]))
+        for partition in range(PARTITIONS if plan.most_changes else 0):
+            seed = np.uint64((index << 8 | partition) << 32)
+            placed = mix(shingles + seed)
+            segment = ((placed >> np.uint64(32)) * np.uint64(plan.segments) >> np.uint64(32)).astype(np.int64)
+            count = np.bincount(segment, minlength=plan.segments)
+            total = np.zeros(plan.segments, dtype=np.uint64)
+            np.add.at(total, segment, placed)
+            names = mix(np.arange(plan.segments, dtype=np.uint64) + seed)
+            wide = count[:plan.deletions]
+            enough = (count < 2).sum() + (wide < 2).sum() + (wide == 2).sum() <= plan.spare
+            least = 2 if enough or partition < PARTITIONS - 1 else 0
+            out.append(mix(total + names)[count >= least])
+            if plan.deletions:
+                near = (segment < plan.deletions) & (count[segment] > least)
+                at = segment[near]
+                out.append(mix(total[at] - placed[near] + names[at]))
+            if enough:
+                break
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -122,53 +127,61 @@ def _profiles(words: int):
 
 
 def _entries(words: int, percent: int, buckets: int):
-    """Per batch and bucket the signatures with a text each; texts that share one here come as pairs."""
+    """Per batch and bucket the signatures, each with the number of a text among the batch's ``keys``.
+
+    Texts that share a signature here come as pairs of keys instead, so a
+    signature enters its bucket once per batch however many texts have it.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            found, keys = [np.zeros(0, np.uint64)], []
             for shingles in shingle_sets(*word_hashes(batch.column("text")), words):
                 if len(shingles):
                     found.append(signatures(shingles, percent))
-                    keys.append(np.full(len(found[-1]), set_key(shingles)))
-            yield from _packed(np.concatenate(found), np.concatenate(keys), buckets)
+                    keys.append(set_key(shingles))
+            owners = np.repeat(np.arange(len(keys)), [len(f) for f in found[1:]])
+            yield _packed(np.concatenate(found), owners, np.array(keys, dtype=np.int64), buckets)
     return run
 
 
-def _shared(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by signature; return the distinct ones, a key for each, and pairs of keys that share one."""
+def _shared(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of one entry for each signature, by signature, and pairs of keys that share one."""
     order = np.argsort(marks)
-    marks, keys = marks[order], keys[order]
-    first = np.concatenate([[True], marks[1:] != marks[:-1]]) if len(marks) else np.zeros(0, bool)
+    ordered, keys = marks[order], keys[order]
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]]) if len(marks) else np.zeros(0, bool)
     lead = keys[first][np.cumsum(first) - 1]
     pairs = np.stack([keys, lead], axis=1)[keys != lead]
-    return marks[first], keys[first], np.unique(pairs, axis=0) if len(pairs) else pairs
+    return order[first], np.unique(pairs, axis=0) if len(pairs) else pairs
 
 
-def _packed(marks: np.ndarray, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    marks, keys, pairs = _shared(marks, keys)
-    cuts = np.searchsorted(marks >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64) * np.uint64(1 << 32)
-                           // np.uint64(buckets))
-    cuts[-1] = len(marks)
-    rows = [(b, marks[s:e].tobytes(), keys[s:e].tobytes())
+def _packed(marks: np.ndarray, owners: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Buckets are ranges of the upper half of a signature; the lower half is enough inside one."""
+    chosen, pairs = _shared(marks, keys[owners])
+    marks, owners = marks[chosen], owners[chosen].astype(np.uint16)
+    bucket = ((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+    low, table = marks.astype(np.uint32), keys.tobytes()
+    rows = [(b, low[s:e].tobytes(), owners[s:e].tobytes(), table)
             for b, (s, e) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if e > s]
     if len(pairs):
-        rows.append((-1 - int(pairs[0, 0]) % buckets, None, pairs.tobytes()))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary()),
-         pa.array([r[2] for r in rows], pa.binary())], ["bucket", "marks", "keys"])
+        rows.append((int(pairs[0, 0]) % buckets, None, None, pairs.tobytes()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 3))],
+        ["bucket", "marks", "owners", "keys"])
 
 
 def _candidate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of texts that share a signature: each text with one fixed text per signature."""
     marks, keys, pairs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
     for batch in batches:
-        for mark, key in zip(batch.column("marks"), batch.column("keys"), strict=True):
+        for bucket, mark, owner, key in zip(*batch.columns, strict=True):
+            table = np.frombuffer(key.as_buffer(), np.int64)
             if mark.is_valid:
-                marks.append(np.frombuffer(mark.as_buffer(), np.uint64))
-                keys.append(np.frombuffer(key.as_buffer(), np.int64))
+                marks.append(np.frombuffer(mark.as_buffer(), np.uint32) | np.uint64(bucket.as_py() << 32))
+                keys.append(table[np.frombuffer(owner.as_buffer(), np.uint16)])
             else:
-                pairs.append(np.frombuffer(key.as_buffer(), np.int64).reshape(-1, 2))
-    pairs.append(_shared(np.concatenate(marks), np.concatenate(keys))[2])
+                pairs.append(table.reshape(-1, 2))
+    pairs.append(_shared(np.concatenate(marks), np.concatenate(keys))[1])
     found = np.unique(np.concatenate(pairs), axis=0)
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
@@ -245,7 +258,7 @@ def ngram_jaccard_join(docs: DataFrame, id_column: str = "doc_id", text_column:
     profiles = scratch.save(source.mapInArrow(_profiles(words), "id long, n_shingles long, key long"), "profiles")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = (source.select("text").mapInArrow(_entries(words, percent, 4 * partitions),
-                                              "bucket int, marks binary, keys binary")
+                                              "bucket int, marks binary, owners binary, keys binary")
              .repartition(4 * partitions, "bucket").mapInArrow(_candidate_pairs, "a long, b long"))
     families = connected_components(scratch, pairs, "families")
 

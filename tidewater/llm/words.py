@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
 SLICE_BYTES = 1 << 21
-BATCH_BYTES = 4 << 20
+BATCH_BYTES, BATCH_ROWS = 4 << 20, 1 << 16
 
 # Bytes that are not white space: words of [^\x20\x09-\x0D]+.
 NON_SPACE = np.ones(256, dtype=bool)
@@ -42,12 +42,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, or of one longer text."""
+    """The same rows in batches of up to BATCH_ROWS with about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         bounds = text_bytes(batch.column(column))[1]
         start = 0
         while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size)))
+            end = min(max(start + 1, int(np.searchsorted(bounds, bounds[start] + size))), start + BATCH_ROWS)
             yield batch.slice(start, end - start)
             start = end
 
