@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import types as T
 
 from tidewater.functions import avro
 from tidewater.functions.conversions import change_time, micros_iso_text
-from tidewater.functions.decimals import bytes_to_text, decode_json_decimals, normalized_number, vsd_text
-from tidewater.functions.routing import (archive_table_name, route_archive_table, route_regex, route_silver_topic,
+from tidewater.functions.decimals import bytes_to_text, json_key_decimals, normalized_number, vsd_text
+from tidewater.functions.routing import (route_archive_table, route_regex, route_silver_topic,
                                          route_source_table, route_table_id)
 from tidewater.operators.changes import captured, extract_after, latest_per_key, to_silver
 from tidewater.operators.frames import decode_frames, encode_frames, key_kind, probe_frames
@@ -46,7 +47,6 @@ def test_route_source_table_and_table_id(spark):
                                         ("raw--T", "raw_t"), ("silver.a..b", "a__b")])
 def test_route_archive_table(spark, topic, want):
     assert one(spark, route_archive_table(F.col("x")), topic) == want
-    assert archive_table_name(topic) == want
 
 
 # ---------------------------------------------------------------- capture filter
@@ -81,11 +81,17 @@ def test_normalized_number(spark):
         assert one(spark, normalized_number(F.col("x")), text) == want
 
 
-def test_json_key_decimals():
-    assert decode_json_decimals('{"ID":{"scale":0,"value":"AQ=="}}') == '{"ID":"1"}'
-    assert decode_json_decimals('{"ID":{"scale":0,"value":"!!"}}') == '{"ID":{"scale":0,"value":"!!"}}'
-    assert decode_json_decimals('[{"a":{"value":"AQ==","scale":2}}]') == '[{"a":"0.01"}]'
-    assert decode_json_decimals("USD/ETB") is None
+def test_json_key_decimals(spark):
+    digits = "7" * 5000
+    number = base64.b64encode(int(Decimal(digits)).to_bytes(2200, "big")).decode()
+    for text, want in (
+            ('{"ID":{"scale":0,"value":"AQ=="}}', '{"ID":"1"}'),
+            ('{"ID":{"scale":0,"value":"!!"}}', '{"ID":{"scale":0,"value":"!!"}}'),
+            ('[{"a": {"value":"AQ==","scale":2}, "b":1}]', '[{"a": "0.01", "b":1}]'),
+            ('{"n":12345678901234567890.123,"s":"{\\"scale\\":0}"}', '{"n":12345678901234567890.123,"s":"{\\"scale\\":0}"}'),
+            ('{"v":{"scale":0,"value":"%s"}}' % number, '{"v":"%s"}' % digits),
+            ("USD/ETB", None), ('{"a":1} xyz', None), ('{"a":1}{"b":2}', None), ("1,2", None), ("", None), (None, None)):
+        assert one(spark, json_key_decimals(F.col("x")), text) == want
 
 
 @pytest.mark.parametrize("micros,want", [(1700000000000000, "2023-11-14T22:13:20+00:00"),

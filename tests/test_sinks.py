@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.session import checkpoint_root
 from tidewater.sinks.state import KeyedStateTable
@@ -63,8 +64,6 @@ def test_archive_empty_batch_writes_nothing_but_tables_exist(spark, lake):
 
 
 def test_stream_state_survives_restart_between_batches(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from tidewater.plans.current_state import current_permits
     from tidewater.sources.tables import read_table
     from tidewater.streaming.jobs import current_state_handler
@@ -88,8 +87,6 @@ def test_stream_state_survives_restart_between_batches(spark, data_dir):
 
 
 def test_hourly_windows_across_batches_and_restart(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from tests.compare import assert_matches_sql, duck
     from tidewater.plans.streams import STREAM_TXN_HOURLY_TOTALS_SQL, run_txn_hourly
     from tidewater.sources.tables import read_table
@@ -108,8 +105,6 @@ def test_hourly_windows_across_batches_and_restart(spark, data_dir):
 
 
 def test_feed_windows_across_batches_and_restart(spark, data_dir):
-    from pyspark.sql import functions as F
-
     from tidewater.plans.streams import run_feed_windows, stream_feed_window_counts
     from tidewater.sources.tables import load_registry, read_frames
     from tidewater.streaming.runtime import file_stream
@@ -165,3 +160,34 @@ def test_silver_job_replays_a_crashed_batch_without_duplicates(spark, data_dir):
     assert run_once(crash_after_first_write).exception() is not None
     assert run_once(handler).exception() is None
     assert lake.read("silver.tb_cb_lpco").count() == to_silver(changes, "silver.tb_cb_lpco").count()
+
+
+def test_a_table_made_by_others_survives(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS other_owner")
+    spark.range(3).write.mode("overwrite").saveAsTable("other_owner.kept")
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    with pytest.raises(ValueError, match="left as it is"):
+        lake.commit(spark.range(1), "other_owner.kept", "batch-0")
+    assert spark.table("other_owner.kept").count() == 3
+
+
+def test_a_new_column_is_never_dropped_in_silence(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    lake.commit(spark.range(1), "growing.t", "batch-0")
+    wider = spark.range(1, 2).withColumn("more", F.lit("x"))
+    with pytest.raises(SchemaEvolutionError, match="more"):
+        lake.commit(wider, "growing.t", "batch-1")
+    lake.commit(wider, "growing.t", "batch-1", evolve=True)
+    assert {tuple(r) for r in lake.read("growing.t").select("id", "more").collect()} == {(0, None), (1, "x")}
+
+
+def test_schema_discovery_has_no_depth_limit_and_counts_lines_once(spark, tmp_path):
+    from tidewater.plans.customers import bronze_json_schema_discovery
+
+    deep = '{"a":' * 70 + "1" + "}" * 70
+    lines = [deep, '{"a.b":1,"a":{"b":"x"}}', '{"a":1} xyz']
+    spark.createDataFrame([("p", x) for x in lines], "path string, line string").write.parquet(
+        str(tmp_path / "customer_bronze.parquet"))
+    got = {r.path: (r.types, r.lines) for r in bronze_json_schema_discovery(spark, str(tmp_path)).collect()}
+    assert max(path.count("a") for path in got) == 70
+    assert got["a.b"] == (["number", "string"], 1) and got["<invalid>"] == ([], 1)

@@ -81,3 +81,14 @@ def norm_code(c) -> Column:
 def yyyymmdd_to_date(c) -> Column:
     """Text ``yyyyMMdd`` to DATE; text that is not a valid date gives null."""
     return F.try_to_date(_col(c), "yyyyMMdd")
+
+
+def json_document(text) -> Column:
+    """A text that is exactly one valid JSON document as a VARIANT, else null.
+
+    The parser stops after a first document; inside brackets, anything that
+    follows it makes the array invalid or longer.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))

@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import base64
 import binascii
-import json
+import re
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.conversions import json_document
+
 
 def unscaled_to_text(unscaled: int, scale: int) -> str:
     """Exact plain-notation text of ``unscaled * 10**-scale``.
@@ -27,7 +30,7 @@ def unscaled_to_text(unscaled: int, scale: int) -> str:
     ``0`` below one; scale 0 an integer; a negative scale appends zeros.
     """
     sign = "-" if unscaled < 0 else ""
-    digits = str(abs(unscaled))
+    digits = f"{Decimal(abs(unscaled)):f}"  # unlike int, without a limit on digits
     if scale <= 0:
         return sign + digits + ("0" * (-scale) if unscaled != 0 else "")
     digits = digits.rjust(scale + 1, "0")
@@ -63,45 +66,36 @@ def normalized_number(text) -> Column:
     return F.when(stripped == "-0", F.lit("0")).otherwise(stripped)
 
 
-def _decode_vsd_objects(node):
-    """Replace every object whose members are exactly scale and value (base64) by its text."""
-    if isinstance(node, dict):
-        if set(node) == {"scale", "value"} and isinstance(node["value"], str) \
-                and isinstance(node["scale"], int) and not isinstance(node["scale"], bool):
-            try:
-                raw = base64.b64decode(node["value"], validate=True)
-            except (binascii.Error, ValueError):
-                return {k: _decode_vsd_objects(v) for k, v in node.items()}
-            return bytes_to_text(raw, node["scale"])
-        return {k: _decode_vsd_objects(v) for k, v in node.items()}
-    if isinstance(node, list):
-        return [_decode_vsd_objects(v) for v in node]
-    return node
+# An object of just a scale and a base64 value, in either order. Quotes inside JSON
+# strings are escaped, so in valid JSON this matches real objects only.
+_SCALE, _VALUE = r'"scale"\s*:\s*(-?\d+)', r'"value"\s*:\s*"([A-Za-z0-9+/=\\]*)"'
+DECIMAL_OBJECT = re.compile(rf"\{{\s*(?:{_SCALE}\s*,\s*{_VALUE}|{_VALUE}\s*,\s*{_SCALE})\s*\}}")
 
 
-def _reject_constant(name):
-    raise ValueError(f"{name} is not JSON")
+def _decimal_literal(found: re.Match) -> str:
+    """The decimal as a JSON string; the object itself when its value is not base64."""
+    scale, value = found[1] or found[4], found[2] if found[1] else found[3]
+    try:
+        raw = base64.b64decode(value.replace("\\/", "/"), validate=True)
+    except binascii.Error:
+        return found[0]
+    return f'"{bytes_to_text(raw, int(scale))}"'
 
 
-def decode_json_decimals(text: str | None) -> str | None:
-    """Decode variable-scale decimals anywhere inside a JSON document; None if not JSON."""
-    if text is None:
-        return None
-    try:
-        doc = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
-        return None
-    return json.dumps(_decode_vsd_objects(doc), ensure_ascii=False, separators=(",", ":"))
+def replace_json_decimals(text: str) -> str:
+    """Valid JSON text with its variable-scale decimals as strings; every other character stays."""
+    return DECIMAL_OBJECT.sub(_decimal_literal, text)
 
 
 @F.pandas_udf(T.StringType())
 def _json_decimals(texts: pd.Series) -> pd.Series:
-    return pd.Series([decode_json_decimals(t) for t in texts], dtype=object)
+    return texts.map(replace_json_decimals, na_action="ignore")
 
 
 def json_key_decimals(c) -> Column:
     """JSON text with its variable-scale decimal objects replaced by decimal text.
 
-    Text that does not parse as JSON gives null.
+    Text that is not one JSON document gives null.
     """
-    return _json_decimals(F.col(c) if isinstance(c, str) else c)
+    text = F.col(c) if isinstance(c, str) else c
+    return _json_decimals(F.when(json_document(text).isNotNull(), text))

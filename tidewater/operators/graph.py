@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.session import cut_lineage
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label of every left node ``p`` of a bipartite graph.
 
     ``nodes`` has column ``p``; ``edges`` has columns ``p`` and ``a`` (right
@@ -24,7 +23,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     round deep.
     """
     labels = nodes.select("p", F.col("p").alias("label"))
-    for _ in range(max_iterations):
+    while True:
         right = edges.join(labels, "p").groupBy("a").agg(F.min("label").alias("label"))
         pushed = edges.join(right, "a").groupBy("p").agg(F.min("label").alias("pushed"))
         new = (labels.join(pushed, "p", "left")
@@ -41,4 +40,3 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         labels = new
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")

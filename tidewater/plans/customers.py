@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.conversions import json_document
 from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sources.tables import CUSTOMER_BRONZE, read_table
@@ -24,7 +25,7 @@ OP_ORDER = {"r": 0, "c": 1, "u": 2, "d": 3}
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze lines with ``doc``, the line as a VARIANT (null when not valid JSON)."""
     return read_table(spark, data_dir, CUSTOMER_BRONZE).select("path", "line",
-                                                               F.try_parse_json("line").alias("doc"))
+                                                               json_document("line").alias("doc"))
 
 
 def _get(v: Column | str, path: str, type_: str) -> Column:
@@ -91,7 +92,7 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
                       _get("env", "$.after.email", "string").alias("email")).where(F.col("id").isNotNull())
     latest = rows.groupBy("id").agg(
         F.max_by(F.struct("op", "name", "email", "ts_ms"), F.struct("ts_ms", "op_rank")).alias("_m"))
-    return latest.where(F.col("_m.op") != "d").select(
+    return latest.where(~F.col("_m.op").eqNullSafe("d")).select(
         "id", F.col("_m.name").alias("name"), F.col("_m.email").alias("email"),
         F.timestamp_millis("_m.ts_ms").alias("updated_at"))
 
@@ -143,7 +144,7 @@ def _json_type(v: Column) -> Column:
             .otherwise("number"))
 
 
-def bronze_json_schema_discovery(spark: SparkSession, data_dir: str, max_depth: int = 64) -> DataFrame:
+def bronze_json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member path of the bronze JSON documents, its JSON types and how many lines hold it.
 
     Objects are walked one level per round (arrays are not descended); each
@@ -152,20 +153,20 @@ def bronze_json_schema_discovery(spark: SparkSession, data_dir: str, max_depth:
     remain. Invalid lines are counted under the
     path ``<invalid>`` with no types.
     """
-    lines = parsed_lines(spark, data_dir)
+    lines = parsed_lines(spark, data_dir).withColumn("number", F.monotonically_increasing_id())
     members = []
-    level = lines.where(F.col("doc").isNotNull()).select(F.lit(None).cast("string").alias("path"),
+    level = lines.where(F.col("doc").isNotNull()).select("number", F.lit(None).cast("string").alias("path"),
                                                          F.col("doc").alias("v"))
-    for _ in range(max_depth):
-        kids = level.select("path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "c"))
-        kids = kids.select(F.when(F.col("path").isNull(), F.col("k"))
+    while True:
+        kids = level.select("number", "path", F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "c"))
+        kids = kids.select("number", F.when(F.col("path").isNull(), F.col("k"))
                            .otherwise(F.concat(F.col("path"), F.lit("."), F.col("k"))).alias("path"),
                            F.col("c").alias("v"), _json_type(F.col("c")).alias("type"))
         kids = cut_lineage(spark, kids)
         if kids.limit(1).count() == 0:
             break
-        members.append(kids.select("path", "type"))
-        level = kids.where(F.col("type") == "object").select("path", "v")
+        members.append(kids.select("number", "path", "type"))
+        level = kids.where(F.col("type") == "object").select("number", "path", "v")
     invalid = lines.where(F.col("doc").isNull()).groupBy(F.lit("<invalid>").alias("path")).agg(
         F.array().cast("array<string>").alias("types"), F.count(F.lit(1)).alias("lines"))
     if not members:
@@ -173,6 +174,9 @@ def bronze_json_schema_discovery(spark: SparkSession, data_dir: str, max_depth:
     found = members[0]
     for m in members[1:]:
         found = found.unionByName(m)
-    per_path = found.groupBy("path").agg(F.array_sort(F.collect_set("type")).alias("types"),
-                                         F.count(F.lit(1)).alias("lines"))
+    # A dotted member name and a nested member can give one line the same path twice.
+    per_line = found.groupBy("path", "number").agg(F.collect_set("type").alias("types"))
+    per_path = per_line.groupBy("path").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("types"),
+        F.count(F.lit(1)).alias("lines"))
     return per_path.unionByName(invalid)

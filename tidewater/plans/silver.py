@@ -171,7 +171,7 @@ def routed_sink_handler(lake: Lakehouse, table_id: str, patterns: dict[str, str]
         targeted = targeted.persist()
         try:
             for target in [r[0] for r in targeted.select("_target").distinct().collect()]:
-                lake.commit(targeted.where(F.col("_target") == target).drop("_target"), target, cid)
+                lake.commit(targeted.where(F.col("_target") == target).drop("_target"), target, cid, evolve=True)
         finally:
             targeted.unpersist()
     return handle

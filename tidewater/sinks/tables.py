@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_COLUMN = "_commit"
+OWNER_PROPERTY = "tidewater.lakehouse"
 
 # Type changes an append may make to an existing column: table type -> batch type.
 WIDENINGS = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("tinyint", "smallint"),
@@ -62,6 +63,11 @@ class Lakehouse:
                 return r[1]
         return None
 
+    def _made_by_lakehouse(self, table_id: str) -> bool:
+        details = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._ident(table_id)}").collect()}
+        owned = self.spark.sql(f"SHOW TBLPROPERTIES {self._ident(table_id)}").where(F.col("key") == OWNER_PROPERTY)
+        return details.get("Type") == "EXTERNAL" and not owned.isEmpty()
+
     def _ident(self, table_id: str) -> str:
         ns, name = _split(table_id)
         return f"{_q(ns)}.{_q(name)}"
@@ -75,9 +81,9 @@ class Lakehouse:
     def ensure_table(self, table_id: str, schema: T.StructType) -> None:
         """Create the table from ``schema`` if this lakehouse does not have it yet.
 
-        A catalog entry of the same name that points at another root (an
-        earlier lakehouse) is re-pointed here; being external, its files are
-        left alone.
+        A catalog entry of the same name that an earlier lakehouse made
+        elsewhere is re-pointed here; being external, its files are left
+        alone. Any other table of that name is an error and stays.
         """
         if table_id in self._ensured:
             return
@@ -87,12 +93,15 @@ class Lakehouse:
             self._ensured.add(table_id)
             return
         if self.spark.catalog.tableExists(table_id):
+            if not self._made_by_lakehouse(table_id):
+                raise ValueError(f"{table_id} exists and was not made by a lakehouse; it is left as it is")
             self.spark.sql(f"DROP TABLE {self._ident(table_id)}")
         data = [f for f in schema.fields if f.name != COMMIT_COLUMN]
         full = T.StructType(data + [T.StructField(COMMIT_COLUMN, T.StringType())])
         empty = self.spark.createDataFrame([], full)
         (empty.write.format("parquet").mode("ignore").partitionBy(COMMIT_COLUMN)
          .option("path", self.table_location(table_id)).saveAsTable(table_id))
+        self.spark.sql(f"ALTER TABLE {self._ident(table_id)} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
         self._ensured.add(table_id)
 
     def table_schema(self, table_id: str) -> T.StructType:
@@ -106,13 +115,17 @@ class Lakehouse:
         Creates the table from the data's schema when missing. With
         ``evolve`` the table first grows to take the batch (see
         :meth:`evolve_for`); otherwise columns are matched by name, ignoring
-        case, and must already exist.
+        case, and a column that the table lacks raises
+        :class:`SchemaEvolutionError`.
         """
         self.ensure_table(table_id, df.schema)
         if evolve:
             self.evolve_for(table_id, df.schema)
         target = self.table_schema(table_id)
         by_lower = {f.name.lower(): f.name for f in df.schema.fields}
+        unknown = by_lower.keys() - {f.name.lower() for f in target.fields} - {COMMIT_COLUMN}
+        if unknown:
+            raise SchemaEvolutionError(f"{table_id} has no column {', '.join(sorted(unknown))}")
         cols = []
         for f in target.fields:
             src = by_lower.get(f.name.lower())

@@ -64,14 +64,6 @@ def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_FRAMES)
 
 
-# A registry is schema metadata, not data: it holds one row per schema
-# version. Collecting it to plan decoders is safe below this bound.
-MAX_REGISTRY_ROWS = 100_000
-
-
 def load_registry(spark: SparkSession, data_dir: str) -> list[dict]:
-    """Collect the schema registry as a list of dicts, after checking its size."""
-    rows = read_table(spark, data_dir, REGISTRY_SCHEMAS).limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry has more than {MAX_REGISTRY_ROWS} rows")
-    return [r.asDict() for r in rows]
+    """The schema registry as a list of dicts: one row per schema version, which does not grow with the data."""
+    return [r.asDict() for r in read_table(spark, data_dir, REGISTRY_SCHEMAS).collect()]

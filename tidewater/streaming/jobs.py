@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.routing import anchored, archive_table_name, route_archive_table
+from tidewater.functions.routing import anchored, route_archive_table
 from tidewater.operators.changes import to_silver
 from tidewater.operators.feeds import UNIFIED_TOPIC, canonical_events, decode_feeds
 from tidewater.operators.frames import drop_tombstones
@@ -96,7 +96,7 @@ def silver_batch_handler(lakehouse: Lakehouse, topics_root: str, routes: list[Ro
                 part = batch.where(F.col("topic") == r.input_topic).select("msg_key", F.col(col).alias("after"))
                 rows = to_silver(part, r.table_id, keep=["msg_key"])
                 silver_cols = [c for c in rows.columns if c != "msg_key"]
-                lakehouse.commit(rows.select(*silver_cols), r.table_id, cid)
+                lakehouse.commit(rows.select(*silver_cols), r.table_id, cid, evolve=True)
                 publish(rows, topics_root, r.silver_topic, F.col("msg_key"), _row_json(rows, silver_cols), cid)
         finally:
             batch.unpersist()
@@ -150,8 +150,9 @@ def ensure_archive_tables(lakehouse: Lakehouse, sample: DataFrame,
                           topics=ARCHIVE_EXPECTED_TOPICS, namespace: str = ARCHIVE_NAMESPACE) -> None:
     """Create the archive namespace and the expected tables, even while empty."""
     schema = sample.select(*ARCHIVE_COLUMNS).schema
-    for t in topics:
-        lakehouse.ensure_table(f"{namespace}.{archive_table_name(t)}", schema)
+    names = lakehouse.spark.createDataFrame([(t,) for t in topics], "topic string")
+    for row in names.select(route_archive_table("topic")).collect():
+        lakehouse.ensure_table(f"{namespace}.{row[0]}", schema)
 
 
 def archive_batch_handler(lakehouse: Lakehouse, namespace: str = ARCHIVE_NAMESPACE, counts: list | None = None):
