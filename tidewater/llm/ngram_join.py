@@ -27,7 +27,7 @@ from tidewater.llm.words import bounded, mix, shingle_sets, word_hashes
 BAND_GROWTH = 1.2
 PARTITIONS = 8
 # A comparison task holds at most about this many n-grams; larger families are compared in blocks.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 2_000_000
 
 
 class Band:

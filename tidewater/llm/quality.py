@@ -25,7 +25,7 @@ TRUSTED_SAMPLE = 20_000
 QUANTILE = 0.99
 # Languages with fewer trusted documents share the threshold of all.
 LEAST_TRUSTED = 50
-SLICE = 1 << 21
+SLICE = 1 << 19
 
 # 26 letters; capitals, digits, white space, stops, other ASCII signs and bytes of other characters.
 CAPITAL, DIGIT, SPACE, STOP, SIGN, OTHER = range(26, 32)

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
-SLICE_BYTES = 1 << 21
-BATCH_BYTES, BATCH_ROWS = 4 << 20, 1 << 16
+SLICE_BYTES = 1 << 19
+BATCH_BYTES, BATCH_ROWS = 2 << 20, 1 << 16
 
 # Bytes that are not white space: words of [^\x20\x09-\x0D]+.
 NON_SPACE = np.ones(256, dtype=bool)
