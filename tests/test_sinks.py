@@ -41,12 +41,35 @@ def test_evolving_append_rejects_collisions_and_narrowing(spark, lake):
         lake.evolve_for("t_ns.strict", spark.createDataFrame([(1, 2)], "b int, B int").schema)
 
 
+def keyed_state(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "k int, o int, v string")
+
+    path = f"{checkpoint_root(spark)}/state-{uuid.uuid4().hex[:8]}"
+    return KeyedStateTable(spark, path, rows((1, 1, "")).schema, ["k"], "o"), rows
+
+
 def test_keyed_state_keeps_latest_and_ignores_older(spark):
-    state = KeyedStateTable(spark, f"{checkpoint_root(spark)}/state-{uuid.uuid4().hex[:8]}", ["k"], "o", buckets=4)
-    state.merge(spark.createDataFrame([(1, 5, "new"), (2, 1, "x")], "k int, o int, v string"))
-    state.merge(spark.createDataFrame([(1, 3, "old"), (3, 2, "y")], "k int, o int, v string"))
-    got = {r["k"]: r["v"] for r in state.read().collect()}
-    assert got == {1: "new", 2: "x", 3: "y"}
+    state, rows = keyed_state(spark)
+    assert state.read().collect() == []
+    state.merge(rows((1, 5, "new"), (2, 1, "x")), "b-0")
+    state.merge(rows((1, 3, "old"), (3, 2, "y")), "b-1")
+    want = {1: "new", 2: "x", 3: "y"}
+    assert {r["k"]: r["v"] for r in state.read().collect()} == want
+    compacted = state.compact_to(state.path + "-compacted")
+    compacted.merge(rows((1, 3, "old"), (3, 2, "y")), "b-1")  # a batch replayed after compaction
+    assert {r["k"]: r["v"] for r in compacted.read().collect()} == want
+
+
+def test_a_merge_that_fails_loses_no_key(spark):
+    state, rows = keyed_state(spark)
+    state.merge(rows((1, 1, "a"), (2, 1, "b")), "b-0")
+    with pytest.raises(Exception, match="made-up failure"):
+        state.merge(rows((1, 2, "c")).withColumn("v", F.raise_error(F.lit("made-up failure")).cast("string")), "b-1")
+    assert {r["k"]: r["v"] for r in state.read().collect()} == {1: "a", 2: "b"}
+    for _ in range(2):
+        state.merge(rows((1, 2, "c")), "b-1")
+    assert {r["k"]: r["v"] for r in state.read().collect()} == {1: "c", 2: "b"}
 
 
 def test_archive_empty_batch_writes_nothing_but_tables_exist(spark, lake):
@@ -66,14 +89,15 @@ def test_archive_empty_batch_writes_nothing_but_tables_exist(spark, lake):
 def test_stream_state_survives_restart_between_batches(spark, data_dir):
     from tidewater.plans.current_state import current_permits
     from tidewater.sources.tables import read_table
-    from tidewater.streaming.jobs import current_state_handler
+    from tidewater.streaming.jobs import current_state_handler, current_state_table
     from tidewater.streaming.runtime import drain, file_stream, run_batches
 
     run = f"{checkpoint_root(spark)}/restart-{uuid.uuid4().hex[:8]}"
     changes = read_table(spark, data_dir, "permit_changes")
     cut = changes.approxQuantile("kafka_offset", [0.5], 0.0)[0]
-    state = KeyedStateTable(spark, f"{run}/state", ["lpco_no", "lpco_sn"], "change_offset", buckets=8)
-    handler = current_state_handler(state, ["LPCO_NO", "LPCO_SN"], ["DEL_YN", "LPCO_CD", "LAST_MOD_DTTM"])
+    key, fields = ["LPCO_NO", "LPCO_SN"], ["DEL_YN", "LPCO_CD", "LAST_MOD_DTTM"]
+    state = current_state_table(changes, f"{run}/state", key, fields)
+    handler = current_state_handler(state, key, fields)
     for phase, part in enumerate((changes.where(F.col("kafka_offset") < cut),
                                   changes.where(F.col("kafka_offset") >= cut))):
         part.repartition(3).write.parquet(f"{run}/input/phase={phase}")

@@ -68,14 +68,12 @@ def stream_unify_agency_feeds(spark: SparkSession, data_dir: str, run_dir: str |
     from tidewater.session import new_run_dir
     from tidewater.sinks.tables import Lakehouse
     from tidewater.sources.tables import TOPIC_FRAMES, table_path
-    from tidewater.streaming.jobs import unify_batch_handler
-    from tidewater.streaming.runtime import drain, file_stream, run_batches
+    from tidewater.streaming.jobs import start_unify_job
+    from tidewater.streaming.runtime import drain, file_stream
 
     run_dir = run_dir or new_run_dir(spark, "unify")
-    registry = load_registry(spark, data_dir)
-    stream = file_stream(spark, table_path(data_dir, TOPIC_FRAMES)).where(F.col("topic").isin(*FEED_TOPICS))
-    handler = unify_batch_handler(registry, f"{run_dir}/topics", Lakehouse(spark, f"{run_dir}/lakehouse"))
-    drain(run_batches(stream, handler, f"{run_dir}/checkpoint"))
+    drain(start_unify_job(file_stream(spark, table_path(data_dir, TOPIC_FRAMES)), load_registry(spark, data_dir),
+                          Lakehouse(spark, f"{run_dir}/lakehouse"), f"{run_dir}/topics", f"{run_dir}/checkpoint"))
     return run_dir
 
 
@@ -89,12 +87,13 @@ def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tidewater.session import new_run_dir
 
-    dec = decode_feeds(read_frames(spark, data_dir), load_registry(spark, data_dir))
+    registry = load_registry(spark, data_dir)
+    dec = decode_feeds(read_frames(spark, data_dir), registry, with_record=bool(registry))
     out = new_run_dir(spark, "feed-split") + "/feed_messages"
-    (dec.where(F.col("value").isNotNull())
-     .withColumn("outcome", F.when(F.col("decode_error").isNull(), "good").otherwise("quarantine"))
-     .write.partitionBy("outcome").parquet(out))
-    bad = spark.read.parquet(out).where(F.col("outcome") == "quarantine")
+    split = dec.where(F.col("value").isNotNull()).withColumn(
+        "outcome", F.when(F.col("decode_error").isNull(), "good").otherwise("quarantine"))
+    split.write.partitionBy("outcome").parquet(out)
+    bad = spark.read.schema(split.schema).parquet(out).where(F.col("outcome") == "quarantine")
     return bad.select("topic", "partition", "offset", quarantine_columns()[1])
 
 

@@ -18,7 +18,7 @@ from tidewater.session import new_run_dir
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES, PERMIT_CHANGES,
                                       TXN_CHANGES, read_change_log, read_table, table_path)
-from tidewater.streaming.jobs import Route, route_envelopes, route_for, silver_batch_handler
+from tidewater.streaming.jobs import Route, route_for, start_silver_job
 from tidewater.streaming.runtime import drain, file_stream, run_batches
 
 PERMIT_PREFIX = "silver.oracle_esw."
@@ -51,9 +51,7 @@ def run_bronze_to_silver(spark: SparkSession, data_dir: str, tables: tuple[str,
     lake = Lakehouse(spark, f"{run_dir}/lakehouse")
     streams = {TABLE_TOPICS[t]: file_stream(spark, table_path(data_dir, t), max_files_per_trigger)
                for t in tables}
-    env = route_envelopes(streams, routes)
-    handler = silver_batch_handler(lake, f"{run_dir}/topics", routes)
-    drain(run_batches(env, handler, f"{run_dir}/checkpoint"))
+    drain(start_silver_job(streams, routes, lake, f"{run_dir}/topics", f"{run_dir}/checkpoint"))
     return lake
 
 

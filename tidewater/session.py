@@ -80,18 +80,14 @@ def _bound_arrow_batches(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make a session ready for the jobs, once: UTC time, dynamic overwrite, package shipped.
+    """Make a session ready for the jobs: UTC time, dynamic overwrite, package shipped.
 
     Readers call this, so a job works in any session: wire times are UTC
     epoch counts and reports bucket them by UTC day and hour.
     """
     _bound_arrow_batches(spark)
-    sc = spark.sparkContext
-    if getattr(sc, "_tidewater_ready", False):
-        return spark
     configure(spark)
     ship_package(spark)
-    sc._tidewater_ready = True
     return spark
 
 

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import read_or_empty
+
+MESSAGE_SCHEMA = "key binary, value binary, topic string, commit string"
+
 
 def publish(df: DataFrame, root: str, topic: str, key: Column, value: Column, commit_id: str) -> None:
     """Write (key, value) messages of one batch to ``topic``; a retry of the batch replaces it."""
@@ -19,6 +23,6 @@ def publish(df: DataFrame, root: str, topic: str, key: Column, value: Column, co
 
 
 def read_topic(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
-    """Messages of a topic folder (or of all topics) with ``topic`` and ``commit`` columns."""
-    df = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/topic=*/commit=*")
+    """Messages of a topic folder (or of all topics) with ``topic`` and ``commit`` columns; none if nothing was published."""
+    df = read_or_empty(spark, root, MESSAGE_SCHEMA)
     return df if topic is None else df.where(F.col("topic") == topic)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,13 @@ def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_registry(spark: SparkSession, data_dir: str) -> list[dict]:
     """The schema registry as a list of dicts: one row per schema version, which does not grow with the data."""
     return [r.asDict() for r in read_table(spark, data_dir, REGISTRY_SCHEMAS).collect()]
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path`` read with ``schema``; no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -12,14 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.routing import anchored, route_archive_table
-from tidewater.operators.changes import to_silver
-from tidewater.operators.feeds import UNIFIED_TOPIC, canonical_events, decode_feeds
+from tidewater.operators.changes import extract_after, to_silver
+from tidewater.operators.feeds import FEED_TOPICS, UNIFIED_TOPIC, canonical_events, decode_feeds
 from tidewater.operators.frames import drop_tombstones
 from tidewater.sinks.state import KeyedStateTable
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sinks.topics import publish
+from tidewater.streaming.runtime import run_batches
 
 
 def _row_json(df: DataFrame, cols: list[str]):
@@ -68,7 +70,7 @@ def route_envelopes(streams: dict[str, DataFrame], routes: list[Route]) -> DataF
     Each route's ``after`` image gets its own column, so one stream carries
     every route and the batch handler applies each route's own schema.
     Topics that are not configured routes are dropped (a filter the scan
-    receives).
+    receives). Envelopes may be wrapped in ``payload``.
     """
     by_topic = {r.input_topic: r for r in routes}
     parts = []
@@ -77,7 +79,7 @@ def route_envelopes(streams: dict[str, DataFrame], routes: list[Route]) -> DataF
         if r is None:
             continue
         parts.append(df.where(F.col("topic") == topic).select(
-            "topic", "kafka_partition", "kafka_offset", "msg_key", F.col("after").alias(image_column(r))))
+            "topic", "kafka_partition", "kafka_offset", "msg_key", extract_after(df).alias(image_column(r))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -103,6 +105,22 @@ def silver_batch_handler(lakehouse: Lakehouse, topics_root: str, routes: list[Ro
     return handle
 
 
+def start_silver_job(streams: dict[str, DataFrame], routes: list[Route], lakehouse: Lakehouse, topics_root: str,
+                     checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the bronze-to-silver job on change streams by topic, from files or a broker.
+
+    The silver table of every route with a stream exists before the first
+    batch, so readers find it even while there are no changes.
+    """
+    envelopes = route_envelopes(streams, routes)
+    for r in routes:
+        if image_column(r) in envelopes.columns:
+            image = envelopes.select(F.col(image_column(r)).alias("after"))
+            lakehouse.ensure_table(r.table_id, to_silver(image, r.table_id).schema)
+    return run_batches(envelopes, silver_batch_handler(lakehouse, topics_root, routes), checkpoint, available_now,
+                       processing_time)
+
+
 # ---------------------------------------------------------------- feed unification
 
 def unify_batch_handler(registry: list[dict], topics_root: str, lakehouse: Lakehouse,
@@ -122,6 +140,14 @@ def unify_batch_handler(registry: list[dict], topics_root: str, lakehouse: Lakeh
     return handle
 
 
+def start_unify_job(frames: DataFrame, registry: list[dict], lakehouse: Lakehouse, topics_root: str, checkpoint: str,
+                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the feed unifier on a stream of raw messages; topics other than the feeds are ignored."""
+    return run_batches(frames.where(F.col("topic").isin(*FEED_TOPICS)),
+                       unify_batch_handler(registry, topics_root, lakehouse), checkpoint, available_now,
+                       processing_time)
+
+
 # ---------------------------------------------------------------- raw archive
 
 # Topics the archive takes, matched against the whole name.
@@ -188,6 +214,22 @@ def read_archive(lakehouse: Lakehouse, namespace: str = ARCHIVE_NAMESPACE) -> Da
 
 # ---------------------------------------------------------------- state merges
 
+def current_state_rows(changes: DataFrame, key_fields: list[str], payload_fields: list[str]) -> DataFrame:
+    """What a current-state table stores of each change: key, ``change_offset``, ``live`` and the payload."""
+    img = F.when(F.col("after").isNotNull(), F.col("after")).otherwise(F.col("before"))
+    return changes.select(*[img[k].alias(k.lower()) for k in key_fields],
+                          F.col("kafka_offset").alias("change_offset"),
+                          F.col("after").isNotNull().alias("live"),
+                          *[F.col("after")[f].alias(f.lower()) for f in payload_fields])
+
+
+def current_state_table(changes: DataFrame, path: str, key_fields: list[str],
+                        payload_fields: list[str]) -> KeyedStateTable:
+    """The table at ``path`` that :func:`current_state_handler` keeps for a change stream."""
+    schema = current_state_rows(changes, key_fields, payload_fields).schema
+    return KeyedStateTable(changes.sparkSession, path, schema, [k.lower() for k in key_fields], "change_offset")
+
+
 def current_state_handler(state: KeyedStateTable, key_fields: list[str], payload_fields: list[str]):
     """Merge each batch of changes into a keyed current-state table.
 
@@ -196,18 +238,18 @@ def current_state_handler(state: KeyedStateTable, key_fields: list[str], payload
     tombstones with their offset.
     """
     def handle(batch: DataFrame, cid: str) -> None:
-        img = F.when(F.col("after").isNotNull(), F.col("after")).otherwise(F.col("before"))
-        rows = batch.select(*[img[k].alias(k.lower()) for k in key_fields],
-                            F.col("kafka_offset").alias("change_offset"),
-                            F.col("after").isNotNull().alias("live"),
-                            *[F.col("after")[f].alias(f.lower()) for f in payload_fields])
-        state.merge(rows)
+        state.merge(current_state_rows(batch, key_fields, payload_fields), cid)
     return handle
 
 
+def upsert_table(rows: DataFrame, path: str, key_cols: list[str]) -> KeyedStateTable:
+    """The table at ``path`` that :func:`upsert_handler` keeps for a stream of ``rows``."""
+    return KeyedStateTable(rows.sparkSession, path, rows.withColumn("_commit", F.lit("")).schema, key_cols, "_commit")
+
+
 def upsert_handler(state: KeyedStateTable):
     """Store each batch's rows as the latest value of their key (for update-mode aggregates)."""
     def handle(batch: DataFrame, cid: str) -> None:
-        state.merge(batch.withColumn("_commit", F.lit(cid)))
+        state.merge(batch.withColumn("_commit", F.lit(cid)), cid)
     return handle
 
