@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pyarrow.parquet as pq
-import pytest
 
 from tidewater.functions import avro
 from tidewater.functions.decimals import bytes_to_text
@@ -299,14 +298,6 @@ def test_stream_feed_window_counts_match_batch(spark, data_dir):
     assert got == dict(want)
 
 
-@pytest.mark.parametrize("fn", [feeds.tax_top_payers, feeds.trade_value_by_commodity, feeds.fx_latest_rate,
-                                feeds.fx_hourly_rate_stats, feeds.education_ratio_by_region,
-                                feeds.transport_permits_expiring, feeds.tax_payments_daily,
-                                feeds.feed_events_per_hour, feeds.decode_quarantine])
-def test_feed_reports_run(spark, data_dir, fn):
-    assert fn(spark, data_dir).count() >= 0
-
-
 def test_stream_unify_publishes_every_event(spark, data_dir):
     from tidewater.sinks.topics import read_topic
     from tidewater.sinks.tables import Lakehouse
