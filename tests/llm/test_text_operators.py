@@ -149,6 +149,18 @@ def test_quality_keeps_text_like_the_trusted(spark):
     assert kept <= good and len(kept) >= 0.95 * len(good)
 
 
+def test_quality_limits_are_those_of_each_language(spark):
+    rng = random.Random(9)
+    letters = {"common": "aeiou", "rare": "qxzjkvw", "unlabelled": "bcdfghmn"}
+    text = lambda lang: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(60))
+    langs = ["common"] * 400 + ["rare"] * 20 + ["unlabelled"] * 20
+    docs = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate(langs)],
+                                 "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(403)], "doc_id long, quality int")
+    kept = Counter(r.lang for r in keep_quality(docs, labels).collect())
+    assert kept["common"] >= 390 and kept["rare"] >= 3 and kept["unlabelled"] == 20
+
+
 def test_shards_fit_and_have_no_common_prefix(docs):
     rows = shard_documents(docs, 2_000).collect()
     assert {r.doc_id: r.n_bytes for r in rows} == {i: len((t or "").encode()) for i, t in made_texts()}

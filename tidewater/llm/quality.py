@@ -23,8 +23,6 @@ from tidewater.llm.words import text_bytes
 ORDER, KINDS = 4, 32
 TRUSTED_SAMPLE = 20_000
 QUANTILE = 0.99
-# Languages with fewer trusted documents share the threshold of all.
-LEAST_TRUSTED = 50
 SLICE = 1 << 19
 
 # 26 letters; capitals, digits, white space, stops, other ASCII signs and bytes of other characters.
@@ -110,8 +108,9 @@ def keep_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
 
     ``labels`` has the id and ``quality`` (1: trusted). A document stays if its
     perplexity is at most the ``quantile`` of trusted documents in its
-    language. Null and empty texts go. Without any trusted document, all
-    others stay. ``score_column`` names an added column with the perplexity.
+    language, however few they are. Null and empty texts go; all others stay in
+    languages without a trusted document. ``score_column`` names an added
+    column with the perplexity.
     """
     scratch = Scratch(docs.sparkSession, "quality")
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
@@ -128,15 +127,12 @@ def keep_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
     scores = scratch.save(source.mapInArrow(score, "id long, lang string, perplexity double"), "scores")
     known = scores.join(trusted, "id", "left_semi").where(~F.isnan("perplexity"))
     limits = {r["lang"]: r["top"] for r in known.groupBy("lang").agg(
-        F.count("*").alias("n"), F.percentile_approx("perplexity", quantile, 10_000).alias("top"))
-        .where(F.col("n") >= LEAST_TRUSTED).collect()}
-    shared = known.agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
-    shared = float("inf") if shared is None else shared
+        F.percentile_approx("perplexity", quantile, 10_000).alias("top")).collect()}
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = perplexities(batch.column(text_column), model)
-            top = np.array([limits.get(lang, shared) for lang in batch.column(language_column).to_pylist()])
+            top = np.array([limits.get(lang, np.inf) for lang in batch.column(language_column).to_pylist()])
             if score_column:
                 batch = batch.append_column(score_column, pa.array(found))
             yield batch.filter(pa.array(found <= top))
