@@ -138,6 +138,19 @@ def test_class_model_beats_word_frequencies(docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_class_model_learns_the_neighbours_of_rarer_words(spark):
+    rng = random.Random(2)
+    pair = lambda: f"left{rng.randrange(100)} right{rng.randrange(100)}"
+    texts = [" ".join(f"common{n}" for n in rng.sample(range(2_100), 2_100)) for _ in range(20)]
+    texts += [" ".join(pair() for _ in range(10)) for _ in range(80)]
+    words = [f"{side}{n}" for n in range(20) for side in ("left", "right")]
+    texts += [" ".join(words), " ".join(sorted(words))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    paired, apart = [r.score for r in class_model_scores(rows, F.col("doc_id") >= 100).where("held_out")
+                     .orderBy("doc_id").collect()]
+    assert paired > apart + 5
+
+
 def test_quality_keeps_text_like_the_trusted(spark):
     rng = random.Random(1)
     plain = lambda: " ".join(rng.choice("the cat sat on a mat and saw one more dog".split()) for _ in range(60)) + "."

@@ -1,10 +1,12 @@
 """Score texts with a class-based bigram model learnt from a corpus.
 
-The most frequent words are put into classes by exchange: every word moves to
-the class under which its neighbours are likeliest, round after round. A text's
+Words are put into classes by exchange: every word moves to the class under
+which its neighbours are likeliest, round after round. The most frequent words
+find their classes first; then all words seen LEAST_COUNT times or more do, with
+the classes of each one's neighbours counted in a distributed table. A text's
 probability is that of its sequence of classes times that of each word within
-its class. Counts of all other words stay a distributed table that is joined
-with the words to score.
+its class. Counts of rarer words stay a distributed table that is joined with
+the words to score.
 """
 
 from __future__ import annotations
@@ -19,24 +21,25 @@ from pyspark.sql import functions as F
 from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import bounded, word_hashes
 
-FREQUENT_WORDS = 65_536
-CLUSTERED_WORDS = 2_048
+LEAST_COUNT = 3
+FIRST_WORDS = 2_048
 CLASSES = 64
 EXCHANGE_ROUNDS = 6
-# Symbols of the class model besides the clustered words, and the classes of their own that they have.
+# Symbols besides the words of the lexicon, and the classes of their own that they have.
 OTHER, END = 0, 1
 PRIOR = 5.0
+# A neighbour's code is its word's symbol, whether it follows (AFTER), and its class, in 8 bits.
+AFTER = 128
+HELD_CODES, HELD_ROWS, OUT_ROWS = 1 << 22, 1 << 15, 1 << 16
 
 
 class Lexicon:
-    """The FREQUENT_WORDS most frequent words with their counts; the first CLUSTERED_WORDS have symbols."""
+    """Words in the order of their hashes, with their counts; the symbol of each is its position plus 2."""
 
-    def __init__(self, rows: list[tuple[int, int]]) -> None:
-        words = np.array([w for w, _ in rows], dtype=np.int64).view(np.uint64)
+    def __init__(self, words: np.ndarray, counts: np.ndarray) -> None:
+        words = words.view(np.uint64)
         order = np.argsort(words)
-        self.words, self.counts = words[order], np.array([c for _, c in rows], dtype=np.int64)[order]
-        rank = order.astype(np.int64)
-        self.symbols = np.where(rank < CLUSTERED_WORDS, rank + 2, OTHER)
+        self.words, self.counts = words[order], counts[order]
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position, whether it is there) of each word."""
@@ -48,8 +51,7 @@ class Lexicon:
     def sequence(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Symbols of all texts with an end after each, and (position, found) of their words."""
         at, found = self.find(words)
-        symbols = np.where(found, self.symbols[at] if len(self.symbols) else OTHER, OTHER)
-        return np.insert(symbols, rows[1:], END), at, found
+        return np.insert(np.where(found, at + 2, OTHER), rows[1:], END), at, found
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,17 +60,37 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "c"])
 
 
-def _symbol_pairs(lexicon: Lexicon):
-    size = CLUSTERED_WORDS + 2
-
+def _symbols(lexicon: Lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            symbols = lexicon.sequence(*word_hashes(batch.column("text")))[0]
-            pairs, counts = np.unique(np.concatenate([[END], symbols[:-1]]) * size + symbols, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "c"])
+            words, rows = word_hashes(batch.column("text"))
+            symbols = lexicon.sequence(words, rows)[0].astype(np.int32)
+            ends = pa.array(rows + np.arange(len(rows)), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(symbols))], ["symbols"])
     return run
 
 
+def _pair_counts(sequences: DataFrame, kinds: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` kinds of symbols follows each other one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, dtype=np.int64)
+        for batch in batches:
+            path = kinds[batch.column("symbols").flatten().to_numpy()].astype(np.int64)
+            if len(path):
+                pairs = np.concatenate([[END], path[:-1]]) * size + path
+                if len(pairs) > len(total):
+                    total += np.bincount(pairs, minlength=len(total))
+                else:
+                    np.add.at(total, pairs, 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "c"])
+
+    found = sequences.mapInArrow(run, "pair long, c long").groupBy("pair").agg(F.sum("c").alias("c")).toArrow()
+    pairs = np.zeros(size * size)
+    pairs[found.column("pair").to_numpy()] = found.column("c").to_numpy()
+    return pairs.reshape(size, size)
+
+
 def transitions(counts: np.ndarray) -> np.ndarray:
     """Smoothed probabilities of the next class from counts of pairs of classes."""
     share = (counts.sum(axis=0) + 1) / (counts.sum() + len(counts))
@@ -98,17 +120,84 @@ def exchange(pairs: np.ndarray, rounds: int = EXCHANGE_ROUNDS) -> np.ndarray:
     return classes
 
 
-def _fit(pairs: np.ndarray, lexicon: Lexicon, other_words: int, discount: float) -> tuple[np.ndarray, ...]:
-    """(class of each symbol, log10 transitions, log10 emissions of the lexicon, size of the open class)."""
-    classes = exchange(pairs)
-    member = np.zeros((len(pairs), CLASSES + 2))
-    member[np.arange(len(pairs)), classes] = 1
-    counts = member.T @ pairs @ member
-    size = counts.sum(axis=0)
-    of_word = classes[lexicon.symbols]
-    emission = np.where(of_word == OTHER, np.log10(np.maximum(lexicon.counts - discount, 1e-9) / (size[OTHER] + 1)),
-                        np.log10(lexicon.counts / np.maximum(size[of_word], 1)))
-    return classes, np.log10(transitions(counts)), emission, size[OTHER]
+def _neighbours(classes: np.ndarray, moving: np.ndarray):
+    """Counts of the classes before and after every moving word."""
+    def counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        codes, counts = np.unique(np.concatenate(parts), return_counts=True)
+        for at in range(0, len(codes), OUT_ROWS):
+            part = slice(at, at + OUT_ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(codes[part]), pa.array(counts[part], pa.int32())], ["code", "c"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            symbols = batch.column("symbols").flatten().to_numpy()
+            path = classes[symbols].astype(np.int64)
+            at = np.flatnonzero(moving[symbols])
+            word = symbols[at].astype(np.int64) << 8
+            # Every text ends with END, so the last class is also what comes before the first word.
+            parts += [word + path[at - 1], word + AFTER + path[at + 1]]
+            held += 2 * len(at)
+            if held >= HELD_CODES:
+                yield from counted(parts)
+                parts, held = [], 0
+        if held:
+            yield from counted(parts)
+    return run
+
+
+def _best_classes(step: np.ndarray, size: np.ndarray):
+    """The likeliest class of each word, from its neighbours' counts in the order of their codes."""
+    total = len(step)
+
+    def best(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        words, row = np.unique(codes >> 8, return_inverse=True)
+        table = np.bincount(row * 256 + (codes & 255), weights=counts, minlength=256 * len(words)).reshape(-1, 256)
+        before, after = table[:, :total], table[:, AFTER:AFTER + total]
+        gain = after @ step.T + before @ step - before.sum(axis=1, keepdims=True) * np.log(size)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(words), pa.array(2 + np.argmax(gain[:, 2:], axis=1), pa.int32())], ["symbol", "class"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            parts.append((batch.column("code").to_numpy(), batch.column("c").to_numpy()))
+            held += len(batch)
+            if held >= HELD_ROWS:
+                codes, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+                cut = np.searchsorted(codes, codes[-1] >> 8 << 8)
+                if cut:
+                    yield best(codes[:cut], counts[:cut])
+                parts, held = [(codes[cut:], counts[cut:])], len(codes) - cut
+        if held:
+            yield best(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+    return run
+
+
+def cluster(sequences: DataFrame, counts: np.ndarray, rounds: int = EXCHANGE_ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+    """(class of every symbol, counts of pairs of classes) for words with ``counts`` in ``sequences``.
+
+    The FIRST_WORDS most frequent words are clustered among themselves. The
+    first round over all texts gives every other word its class; in each later
+    one half of all words move.
+    """
+    first = np.argsort(-counts, kind="stable")[:FIRST_WORDS] + 2
+    kinds = np.zeros(len(counts) + 2, dtype=np.int32)
+    kinds[END] = END
+    kinds[first] = np.arange(len(first)) + 2
+    classes = exchange(_pair_counts(sequences, kinds, len(first) + 2), rounds)[kinds].astype(np.int8)
+    words = np.arange(len(classes))
+    for turn in range(rounds):
+        pairs = _pair_counts(sequences, classes, CLASSES + 2)
+        moving = (words > END) & ((words % 2 == turn % 2) if turn else (classes == OTHER))
+        if moving.any():
+            moved = (sequences.mapInArrow(_neighbours(classes, moving), "code long, c int")
+                     .repartition(F.shiftright("code", 8)).sortWithinPartitions("code")
+                     .mapInArrow(_best_classes(np.log(transitions(pairs)), np.maximum(pairs.sum(axis=0), 1)),
+                                 "symbol long, class int").toArrow())
+            classes = classes.copy()
+            classes[moved.column("symbol").to_numpy()] = moved.column("class").to_numpy()
+    return classes, _pair_counts(sequences, classes, CLASSES + 2)
 
 
 def _partial_scores(lexicon: Lexicon, classes: np.ndarray, step: np.ndarray, emission: np.ndarray, end_log: float):
@@ -154,23 +243,20 @@ def class_model_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_
     counts = scratch.save(training.mapInArrow(_word_counts, "word long, c long").groupBy("word")
                           .agg(F.sum("c").alias("c")), "counts")
     texts = training.count()
-    frequent = [(r["word"], r["c"]) for r in
-                counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).collect()]
-    lexicon = Lexicon(frequent)
-    least = frequent[min(len(frequent), CLUSTERED_WORDS) - 1] if frequent else (0, 0)
-    clustered = (F.col("c") > least[1]) | ((F.col("c") == least[1]) & (F.col("word") <= least[0]))
+    listed = F.col("c") >= LEAST_COUNT
+    found = counts.where(listed).toArrow()
+    lexicon = Lexicon(found.column("word").to_numpy(), found.column("c").to_numpy())
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("tokens"), F.count("*").alias("words"),
-                       F.count_if(~clustered).alias("other"), F.count_if(~clustered & (F.col("c") == 1)).alias("once"),
-                       F.count_if(~clustered & (F.col("c") == 2)).alias("twice")).first()
+                       F.count_if(~listed).alias("other"), F.count_if(F.col("c") == 1).alias("once"),
+                       F.count_if(F.col("c") == 2).alias("twice")).first()
     tokens, words = total["tokens"] + texts, total["words"] + (texts > 0)
     discount = max(0.1, total["once"] / max(total["once"] + 2 * total["twice"], 1))
 
-    size = CLUSTERED_WORDS + 2
-    pairs = np.zeros(size * size)
-    for row in (training.mapInArrow(_symbol_pairs(lexicon), "pair long, c long").groupBy("pair")
-                .agg(F.sum("c").alias("c")).toArrow().to_batches()):
-        pairs[row.column("pair").to_numpy()] = row.column("c").to_numpy()
-    classes, step, emission, open_size = _fit(pairs.reshape(size, size), lexicon, total["other"], discount)
+    sequences = scratch.save(training.mapInArrow(_symbols(lexicon), "symbols array<int>"), "sequences")
+    classes, pairs = cluster(sequences, lexicon.counts)
+    scratch.drop("sequences")
+    step, size = np.log10(transitions(pairs)), pairs.sum(axis=0)
+    emission, open_size = np.log10(lexicon.counts / np.maximum(size[classes[2:]], 1)), size[OTHER]
 
     schema = "id long, held_out boolean, n_tokens long, n_frequent long, base double, score double, rest array<long>"
     partial = scratch.save(source.mapInArrow(_partial_scores(
