@@ -168,6 +168,16 @@ def test_decode_and_encode_frames(spark):
     assert bytes(enc["value"]) == FRAME
 
 
+def test_times_out_of_range_are_decode_errors(spark):
+    # Hand-made frames: the second time does not fit a timestamp in microseconds.
+    schema = '{"type":"record","name":"r","fields":[{"name":"at","type":{"type":"long","logicalType":"timestamp-millis"}}]}'
+    body = avro.encoder(avro.parse_schema(schema))
+    df = frames(spark, [bytes.fromhex("000000012C") + body({"at": at}) for at in (1_000, 1 << 60)])
+    good, bad = decode_frames(df, {"t": {300: schema}}, 4).orderBy("offset").collect()
+    assert good["decode_error"] is None and good["record"]["at"].timestamp() == 1
+    assert bad["decode_error"] == "timestamp out of range" and bad["record"] is None
+
+
 def test_probe_frames_requires_whole_body(spark):
     df = frames(spark, [FRAME, bytes.fromhex("0E0278")])
     got = [r["header_len"] for r in probe_frames(df, {"t": SCHEMA}).orderBy("offset").collect()]
