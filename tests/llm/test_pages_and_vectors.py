@@ -56,6 +56,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [tuple(r) for r in extract_main_text(rows).orderBy("page_id").collect()] == [(1, expected), (2, "")]
 
 
+def test_names_do_not_hide_the_article():
+    text = "<p>A long first sentence, with a comma.</p>"
+    for page in ("<body class=has-sidebar>{}</body>", "<article class='post comments-open'>{}</article>",
+                 "<div style='overflow:hidden'>{}</div>", "<div aria-hidden=false>{}</div>",
+                 "<div class=with-sidebar>{}</div>"):
+        assert main_text(page.format(text)) == "A long first sentence, with a comma."
+    for mark in ("hidden", "aria-hidden='true'", "class=sidebar"):
+        assert main_text(f"{text}<div {mark}><p>Not this, no.</p></div>") == "A long first sentence, with a comma."
+
+
 def test_near_equal_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))

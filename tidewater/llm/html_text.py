@@ -25,7 +25,7 @@ TOKEN = re.compile(
     rf"<(?:!--.*?(?:-->|$)|({RAW})\b(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*(?:>|$)(?:.*?(?:</\1\s*>|$))?"
     r"|(/?)([a-z][a-z0-9:-]*)((?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|[!?/][^>]*(?:>|$))",
     re.DOTALL | re.IGNORECASE)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s>]+))|\b(hidden)\b", re.I)
+ATTRIBUTE = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
 # Elements that end the running block of text and enter the tag path.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -36,6 +36,8 @@ VOID = frozenset(["hr"])
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
 SECTIONS = frozenset("article body center div html main section table tbody td tr".split())
+# Elements that no name marks as surroundings.
+CONTENT = frozenset("article body html main".split())
 # Elements and words of class and id names that mark what surrounds an article.
 AROUND = frozenset("aside dialog footer form head menu nav".split())
 AROUND_WORDS = frozenset(
@@ -48,17 +50,41 @@ KERNEL = np.array([0.25, 0.5, 0.25])
 
 
 class _Element:
-    __slots__ = ("name", "parent", "path", "around", "inside", "weight")
+    __slots__ = ("name", "parent", "path", "around", "inside", "named", "size", "weight")
 
     def __init__(self, name: str, parent: _Element | None, attributes: str) -> None:
-        self.name, self.parent, self.weight = name, parent, 0.0
+        self.name, self.parent, self.size, self.weight, self.named = name, parent, 0, 0.0, False
         self.path = (parent.path if parent else "") + "/" + name
         self.inside = name in ("article", "main") or bool(parent and parent.inside)
         self.around = name in AROUND or (name == "header" and not self.inside) or bool(parent and parent.around)
-        if not self.around and attributes:
-            for a, b, c, hidden in ATTRIBUTE.findall(attributes):
-                words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", a or b or c).lower())
-                self.around |= bool(hidden) or not AROUND_WORDS.isdisjoint(words)
+        for key, a, b, c in ATTRIBUTE.findall(attributes) if not self.around and attributes else ():
+            key, value = key.lower(), a or b or c
+            if key == "hidden" or (key == "aria-hidden" and value.strip().lower() == "true"):
+                self.around = True
+            elif key in ("class", "id", "role", "aria-label") and name not in CONTENT:
+                words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
+                self.named |= not AROUND_WORDS.isdisjoint(words)
+
+
+def _without_surroundings(blocks: list[tuple[str, _Element, int]]) -> list[tuple[str, _Element, int]]:
+    """Drop the blocks in surroundings; names do not mark an element that holds most of the page's content.
+
+    Content is the text of article and main elements, or all text on pages without them.
+    """
+    blocks = [b for b in blocks if not b[1].around]
+    total = 0
+    for text, element, linked in [b for b in blocks if b[1].inside] or blocks:
+        total += len(text) - linked
+        while element is not None:
+            element.size += len(text) - linked
+            element = element.parent
+
+    def kept(element: _Element | None) -> bool:
+        while element is not None and not (element.named and 2 * element.size <= total):
+            element = element.parent
+        return element is None
+
+    return [b for b in blocks if kept(b[1])]
 
 
 def _blocks(html: str) -> list[tuple[str, _Element, int]]:
@@ -103,7 +129,7 @@ def _blocks(html: str) -> list[tuple[str, _Element, int]]:
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by blank lines; empty for null, empty and text-free pages."""
-    blocks = [b for b in _blocks(html or "") if not b[1].around]
+    blocks = _without_surroundings(_blocks(html or ""))
     if not blocks:
         return ""
     paths: dict[str, np.ndarray] = {}
