@@ -66,6 +66,12 @@ def test_names_do_not_hide_the_article():
         assert main_text(f"{text}<div {mark}><p>Not this, no.</p></div>") == "A long first sentence, with a comma."
 
 
+def test_self_closed_and_unclosed_elements_do_not_swallow_the_page():
+    for tag in ('<svg class="icon"/>', "<math />", "<select>", "<button type=submit>", "<object data=x>"):
+        assert main_text(f"<article><p>One, two.</p>{tag}<p>Three, four.</p></article>") == "One, two.\n\nThree, four."
+    assert main_text("<p>One, <svg><path d=x /><text>no</text></svg>two.<button>no</button></p>") == "One, two."
+
+
 def test_near_equal_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))

@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Elements whose content is never text of the page.
-RAW = "script|style|template|noscript|title|textarea|svg|iframe|math|object|select|button"
+RAW = "script|style|template|noscript|title|textarea|iframe"
+# The same, but one that is never closed is only its own tag.
+CLOSED_RAW = "svg|math|object|select|button"
+INSIDE_TAG = r"(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*"
 TOKEN = re.compile(
-    rf"<(?:!--.*?(?:-->|$)|({RAW})\b(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*(?:>|$)(?:.*?(?:</\1\s*>|$))?"
-    r"|(/?)([a-z][a-z0-9:-]*)((?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|[!?/][^>]*(?:>|$))",
+    rf"<(?:!--.*?(?:-->|$)|(?:svg|math)\b{INSIDE_TAG}(?<=/)>"
+    rf"|(?:({RAW})\b{INSIDE_TAG}(?:>|$)(?:.*?(?:</\1\s*>|$))?)"
+    rf"|(?:({CLOSED_RAW})\b{INSIDE_TAG}(?:>|$)(?:.*?</\2\s*>)?)"
+    r"|(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|[!?/][^>]*(?:>|$))",
     re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
 # Elements that end the running block of text and enter the tag path.
@@ -105,14 +110,14 @@ def _blocks(html: str) -> list[tuple[str, _Element, int]]:
             pieces.append(html[at:token.start()])
             linked += in_link * len(pieces[-1])
         at = token.end()
-        name = (token[3] or "").lower()
+        name = (token["name"] or "").lower()
         if name == "a":
-            in_link = not token[2]
+            in_link = not token["end"]
         elif name == "br":
             pieces.append(" ")
         elif name in BLOCKS:
             close_block()
-            if token[2]:
+            if token["end"]:
                 opened = here
                 while opened is not root and opened.name != name:
                     opened = opened.parent
@@ -121,7 +126,7 @@ def _blocks(html: str) -> list[tuple[str, _Element, int]]:
                 if here.name == "p" or here.name in CLOSES.get(name, ()):
                     while here.name in CLOSES.get(name, ()) or here.name == "p":
                         here = here.parent
-                here = _Element(name, here, token[4])
+                here = _Element(name, here, token["attributes"])
     pieces.append(html[at:])
     close_block()
     return found
