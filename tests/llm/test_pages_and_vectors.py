@@ -72,6 +72,13 @@ def test_self_closed_and_unclosed_elements_do_not_swallow_the_page():
     assert main_text("<p>One, <svg><path d=x /><text>no</text></svg>two.<button>no</button></p>") == "One, two."
 
 
+def test_pages_without_an_article_element_keep_short_parts():
+    long = "A long text, with commas, and stops. " * 20
+    page = (f"<body><ul><li><a href=/>Home</a></ul><div id=content><h2>lead</h2><div class=body><p>{long}</p></div>"
+            "<table><tr><td>7</td><td>km</td></tr></table><p>The end</p></div></body>")
+    assert main_text(page).split("\n\n") == ["lead", long.strip(), "7", "km", "The end"]
+
+
 def test_near_equal_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))

@@ -3,8 +3,9 @@
 Content repeats along the same root-to-leaf path of tags: long runs of text
 with punctuation. Menus and notices repeat along others, short and without it.
 Each path gets a text ratio and a punctuation ratio; their product, smoothed
-along the page, marks the content blocks, and the smallest section around them
-is the article.
+along the page, marks the content blocks. The article or main element around
+them is the article; on pages without one, it is all that is neither in
+surroundings nor along a path of links.
 """
 
 from __future__ import annotations
@@ -40,7 +41,6 @@ VOID = frozenset(["hr"])
 # A start tag on the left ends an open element on the right.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}}
-SECTIONS = frozenset("article body center div html main section table tbody td tr".split())
 # Elements that no name marks as surroundings.
 CONTENT = frozenset("article body html main".split())
 # Elements and words of class and id names that mark what surrounds an article.
@@ -152,6 +152,12 @@ def main_text(html: str | None) -> str:
     while root.parent is not None:
         root = root.parent
     article = _article(blocks, root)
+    if article is None:
+        sizes: dict[str, int] = {}
+        for text, element, _ in blocks:
+            sizes[element.path] = sizes.get(element.path, 0) + len(text)
+        return "\n\n".join(text for text, element, _ in blocks
+                           if 2 * paths[element.path][0] >= sizes[element.path] or element.name == "h1")
     return "\n\n".join(text for text, element, _ in blocks if _within(element, article) or element.name == "h1")
 
 
@@ -161,20 +167,17 @@ def _within(element: _Element | None, outer: _Element) -> bool:
     return element is outer
 
 
-def _article(blocks: list[tuple[str, _Element, int]], root: _Element) -> _Element:
-    """Go down from the root while one section holds nearly all of the content; stop at an article."""
-    children: dict[int, dict[int, _Element]] = {}
+def _article(blocks: list[tuple[str, _Element, int]], root: _Element) -> _Element | None:
+    """The outermost article or main element that holds nearly all of the content, if there is one."""
+    found = None
     for _, element, _ in blocks:
-        while element.parent is not None:
-            children.setdefault(id(element.parent), {})[id(element)] = element
+        while element is not None:
+            if element.name in ("article", "main") and element.weight >= 0.8 * root.weight:
+                found = element
             element = element.parent
-    here = root
-    while here.name not in ("article", "main"):
-        inner = max(children.get(id(here), {}).values(), key=lambda e: e.weight, default=None)
-        if inner is None or inner.name not in SECTIONS or inner.weight < 0.8 * here.weight:
+        if found is not None:
             break
-        here = inner
-    return here
+    return found
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", output_column: str = "text") -> DataFrame:
