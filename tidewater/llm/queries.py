@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.class_model import class_model_scores
 from tidewater.llm.decontamination import benchmark_hits
 from tidewater.llm.embedding_dedup import near_duplicate_vectors
+from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.html_text import extract_main_text
 from tidewater.llm.ngram_join import ngram_jaccard_join
 from tidewater.llm.packing import pack_pieces, token_pieces
@@ -102,3 +103,8 @@ def quality_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the shard, of at most 16 MiB of text, that its hash puts it in."""
     return shard_documents(read_table(spark, data_dir, "documents"), SHARD_BYTES)
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of those whose text is the same but for white space."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
