@@ -5,20 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import Row
 
-VIEW_TABLES = ("permit_changes", "commodity_changes", "mapping_changes", "account_changes",
-               "txn_changes", "topic_frames", "registry_schemas", "customer_bronze")
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """In-process DuckDB with each table of ``data_dir`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in VIEW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for path in sorted(Path(data_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW \"{path.stem}\" AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
