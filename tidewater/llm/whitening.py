@@ -40,42 +40,46 @@ class Spectrum(NamedTuple):
 def secular_roots(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Distances, root by pole, of the roots of 1 + sum(weights / (poles - root)) = 0 from the ascending ``poles``.
 
-    There is one root above every pole. Each is sought from the nearer of its
-    two poles by fitting a pole on either side of it, and by halving where the
-    fit leaves the interval.
+    There is one root above every pole. Each is measured from the nearer of
+    the two poles around it. A step replaces all poles but that one by a
+    single other pole with the same value and slope, and halves the interval
+    where that leads out of it.
     """
     size = len(poles)
     above = np.append(poles[1:], poles[-1] + weights.sum())
-    gap = above - poles
-    middle = 1 + (weights / (poles[None, :] - (poles + gap / 2)[:, None])).sum(axis=1)
-    near_left = middle >= 0
-    near_left[-1] = True
-    origin = np.where(near_left, poles, above)
-    distance = poles[None, :] - origin[:, None]
-    low, high = np.where(near_left, 0, -gap / 2), np.where(near_left, gap / 2, 0)
-    high[-1] = gap[-1]
-    left = np.tri(size, dtype=bool)
-    a, b = poles - origin, above - origin
+    half = (above - poles) / 2
+    left = 1 + (weights / (poles - (poles + half)[:, None])).sum(axis=1) >= 0
+    left[-1] = True
+    origin = np.where(left, poles, above)
+    distance = poles - origin[:, None]
+    own = np.where(left, weights, np.append(weights[1:], 0))
+    # The other pole; the last root has none above it and takes the one below.
+    other = np.where(left, above, poles) - origin
+    other[-1] = poles[max(size - 2, 0)] - poles[-1] - (size == 1)
+    low, high = np.where(left, 0, -half), np.where(left, half, 0)
+    high[-1] = 2 * half[-1]
     root = (low + high) / 2
+    root[-1] = max(weights[-1], high[-1] / 2)
+    turn = np.ones(size)
+    turn[-1] = -1.0
     with np.errstate(all="ignore"):
         for _ in range(SECULAR_STEPS):
             terms = weights / (distance - root[:, None])
-            slopes = terms / (distance - root[:, None])
             value = 1 + terms.sum(axis=1)
-            low, high = np.where(value < 0, root, low), np.where(value < 0, high, root)
-            s = (slopes * left).sum(axis=1) * (a - root) ** 2
-            t = (slopes * ~left).sum(axis=1) * (b - root) ** 2
-            # c + s / (a - x) + t / (b - x) has the value and slopes of both sides at the root so far.
-            c = value - s / (a - root) - t / (b - root)
-            p, q = c * (a + b) + s + t, c * a * b + s * b + t * a
-            spread = np.sqrt(np.maximum(p * p - 4 * c * q, 0))
-            following = np.where(p > 0, 2 * q / (p + spread), (p - spread) / (2 * c))
-            following[-1] = a[-1] + s[-1] / c[-1]
-            following = np.where((following > low) & (following < high), following, (low + high) / 2)
-            moved = np.abs(following - root)
-            root = following
-            if (moved <= 4 * EPSILON * np.abs(root)).all():
+            found = np.abs(value) <= 64 * EPSILON * (1 + np.abs(terms).sum(axis=1))
+            if found.all():
                 break
+            slope = (terms * terms) @ (1 / weights)
+            low, high = np.where(value < 0, root, low), np.where(value < 0, high, root)
+            gap = other - root
+            rest = (slope - own / root ** 2) * gap ** 2
+            # The next root x solves c - own / x + rest / (other - x) = 0.
+            c = value + own / root - rest / gap
+            p, q = c * other + own + rest, own * other
+            spread = turn * np.sqrt(np.maximum(p * p - 4 * c * q, 0))
+            following = np.where(p * turn > 0, 2 * q / (p + spread), (p - spread) / (2 * c))
+            following = np.where((following >= low) & (following <= high), following, (low + high) / 2)
+            root = np.where(found, root, following)
     return root[:, None] - distance
 
 
