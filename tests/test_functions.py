@@ -272,3 +272,22 @@ def test_snapshot_envelopes(spark):
     assert env.columns == ["before", "after", "op", "ts_ms"]
     assert [(r["before"], r["after"]["name"], r["op"], r["ts_ms"]) for r in rows] == \
         [(None, "a", "r", 1700000000000), (None, "b", "r", 1700000000000)]
+
+
+def test_json_documents_are_whole_and_valid(spark):
+    from tidewater.functions.conversions import json_document
+
+    good = ['{"a":1,"a":2}', "1", ' "x" ', "null", "[]", '{"a":[{}]}']
+    bad = ['{"a":1}] xyz', '{"a":1}} xyz', "", " ", "1,2", '1,"y":2', "{", "abc", '{"a":1} {"b":2}', "1]", "1}"]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    found = rows.select("t", json_document("t").isNotNull().alias("ok")).collect()
+    assert {r["t"] for r in found if r["ok"]} == set(good)
+
+
+def test_decimals_with_odd_scales_stay_objects(spark):
+    from tidewater.functions.decimals import replace_json_decimals
+
+    for scale in ("99999999999999", "9" * 5000, "-2147483648"):
+        text = f'{{"k":{{"scale":{scale},"value":"AQ=="}}}}'
+        assert replace_json_decimals(text) == text

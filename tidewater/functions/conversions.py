@@ -7,7 +7,7 @@ render values the way readable dumps expect.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,9 +86,60 @@ def yyyymmdd_to_date(c) -> Column:
 def json_document(text) -> Column:
     """A text that is exactly one valid JSON document as a VARIANT, else null.
 
-    The parser stops after a first document; inside brackets, anything that
-    follows it makes the array invalid or longer.
+    The parser stops after a first document. What follows it cannot both
+    continue an array and continue an object, so the text must parse inside
+    either. Of a repeated member the last counts.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    t = _col(text)
+    member = F.try_parse_json(F.concat(F.lit('{"x":'), t, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(listed.isNotNull(), F.try_variant_get(member, "$.x", "variant"))
+
+
+# What change capture means by a whole number, by the tag of its schema: to SQL and back.
+WIRE_TYPES = {
+    "io.debezium.time.Date": (days_to_date, F.unix_date),
+    "io.debezium.time.Timestamp": (millis_to_timestamp, timestamp_to_millis),
+    "io.debezium.time.MicroTimestamp": (micros_to_timestamp, timestamp_to_micros),
+    "org.apache.kafka.connect.data.Date": (days_to_date, F.unix_date),
+    "org.apache.kafka.connect.data.Timestamp": (millis_to_timestamp, timestamp_to_millis),
+}
+TAG = "connect.name"
+
+
+def tagged(df: DataFrame, record: T.StructType) -> DataFrame:
+    """``df`` with the schema tags that ``record`` has for fields of the same names, ignoring case."""
+    tags = {f.name.lower(): f.metadata for f in record.fields}
+    return df.select(*[F.col(f"`{f.name}`").alias(f.name, metadata=f.metadata | tags.get(f.name.lower(), {}))
+                       for f in df.schema.fields])
+
+
+def _retyped(c: Column, dtype: T.DataType, metadata: dict, way: int) -> Column | None:
+    """``c`` with all tagged values in it converted; None if it has none."""
+    if metadata.get(TAG) in WIRE_TYPES:
+        return WIRE_TYPES[metadata[TAG]][way](c)
+    if isinstance(dtype, T.StructType):
+        found = {f.name: _retyped(c[f.name], f.dataType, f.metadata, way) for f in dtype.fields}
+        if any(x is not None for x in found.values()):
+            fields = [(c[f.name] if found[f.name] is None else found[f.name]).alias(f.name, metadata=f.metadata)
+                      for f in dtype.fields]
+            return F.when(c.isNotNull(), F.struct(*fields))
+    if isinstance(dtype, T.ArrayType) and _retyped(F.lit(None), dtype.elementType, {}, way) is not None:
+        return F.transform(c, lambda x: _retyped(x, dtype.elementType, {}, way))
+    return None
+
+
+def _all_retyped(df: DataFrame, way: int) -> DataFrame:
+    found = {f.name: _retyped(F.col(f"`{f.name}`"), f.dataType, f.metadata, way) for f in df.schema.fields}
+    return df.select(*[(F.col(f"`{f.name}`") if found[f.name] is None else found[f.name])
+                       .alias(f.name, metadata=f.metadata) for f in df.schema.fields])
+
+
+def to_sql_types(df: DataFrame) -> DataFrame:
+    """Every column and nested field whose schema tag says so as a DATE or TIMESTAMP; all others unchanged."""
+    return _all_retyped(df, 0)
+
+
+def to_wire_types(df: DataFrame) -> DataFrame:
+    """The inverse of :func:`to_sql_types`: tagged dates and times as the whole numbers that capture sends."""
+    return _all_retyped(df, 1)

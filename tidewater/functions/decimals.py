@@ -13,12 +13,15 @@ from __future__ import annotations
 import base64
 import binascii
 import re
+from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidewater.functions.conversions import json_document
 
@@ -56,6 +59,54 @@ def vsd_text(c) -> Column:
     return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(_vsd_text(s["scale"], s["value"]))
 
 
+def _is_decimal(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.StructType) and {f.name: f.dataType for f in dtype.fields} == {
+        "scale": T.IntegerType(), "value": T.BinaryType()}
+
+
+def _text_type(dtype: T.DataType) -> T.DataType:
+    """``dtype`` with text in place of every variable-scale decimal."""
+    if _is_decimal(dtype):
+        return T.StringType()
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _text_type(f.dataType), f.nullable, f.metadata) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_text_type(dtype.elementType), dtype.containsNull)
+    return dtype
+
+
+def _with_text(dtype: T.DataType, value):
+    if value is None or _text_type(dtype) == dtype:
+        return value
+    if _is_decimal(dtype):
+        return bytes_to_text(value["value"], value["scale"])
+    if isinstance(dtype, T.ArrayType):
+        return [_with_text(dtype.elementType, x) for x in value]
+    return {f.name: _with_text(f.dataType, value[f.name]) for f in dtype.fields}
+
+
+def decimals_as_text(df: DataFrame) -> DataFrame:
+    """``df`` with every ``struct<scale:int, value:binary>`` in it, at any depth, as exact decimal text.
+
+    Looks through structs and arrays; columns without such a decimal pass
+    through as they are. A null, or one with a null part, stays null.
+    """
+    out_schema = _text_type(df.schema)
+    if out_schema == df.schema:
+        return df
+    arrow_schema = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([
+                column if _text_type(f.dataType) == f.dataType else
+                pa.array([_with_text(f.dataType, v) for v in column.to_pylist()], type=arrow_schema.field(i).type)
+                for i, (f, column) in enumerate(zip(df_fields, batch.columns, strict=True))], schema=arrow_schema)
+
+    df_fields = df.schema.fields
+    return df.mapInArrow(run, out_schema)
+
+
 def normalized_number(text) -> Column:
     """Decimal text without trailing fractional zeros or a trailing point.
 
@@ -72,9 +123,15 @@ _SCALE, _VALUE = r'"scale"\s*:\s*(-?\d+)', r'"value"\s*:\s*"([A-Za-z0-9+/=\\]*)"
 DECIMAL_OBJECT = re.compile(rf"\{{\s*(?:{_SCALE}\s*,\s*{_VALUE}|{_VALUE}\s*,\s*{_SCALE})\s*\}}")
 
 
+# Texts of more digits than this are not written out; no database has such a scale.
+LARGEST_SCALE = 1_000_000
+
+
 def _decimal_literal(found: re.Match) -> str:
-    """The decimal as a JSON string; the object itself when its value is not base64."""
+    """The decimal as a JSON string; the object itself when its value is not base64 or its scale is out of range."""
     scale, value = found[1] or found[4], found[2] if found[1] else found[3]
+    if len(scale) > 9 or abs(int(scale)) > LARGEST_SCALE:
+        return found[0]
     try:
         raw = base64.b64decode(value.replace("\\/", "/"), validate=True)
     except binascii.Error:

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.conversions import days_to_date, micros_to_timestamp, norm_code
+from tidewater.functions.conversions import micros_to_timestamp, norm_code, tagged, to_sql_types
 from tidewater.operators.changes import dedupe_messages
+from tidewater.operators.frames import latest_topic_schema, record_type
 from tidewater.operators.scans import blocked_scans, top_k
 from tidewater.plans.current_state import (CURRENT_ACCOUNTS_SQL, CURRENT_TXNS_SQL, current_accounts,
                                            current_txns)
-from tidewater.sources.tables import ACCOUNT_CHANGES, TXN_CHANGES, read_table
+from tidewater.sources.tables import ACCOUNT_CHANGES, CHANGE_SCHEMAS, TXN_CHANGES, load_registry, read_table
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -255,17 +256,24 @@ FROM {TXN_CHANGES} WHERE after IS NOT NULL
 """
 
 
+def _sql_rows(spark: SparkSession, data_dir: str, table: str, silver_topic: str) -> DataFrame:
+    """Distinct row images of a banking table in SQL types, by the tags of its silver topic's schema."""
+    changes = dedupe_messages(read_table(spark, data_dir, table).where(F.col("after").isNotNull()))
+    rows = changes.select("topic", "kafka_partition", "kafka_offset", "after.*")
+    schema = latest_topic_schema(load_registry(spark, data_dir, CHANGE_SCHEMAS), silver_topic)
+    return to_sql_types(tagged(rows, record_type([schema])))
+
+
 def logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Banking wire types converted by their schema tags: days to DATE, micros to TIMESTAMP."""
-    acc = dedupe_messages(read_table(spark, data_dir, ACCOUNT_CHANGES).where(F.col("after").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", F.col("after.account_id").alias("entity_id"),
-        days_to_date("after.opened_date").alias("as_date"), F.lit(None).cast("timestamp").alias("as_time"),
-        F.col("after.balance").alias("amount")))
-    txn = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).where(F.col("after").isNotNull()).select(
-        "topic", "kafka_partition", "kafka_offset", F.col("after.txn_id").alias("entity_id"),
-        F.lit(None).cast("date").alias("as_date"), micros_to_timestamp("after.txn_date").alias("as_time"),
-        F.col("after.amount").alias("amount")))
-    return acc.unionByName(txn)
+    """Banking wire types as SQL types, by their schema tags: days to DATE, microseconds to TIMESTAMP."""
+    accounts = _sql_rows(spark, data_dir, ACCOUNT_CHANGES, "silver.accounts")
+    txns = _sql_rows(spark, data_dir, TXN_CHANGES, "silver.transactions")
+    message = ("topic", "kafka_partition", "kafka_offset")
+    return accounts.select(
+        *message, F.col("account_id").alias("entity_id"), F.col("opened_date").alias("as_date"),
+        F.lit(None).cast("timestamp").alias("as_time"), F.col("balance").alias("amount")).unionByName(txns.select(
+            *message, F.col("txn_id").alias("entity_id"), F.lit(None).cast("date").alias("as_date"),
+            F.col("txn_date").alias("as_time"), "amount"))
 
 
 # ---------------------------------------------------------------- account_balance_drift

@@ -6,28 +6,22 @@ Frames stay binary in Spark; only the Avro body decode runs in Python
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.feeds import FEED_ID_BYTES, dedupe_frames
-from tidewater.operators.frames import (decode_frames, encode_frames, key_kind, latest_topic_schema,
-                                        probe_frames, quarantine_columns, text_or_bytes_key, topic_schemas)
+from tidewater.operators.frames import (IMAGES, decode_frames, encode_frames, key_kind, latest_topic_schema,
+                                        probe_frames, quarantine_columns, render_changes, text_or_bytes_key,
+                                        topic_schemas)
 from tidewater.session import new_run_dir
 from tidewater.sinks.tables import Lakehouse
-from tidewater.sources.tables import REGISTRY_SCHEMAS, load_registry, read_frames, read_table
+from tidewater.sources.tables import (CHANGE_SCHEMAS, DOCUMENT_FRAMES, DOCUMENT_TOPIC, REGISTRY_SCHEMAS,
+                                      load_registry, read_frames, read_table)
 
 CHANGE_TOPIC_ID_BYTES = 4
 COMMENT_TOPIC = "silver.oracle_esw.TB_CB_LPCO_CMNT"
 
 
-def _timestamps_as_millis(record_type, record: str = "record"):
-    from pyspark.sql import types as T
-
-    return F.struct(*[
-        (F.unix_millis(F.col(record)[f.name]) if isinstance(f.dataType, T.TimestampType) else F.col(record)[f.name])
-        .alias(f.name) for f in record_type.fields])
-
-
 # ---------------------------------------------------------------- topic_dump
 
 DUMP_TOPIC = "ecc.trade.permits"
@@ -43,19 +37,36 @@ def topic_dump(spark: SparkSession, data_dir: str, topic: str = DUMP_TOPIC) -> D
     registry = load_registry(spark, data_dir)
     frames = read_frames(spark, data_dir).where(F.col("topic") == topic)
     probed = probe_frames(frames, {topic: latest_topic_schema(registry, topic)})
-    rtype = probed.schema["record"].dataType
-    value_json = F.when(F.col("record").isNotNull(),
-                        F.to_json(_timestamps_as_millis(rtype), {"ignoreNullFields": "false"}))
-    failed = F.col("value").isNotNull() & F.col("record").isNull()
-    err, raw = quarantine_columns()
-    dump = probed.select(
-        "topic", "partition", "offset", F.unix_millis("timestamp").alias("timestamp_ms"),
-        text_or_bytes_key("key").alias("key"), value_json.alias("value"),
-        F.when(failed, err).alias("value_decode_error"), F.when(failed, raw).alias("value_raw_b64"))
-    out = new_run_dir(spark, "topic-dump")
-    dump.select(F.to_json(F.struct(*dump.columns), {"ignoreNullFields": "false"}).alias("value")) \
-        .write.text(out)
-    return spark.read.schema(dump.schema).json(out)
+    return _json_lines(probed.select(
+        *_message_columns(), text_or_bytes_key("key").alias("key"), F.col("value_json").alias("value"),
+        *quarantine_columns()), "topic-dump")
+
+
+def _message_columns() -> list[Column]:
+    return [*map(F.col, ("topic", "partition", "offset")), F.unix_millis("timestamp").alias("timestamp_ms")]
+
+
+def _json_lines(dump: DataFrame, label: str) -> DataFrame:
+    """Write ``dump`` to a text folder, one JSON line a row, and read it back."""
+    out = new_run_dir(dump.sparkSession, label)
+    dump.select(F.to_json(F.struct(*dump.columns), {"ignoreNullFields": "false"}).alias("value")).write.text(out)
+    return dump.sparkSession.read.schema(dump.schema).json(out)
+
+
+# ---------------------------------------------------------------- change_topic_dump
+
+def change_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the document topic with its row images and whole envelope as JSON text.
+
+    Each value is read with the schema version that wrote it, so a message has
+    the fields of its time. One JSON line per message goes to a text folder.
+    """
+    schemas = load_registry(spark, data_dir, CHANGE_SCHEMAS)
+    frames = read_table(spark, data_dir, DOCUMENT_FRAMES)
+    layouts = {DOCUMENT_TOPIC: topic_schemas(schemas, DOCUMENT_TOPIC)}
+    rendered = render_changes(frames, layouts, CHANGE_TOPIC_ID_BYTES)
+    return _json_lines(rendered.select(*_message_columns(), key_kind("key")[1].alias("key"), *IMAGES,
+                                       *quarantine_columns()), "change-topic-dump")
 
 
 # ---------------------------------------------------------------- comment topic
@@ -105,7 +116,7 @@ def decode_unknown_framing(spark: SparkSession, data_dir: str) -> DataFrame:
     schemas = {t: latest_topic_schema(registry, t) for t in topics}
     frames = dedupe_frames(read_frames(spark, data_dir).where(
         F.col("topic").isin(*topics) & F.col("value").isNotNull()))
-    return probe_frames(frames, schemas, with_record=False).select("topic", "partition", "offset", "header_len")
+    return probe_frames(frames, schemas, with_json=False).select("topic", "partition", "offset", "header_len")
 
 
 # ---------------------------------------------------------------- keys

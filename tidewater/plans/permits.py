@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.conversions import (is_micro_timestamp_field, micros_iso_text, micros_to_timestamp,
                                              norm_code, yyyymmdd_to_date)
+from tidewater.functions.decimals import decimals_as_text
 from tidewater.functions.decimals import json_key_decimals as json_key_decimals_col
-from tidewater.functions.decimals import vsd_text
 from tidewater.operators.changes import dedupe_messages
 from tidewater.operators.graph import connected_components
 from tidewater.plans.current_state import (CURRENT_COMMODITIES_SQL, CURRENT_PERMITS_SQL, current_commodities,
@@ -249,9 +249,8 @@ def micro_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_scale_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapping table's variable-scale decimal columns as exact decimal text."""
     m = _distinct_messages(spark, data_dir, MAPPING_CHANGES, F.col("after").isNotNull(),
-                           [F.col("after.LPCO_MPNG_ID").alias("id"), F.col("after.SORT_ORD").alias("so")])
-    return m.select("kafka_partition", "kafka_offset", vsd_text("id").alias("lpco_mpng_id"),
-                    vsd_text("so").alias("sort_ord"))
+                           [F.col("after.LPCO_MPNG_ID").alias("lpco_mpng_id"), F.col("after.SORT_ORD").alias("sort_ord")])
+    return decimals_as_text(m)
 
 
 def json_key_decimals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ from tidewater.functions.routing import route_by_field, route_silver_topic, rout
 from tidewater.operators.changes import SILVER_TABLE_COLUMN, to_silver
 from tidewater.session import new_run_dir
 from tidewater.sinks.tables import Lakehouse
-from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES, PERMIT_CHANGES,
-                                      TXN_CHANGES, read_change_log, read_table, table_path)
-from tidewater.streaming.jobs import Route, route_for, start_silver_job
+from tidewater.sinks.topics import read_topic
+from tidewater.sources.tables import (ACCOUNT_CHANGES, CHANGE_SCHEMAS, COMMODITY_CHANGES, DOCUMENT_FRAMES,
+                                      DOCUMENT_TOPIC, MAPPING_CHANGES, PERMIT_CHANGES, TXN_CHANGES, load_registry,
+                                      read_change_log, read_table, table_path)
+from tidewater.streaming.jobs import Route, route_for, start_framed_silver_job, start_silver_job
 from tidewater.streaming.runtime import drain, file_stream, run_batches
 
 PERMIT_PREFIX = "silver.oracle_esw."
@@ -42,7 +44,8 @@ def banking_routes() -> list[Route]:
 
 
 def run_bronze_to_silver(spark: SparkSession, data_dir: str, tables: tuple[str, ...], routes: list[Route],
-                         run_dir: str | None = None, max_files_per_trigger: int | None = None) -> Lakehouse:
+                         run_dir: str | None = None, max_files_per_trigger: int | None = None,
+                         registry: list[dict] = ()) -> Lakehouse:
     """Stream the change tables through the routes until drained; return the lakehouse written.
 
     ``max_files_per_trigger`` bounds each micro-batch when a backlog is large.
@@ -51,7 +54,7 @@ def run_bronze_to_silver(spark: SparkSession, data_dir: str, tables: tuple[str,
     lake = Lakehouse(spark, f"{run_dir}/lakehouse")
     streams = {TABLE_TOPICS[t]: file_stream(spark, table_path(data_dir, t), max_files_per_trigger)
                for t in tables}
-    drain(start_silver_job(streams, routes, lake, f"{run_dir}/topics", f"{run_dir}/checkpoint"))
+    drain(start_silver_job(streams, routes, lake, f"{run_dir}/topics", f"{run_dir}/checkpoint", registry=registry))
     return lake
 
 
@@ -92,6 +95,35 @@ def bronze_to_silver_banking(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("silver.transactions")
 
 
+def bronze_frames_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw framed changes of permit documents to a silver table that grows with their schema.
+
+    Every frame is read with the schema version that wrote it. Columns that a
+    later version adds are null in earlier rows, and widened ones keep all
+    values. Rows go to the silver table and, under their message keys, to the
+    silver topic.
+    """
+    run_dir = new_run_dir(spark, "frames-to-silver")
+    lake = Lakehouse(spark, f"{run_dir}/lakehouse")
+    route = permit_routes((DOCUMENT_TOPIC,))[0]
+    drain(start_framed_silver_job(
+        file_stream(spark, table_path(data_dir, DOCUMENT_FRAMES)), route, lake, f"{run_dir}/topics",
+        f"{run_dir}/checkpoint", lambda: load_registry(spark, data_dir, CHANGE_SCHEMAS)))
+    return lake.read(route.table_id)
+
+
+def silver_avro_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver rows of all permit and banking routes as framed Avro messages on their silver topics.
+
+    One bronze-to-silver run over the five change tables; returns what it
+    published, as the table sink reads it.
+    """
+    run_dir = new_run_dir(spark, "silver-avro")
+    run_bronze_to_silver(spark, data_dir, tuple(TABLE_TOPICS), permit_routes() + banking_routes(), run_dir,
+                         registry=load_registry(spark, data_dir, CHANGE_SCHEMAS))
+    return read_topic(spark, f"{run_dir}/topics").select("topic", "key", "value")
+
+
 PREVIEW_SQL = ("SELECT lpco_no, lpco_sn, lpco_cd, del_yn, last_mod_dttm FROM silver.tb_cb_lpco "
                "ORDER BY lpco_no, lpco_sn, last_mod_dttm LIMIT 10")
 

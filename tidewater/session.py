@@ -49,6 +49,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the session-level settings the jobs depend on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

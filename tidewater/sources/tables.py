@@ -20,6 +20,11 @@ TOPIC_FRAMES = "topic_frames"
 REGISTRY_SCHEMAS = "registry_schemas"
 CUSTOMER_BRONZE = "customer_bronze"
 
+# Raw framed changes of documents attached to permits, and the schemas of change and silver topics.
+DOCUMENT_FRAMES = "document_frames"
+DOCUMENT_TOPIC = "raw-TB_CB_LPCO_ATTCH_DOC"
+CHANGE_SCHEMAS = "change_schemas"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -65,9 +70,9 @@ def read_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TOPIC_FRAMES)
 
 
-def load_registry(spark: SparkSession, data_dir: str) -> list[dict]:
-    """The schema registry as a list of dicts: one row per schema version, which does not grow with the data."""
-    return [r.asDict() for r in read_table(spark, data_dir, REGISTRY_SCHEMAS).collect()]
+def load_registry(spark: SparkSession, data_dir: str, table: str = REGISTRY_SCHEMAS) -> list[dict]:
+    """A schema registry as a list of dicts: one row per schema version, which does not grow with the data."""
+    return [r.asDict() for r in read_table(spark, data_dir, table).collect()]
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -8,6 +8,8 @@ own output and a restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,12 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.routing import anchored, route_archive_table
 from tidewater.operators.changes import extract_after, to_silver
 from tidewater.operators.feeds import FEED_TOPICS, UNIFIED_TOPIC, canonical_events, decode_feeds
-from tidewater.operators.frames import drop_tombstones
+from tidewater.operators.frames import (decode_frames, drop_tombstones, encode_frames, frame_schema_id,
+                                        latest_topic_version, record_type, topic_schemas)
 from tidewater.sinks.state import KeyedStateTable
-from tidewater.sinks.tables import Lakehouse
+from tidewater.sinks.tables import Lakehouse, SchemaEvolutionError
 from tidewater.sinks.topics import publish
 from tidewater.streaming.runtime import run_batches
 
+LOG = logging.getLogger(__name__)
+
 
 def _row_json(df: DataFrame, cols: list[str]):
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
@@ -86,7 +91,29 @@ def route_envelopes(streams: dict[str, DataFrame], routes: list[Route]) -> DataF
     return out
 
 
-def silver_batch_handler(lakehouse: Lakehouse, topics_root: str, routes: list[Route]):
+CHANGE_TOPIC_ID_BYTES = 4
+
+
+def publish_rows(rows: DataFrame, topics_root: str, topic: str, registry: list[dict], commit_id: str) -> None:
+    """Publish silver ``rows`` under their ``msg_key`` as framed Avro, or as JSON while the topic has no schema.
+
+    The newest registered schema of the topic is used. It lists the columns
+    that it takes; one that it lacks is an error, not a lost value.
+    """
+    columns = [c for c in rows.columns if c != "msg_key"]
+    latest = latest_topic_version(registry, topic)
+    if latest is None:
+        publish(rows, topics_root, topic, F.col("msg_key"), _row_json(rows, columns), commit_id)
+        return
+    unknown = set(columns) - set(record_type([latest["schema_json"]]).fieldNames())
+    if unknown:
+        raise SchemaEvolutionError(f"the schema of {topic} has no field {', '.join(sorted(unknown))}")
+    framed = encode_frames(rows.select("msg_key", F.struct(*columns).alias("row")), "row", latest["schema_json"],
+                           latest["schema_id"], CHANGE_TOPIC_ID_BYTES)
+    publish(framed, topics_root, topic, F.col("msg_key"), F.col("value"), commit_id)
+
+
+def silver_batch_handler(lakehouse: Lakehouse, topics_root: str, routes: list[Route], registry: list[dict] = ()):
     """Per batch and route: drop deletes, project silver rows, commit the table and the topic."""
     def handle(batch: DataFrame, cid: str) -> None:
         batch.persist()
@@ -99,25 +126,70 @@ def silver_batch_handler(lakehouse: Lakehouse, topics_root: str, routes: list[Ro
                 rows = to_silver(part, r.table_id, keep=["msg_key"])
                 silver_cols = [c for c in rows.columns if c != "msg_key"]
                 lakehouse.commit(rows.select(*silver_cols), r.table_id, cid, evolve=True)
-                publish(rows, topics_root, r.silver_topic, F.col("msg_key"), _row_json(rows, silver_cols), cid)
+                publish_rows(rows, topics_root, r.silver_topic, registry, cid)
         finally:
             batch.unpersist()
     return handle
 
 
 def start_silver_job(streams: dict[str, DataFrame], routes: list[Route], lakehouse: Lakehouse, topics_root: str,
-                     checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                     checkpoint: str, available_now: bool = True, processing_time: str | None = None,
+                     registry: list[dict] = ()) -> StreamingQuery:
     """Start the bronze-to-silver job on change streams by topic, from files or a broker.
 
     The silver table of every route with a stream exists before the first
-    batch, so readers find it even while there are no changes.
+    batch, so readers find it even while there are no changes. ``registry``
+    has the Avro schemas of the silver topics; others carry JSON.
     """
     envelopes = route_envelopes(streams, routes)
     for r in routes:
         if image_column(r) in envelopes.columns:
             image = envelopes.select(F.col(image_column(r)).alias("after"))
             lakehouse.ensure_table(r.table_id, to_silver(image, r.table_id).schema)
-    return run_batches(envelopes, silver_batch_handler(lakehouse, topics_root, routes), checkpoint, available_now,
+    return run_batches(envelopes, silver_batch_handler(lakehouse, topics_root, routes, registry), checkpoint,
+                       available_now, processing_time)
+
+
+def framed_batch_handler(lakehouse: Lakehouse, topics_root: str, route: Route, load_registry: Callable[[], list[dict]]):
+    """Per batch of raw frames: decode each with its own schema, grow the silver table, commit and publish.
+
+    Only the schema versions that the batch names decide its columns, so a
+    table gains or widens a column with the first change that has it. Values
+    that do not decode give no row. The registry is read for every batch, since
+    new versions are registered while the job runs.
+    """
+    def handle(batch: DataFrame, cid: str) -> None:
+        registry = load_registry()
+        versions = topic_schemas(registry, route.input_topic)
+        ids = batch.select(frame_schema_id().alias("id")).where(F.col("id").isin(*versions)).distinct()
+        named = {r["id"]: versions[r["id"]] for r in ids.collect()}
+        if not named:
+            return
+        decoded = decode_frames(batch, {route.input_topic: named}, CHANGE_TOPIC_ID_BYTES, payload=True)
+        images = decoded.select(F.col("key").alias("msg_key"), F.col("record.after").alias("after"))
+        rows = to_silver(images, route.table_id, keep=["msg_key"]).persist()
+        try:
+            lakehouse.commit(rows.drop("msg_key"), route.table_id, cid, evolve=True)
+            publish_rows(rows, topics_root, route.silver_topic, registry, cid)
+        finally:
+            rows.unpersist()
+    return handle
+
+
+def start_framed_silver_job(frames: DataFrame, route: Route, lakehouse: Lakehouse, topics_root: str, checkpoint: str,
+                            load_registry: Callable[[], list[dict]], available_now: bool = True,
+                            processing_time: str | None = None) -> StreamingQuery:
+    """Start the bronze-to-silver job on a stream of raw messages, from files or a broker; other topics are ignored.
+
+    The silver table exists before the first batch, with the columns of the
+    oldest schema version.
+    """
+    versions = topic_schemas(load_registry(), route.input_topic)
+    if versions:
+        record = record_type([versions[min(versions)]], payload=True)
+        lakehouse.ensure_table(route.table_id, to_silver(lakehouse.spark.createDataFrame([], record), route.table_id).schema)
+    return run_batches(frames.where(F.col("topic") == route.input_topic),
+                       framed_batch_handler(lakehouse, topics_root, route, load_registry), checkpoint, available_now,
                        processing_time)
 
 
@@ -192,6 +264,8 @@ def archive_batch_handler(lakehouse: Lakehouse, namespace: str = ARCHIVE_NAMESPA
         batch.persist()
         try:
             per_table = batch.groupBy("table_name").count().collect()
+            for r in per_table:
+                LOG.info("batch %s: %d rows to %s.%s", cid, r["count"], namespace, r["table_name"])
             if counts is not None:
                 counts.append((cid, {r["table_name"]: r["count"] for r in per_table}))
             for r in per_table:
