@@ -128,6 +128,30 @@ def test_hourly_windows_across_batches_and_restart(spark, data_dir):
     assert_matches_sql(got, duck(data_dir), STREAM_TXN_HOURLY_TOTALS_SQL, "hourly windows")
 
 
+def test_windows_settle_by_broker_time_and_stay_correct(spark):
+    """Made-up transactions: the last batch brings a row for a window that was settled before."""
+    from datetime import datetime, timedelta, timezone
+
+    from tidewater.plans.streams import run_txn_hourly
+    from tidewater.streaming.runtime import file_stream
+
+    run = f"{checkpoint_root(spark)}/settled-{uuid.uuid4().hex[:8]}"
+    day = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    states = []
+    for batch, sent in enumerate((0, 21, 22, 30)):
+        txn_day = 0 if batch in (0, 3) else sent
+        micros = int((day + timedelta(days=txn_day, minutes=5)).timestamp() * 1e6)
+        row = (0, batch, day + timedelta(days=sent, minutes=6), "c", (micros, "1.50"))
+        (spark.createDataFrame([row], "kafka_partition int, kafka_offset long, kafka_timestamp timestamp, op string, "
+                                      "after struct<txn_date:long,amount_etb:string>")
+         .withColumn("after", F.col("after").cast("struct<txn_date:bigint,amount_etb:decimal(18,2)>"))
+         .coalesce(1).write.mode("append").parquet(f"{run}/input"))
+        state = run_txn_hourly(spark, file_stream(spark, f"{run}/input"), run)
+        states.append([(r["txns"], r["settled"]) for r in state.read().orderBy("window_start").collect()])
+    assert states == [[(1, False)], [(1, False), (1, False)], [(1, True), (1, False), (1, False)],
+                      [(2, True), (1, False), (1, False)]]
+
+
 def test_feed_windows_across_batches_and_restart(spark, data_dir):
     from tidewater.plans.streams import run_feed_windows, stream_feed_window_counts
     from tidewater.sources.tables import load_registry, read_frames

@@ -9,6 +9,8 @@ buckets. The cross-bucket step sees one row per bucket, never the raw rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def blocked_scans(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
                   else across.rowsBetween(Window.unboundedPreceding, -1))
         carry = summary.select(*keys, "_bucket", F.lit(kind).alias("_kind"),
                                *[_AGGS[scans[i][1]](f"_b{i}").over(across).alias(f"_v{i}") for i in picked])
-        rows = rows.unionByName(carry, allowMissingColumns=True)
+        carried = reduce(Column.__or__, [F.col(f"_v{i}").isNotNull() for i in picked])
+        rows = rows.unionByName(carry.where(carried), allowMissingColumns=True)  # most keys have a single bucket
     within = Window.partitionBy(*keys, "_bucket").orderBy("_kind", *order)
     frames = {"preceding": (Window.unboundedPreceding, -1),
               "through": (Window.unboundedPreceding, Window.currentRow),

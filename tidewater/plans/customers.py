@@ -11,7 +11,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.conversions import json_document
+from tidewater.functions.conversions import json_document, micros_to_timestamp, norm_code
+from tidewater.plans.current_state import CURRENT_ACCOUNTS_SQL, CURRENT_TXNS_SQL, current_accounts, current_txns
 from tidewater.session import cut_lineage, new_run_dir
 from tidewater.sinks.tables import Lakehouse
 from tidewater.sources.tables import CUSTOMER_BRONZE, read_table
@@ -135,6 +136,56 @@ def customer_shared_emails(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("customers") >= 2)
 
 
+# ---------------------------------------------------------------- customer_profile
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH t AS (SELECT after.account_id AS account_id, count(*) AS n, sum(after.amount_etb) AS etb, max(after.txn_date) AS last
+           FROM ({CURRENT_TXNS_SQL}) WHERE upper(trim(after.status)) = 'POSTED' GROUP BY 1),
+     a AS (SELECT after.customer_id AS id, upper(trim(after.currency)) AS currency, coalesce(after.balance, 0) AS balance,
+                  n, etb, last
+           FROM ({CURRENT_ACCOUNTS_SQL}) LEFT JOIN t ON t.account_id = after.account_id),
+     b AS (SELECT id, list({{'currency': currency, 'balance': balance}} ORDER BY currency) AS balances
+           FROM (SELECT id, currency, CAST(sum(balance) AS DECIMAL(28, 2)) AS balance FROM a
+                 WHERE currency IS NOT NULL GROUP BY 1, 2) GROUP BY 1),
+     p AS (SELECT id, count(*) AS accounts, sum(n) AS posted_txns, sum(etb) AS etb, max(last) AS last FROM a GROUP BY 1)
+SELECT c.id, c.name, c.email, coalesce(p.accounts, 0) AS accounts, coalesce(b.balances, []) AS balances,
+       CAST(coalesce(p.posted_txns, 0) AS BIGINT) AS posted_txns, CAST(coalesce(p.etb, 0) AS DECIMAL(28, 2)) AS turnover_etb,
+       make_timestamp(p.last) AS last_txn_time
+FROM ({CURRENT_CUSTOMERS_SQL}) c LEFT JOIN p USING (id) LEFT JOIN b USING (id)
+"""
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per current customer: accounts, balances per currency, and posted turnover in birr.
+
+    Transactions are summed per account and accounts per customer and currency
+    before each join, so a busy account is one row when it is joined. Codes are
+    compared without case and outer blanks; accounts without a currency count,
+    but have no balance entry.
+    """
+    money = "decimal(28,2)"
+    posted = current_txns(spark, data_dir, ["account_id", "status", "amount_etb", "txn_date"]).where(
+        norm_code("after.status") == "POSTED")
+    turnover = posted.groupBy(F.col("after.account_id").alias("account_id")).agg(
+        F.count("*").alias("txns"), F.sum("after.amount_etb").alias("etb"), F.max("after.txn_date").alias("last"))
+    accounts = current_accounts(spark, data_dir, ["customer_id", "currency", "balance"]).select(
+        "account_id", F.col("after.customer_id").alias("id"), norm_code("after.currency").alias("currency"),
+        F.coalesce("after.balance", F.lit(0)).alias("balance"))
+    by_currency = accounts.join(turnover, "account_id", "left").groupBy("id", "currency").agg(
+        F.count("*").alias("accounts"), F.sum("balance").cast(money).alias("balance"), F.sum("txns").alias("txns"),
+        F.sum("etb").alias("etb"), F.max("last").alias("last"))
+    entry = F.when(F.col("currency").isNotNull(), F.struct("currency", "balance"))
+    profile = by_currency.groupBy("id").agg(
+        F.sum("accounts").alias("accounts"), F.array_sort(F.collect_list(entry)).alias("balances"),
+        F.sum("txns").alias("txns"), F.sum("etb").alias("etb"), F.max("last").alias("last"))
+    none = F.lit(0)
+    return current_customers(spark, data_dir).join(profile, "id", "left").select(
+        "id", "name", "email", F.coalesce("accounts", none).alias("accounts"),
+        F.coalesce("balances", F.array().cast(f"array<struct<currency:string,balance:{money}>>")).alias("balances"),
+        F.coalesce("txns", none).alias("posted_txns"), F.coalesce("etb", none).cast(money).alias("turnover_etb"),
+        micros_to_timestamp("last").alias("last_txn_time"))
+
+
 # ---------------------------------------------------------------- schema discovery
 
 def _json_type(v: Column) -> Column:

@@ -24,6 +24,8 @@ CUSTOMER_BRONZE = "customer_bronze"
 DOCUMENT_FRAMES = "document_frames"
 DOCUMENT_TOPIC = "raw-TB_CB_LPCO_ATTCH_DOC"
 CHANGE_SCHEMAS = "change_schemas"
+# Which source offsets each commit of the silver permit tables covers.
+SILVER_COMMITS = "silver_commits"
 
 
 def table_path(data_dir: str, name: str) -> str:
