@@ -211,7 +211,7 @@ def test_silver_job_replays_a_crashed_batch_without_duplicates(spark, data_dir):
 
 
 def test_a_table_made_by_others_survives(spark, tmp_path):
-    spark.sql("CREATE DATABASE IF NOT EXISTS other_owner")
+    spark.sql(f"CREATE DATABASE other_owner LOCATION '{tmp_path}/other'")
     spark.range(3).write.mode("overwrite").saveAsTable("other_owner.kept")
     lake = Lakehouse(spark, str(tmp_path / "lake"))
     with pytest.raises(ValueError, match="left as it is"):

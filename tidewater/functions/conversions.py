@@ -83,17 +83,22 @@ def yyyymmdd_to_date(c) -> Column:
     return F.try_to_date(_col(c), "yyyyMMdd")
 
 
-def json_document(text) -> Column:
-    """A text that is exactly one valid JSON document as a VARIANT, else null.
+def is_json_document(text) -> Column:
+    """Whether a text is exactly one valid JSON document.
 
-    The parser stops after a first document. What follows it cannot both
+    Spark's parsers stop after a first document. What follows it cannot both
     continue an array and continue an object, so the text must parse inside
-    either. Of a repeated member the last counts.
+    either.
     """
     t = _col(text)
-    member = F.try_parse_json(F.concat(F.lit('{"x":'), t, F.lit("}")))
-    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    return F.when(listed.isNotNull(), F.try_variant_get(member, "$.x", "variant"))
+    listed = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
+    member = F.json_object_keys(F.concat(F.lit('{"x":'), t, F.lit("}")))
+    return F.coalesce((listed == 1) & member.isNotNull(), F.lit(False))
+
+
+def json_document(text) -> Column:
+    """A text that is exactly one valid JSON document as a VARIANT, else null; of a repeated member the last counts."""
+    return F.when(is_json_document(text), F.try_parse_json(_col(text)))
 
 
 # What change capture means by a whole number, by the tag of its schema: to SQL and back.

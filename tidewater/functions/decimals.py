@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidewater.functions.conversions import json_document
+from tidewater.functions.conversions import is_json_document
 
 
 def unscaled_to_text(unscaled: int, scale: int) -> str:
@@ -155,4 +155,4 @@ def json_key_decimals(c) -> Column:
     Text that is not one JSON document gives null.
     """
     text = F.col(c) if isinstance(c, str) else c
-    return _json_decimals(F.when(json_document(text).isNotNull(), text))
+    return _json_decimals(F.when(is_json_document(text), text))

@@ -7,18 +7,19 @@ decimals; day boundaries are UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.conversions import micros_to_timestamp, norm_code, tagged, to_sql_types
 from tidewater.operators.changes import dedupe_messages
 from tidewater.operators.frames import latest_topic_schema, record_type
-from tidewater.operators.scans import blocked_scans, top_k
+from tidewater.operators.scans import blocked_scan, blocked_scans, top_k
 from tidewater.plans.current_state import (CURRENT_ACCOUNTS_SQL, CURRENT_TXNS_SQL, current_accounts,
                                            current_txns)
 from tidewater.sources.tables import ACCOUNT_CHANGES, CHANGE_SCHEMAS, TXN_CHANGES, load_registry, read_table
 
 MICROS_PER_HOUR = 3_600_000_000
+OFFSETS_PER_BUCKET = 1 << 16
 
 POSTED_TXNS_SQL = f"SELECT * FROM ({CURRENT_TXNS_SQL}) WHERE upper(trim(after.status)) = 'POSTED'"
 
@@ -276,6 +277,55 @@ def logical_types(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("txn_date").alias("as_time"), "amount"))
 
 
+# ---------------------------------------------------------------- restated_daily_totals
+
+RESTATED_DAILY_TOTALS_SQL = f"""
+WITH c AS (SELECT coalesce(after.txn_id, before.txn_id) AS id, kafka_offset, kafka_timestamp, after,
+                  CAST(make_timestamp(after.txn_date) AS DATE) AS day
+           FROM {TXN_CHANGES} WHERE CASE WHEN after IS NULL THEN before.txn_id ELSE after.txn_id END IS NOT NULL),
+     days AS (SELECT DISTINCT day, CAST(day + INTERVAL 2 DAY AS TIMESTAMP) AS cutoff FROM c WHERE day IS NOT NULL),
+     s AS (SELECT days.day AS published, arg_max(struct_pack(a := c.after, d := c.day), kafka_offset) AS state
+           FROM days JOIN c ON c.kafka_timestamp < days.cutoff GROUP BY days.day, c.id),
+     f AS (SELECT arg_max(struct_pack(a := after, d := day), kafka_offset) AS state FROM c GROUP BY id),
+     t AS (SELECT state.d AS day, 1 AS first, coalesce(state.a.amount_etb, 0) AS etb, state.a.status AS status
+           FROM s WHERE state.d = published
+           UNION ALL SELECT state.d, 0, coalesce(state.a.amount_etb, 0), state.a.status FROM f)
+SELECT day, count(*) FILTER (WHERE first = 1) AS first_txns,
+       CAST(coalesce(sum(etb) FILTER (WHERE first = 1), 0) AS DECIMAL(28, 2)) AS first_etb,
+       count(*) FILTER (WHERE first = 0) AS final_txns,
+       CAST(coalesce(sum(etb) FILTER (WHERE first = 0), 0) AS DECIMAL(28, 2)) AS final_etb,
+       CAST(final_etb - first_etb AS DECIMAL(28, 2)) AS restated_etb
+FROM t WHERE day IS NOT NULL AND upper(trim(status)) = 'POSTED' GROUP BY day
+"""
+
+
+def restated_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's posted total as it stood a full day after its end, against what it is now.
+
+    A version of a transaction counts in its day's first figure if it had
+    arrived by then and no later one had, and in the final figure if no later
+    one exists. So one scan along each transaction's changes gives both.
+    """
+    img = F.coalesce("after", "before")
+    changes = dedupe_messages(read_table(spark, data_dir, TXN_CHANGES).select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_timestamp", img["txn_id"].alias("txn_id"),
+        _day("after.txn_date").alias("day"), F.coalesce("after.amount_etb", F.lit(0)).alias("etb"),
+        (norm_code("after.status") == "POSTED").alias("posted")).where("txn_id is not null"))
+    scanned = blocked_scan(changes, ["txn_id"], ["kafka_offset"], F.floor(F.col("kafka_offset") / OFFSETS_PER_BUCKET),
+                           "kafka_timestamp", "min", "replaced_at", "following")
+    cutoff = F.date_add("day", 2).cast("timestamp")
+    first = (F.col("kafka_timestamp") < cutoff) & F.coalesce(F.col("replaced_at") >= cutoff, F.lit(True))
+    final = F.col("replaced_at").isNull()
+
+    def total(counted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(counted, F.col("etb"))), F.lit(0)).cast("decimal(28,2)")
+
+    return (scanned.where(F.col("posted") & F.col("day").isNotNull() & (first | final)).groupBy("day")
+            .agg(F.count_if(first).alias("first_txns"), total(first).alias("first_etb"),
+                 F.count_if(final).alias("final_txns"), total(final).alias("final_etb"))
+            .withColumn("restated_etb", (F.col("final_etb") - F.col("first_etb")).cast("decimal(28,2)")))
+
+
 # ---------------------------------------------------------------- account_balance_drift
 
 ACCOUNT_BALANCE_DRIFT_SQL = f"""

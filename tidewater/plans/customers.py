@@ -7,6 +7,7 @@ A wrapped line holds the envelope under ``payload`` (next to ``schema``).
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,20 +55,79 @@ WHERE json_extract_string(doc, '$.after.id') IS NOT NULL
 """
 
 
+CUSTOMERS_TABLE = "crm.customers"
+
+
 def clean_bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze JSON customer lines into the clean ``crm.customers`` table; rows written counted.
 
     No deduplication: repeated lines and ids stay. The number of rows
     written is observed during the write itself instead of a second scan.
     """
+    return _written_customers(spark, data_dir).read(CUSTOMERS_TABLE)
+
+
+def _written_customers(spark: SparkSession, data_dir: str) -> Lakehouse:
     from pyspark.sql import Observation
 
     rows = clean_customers(parsed_lines(spark, data_dir))
     lake = Lakehouse(spark, new_run_dir(spark, "clean-customers") + "/lakehouse")
     written = Observation("rows_written")
-    lake.commit(rows.observe(written, F.count(F.lit(1)).alias("rows")), "crm.customers", "batch-00000000")
-    log.info("crm.customers rows written: %d", written.get["rows"])
-    return lake.read("crm.customers")
+    lake.commit(rows.observe(written, F.count(F.lit(1)).alias("rows")), CUSTOMERS_TABLE, "batch-00000000")
+    log.info("%s rows written: %d", CUSTOMERS_TABLE, written.get["rows"])
+    return lake
+
+
+# ---------------------------------------------------------------- erasure
+
+ERASE_DELETED_CUSTOMERS_SQL = f"""
+WITH l AS (SELECT CAST(line AS JSON) AS doc FROM {CUSTOMER_BRONZE} WHERE json_valid(line)),
+     e AS (SELECT CASE WHEN json_type(doc, '$.payload') = 'OBJECT' THEN json_extract(doc, '$.payload') ELSE doc END AS env FROM l),
+     d AS (SELECT CASE WHEN coalesce(json_type(env, '$.after'), 'NULL') <> 'NULL' THEN json_extract_string(env, '$.after.id')
+                       ELSE json_extract_string(env, '$.before.id') END AS id,
+                  make_timestamp(CAST(json_extract(env, '$.ts_ms') AS BIGINT) * 1000) AS at
+           FROM e WHERE json_extract_string(env, '$.op') = 'd')
+SELECT * FROM ({CLEAN_BRONZE_CUSTOMERS_SQL}) c
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.id = c.id AND coalesce(d.at >= c.updated_at, true))
+"""
+
+
+def deleted_customers(lines: DataFrame) -> DataFrame:
+    """Ids that the source has deleted, each with the time of its last delete; null if one has no time."""
+    env = envelopes(lines).where(_get("env", "$.op", "string") == "d")
+    kept = _get("env", "$.after.id", "string")
+    has_after = _get("env", "$.after", "map<string,variant>").isNotNull()
+    time = F.timestamp_millis(_get("env", "$.ts_ms", "bigint"))
+    return (env.select(F.when(has_after, kept).otherwise(_get("env", "$.before.id", "string")).alias("id"), time.alias("at"))
+            .where("id is not null").groupBy("id")
+            .agg(F.when(F.count_if(F.col("at").isNull()) == 0, F.max("at")).alias("deleted_at")))
+
+
+def erase_customers(lake: Lakehouse, deleted: DataFrame) -> int:
+    """Rewrite the customers table without the rows that a later delete of their id covers; returns their number.
+
+    Rows newer than every delete stay, as when a customer returns; where a
+    time is missing, the row goes. Erased ids and their numbers of rows go to
+    ``crm.erasures``, without names or emails.
+    """
+    rows = lake.read(CUSTOMERS_TABLE).join(deleted.withColumn("deleted", F.lit(True)), "id", "left")
+    gone = F.coalesce("deleted", F.lit(False)) & F.coalesce(F.col("deleted_at") >= F.col("updated_at"), F.lit(True))
+    erased = rows.where(gone).groupBy("id").agg(F.count("*").alias("rows"), F.current_timestamp().alias("erased_at"))
+    counts = erased.agg(F.count("*").alias("ids"), F.sum("rows").alias("rows")).first()
+    if not counts["ids"]:
+        return 0
+    lake.commit(erased, "crm.erasures", f"erasure-{uuid.uuid4().hex}")
+    files = lake.file_sizes(CUSTOMERS_TABLE).count()
+    lake.rewrite(CUSTOMERS_TABLE, rows.where(~gone), files, erase=True)
+    log.info("%s: erased %d rows of %d ids", CUSTOMERS_TABLE, counts["rows"], counts["ids"])
+    return counts["rows"]
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean customers table after erasing customers whom the source has deleted."""
+    lake = _written_customers(spark, data_dir)
+    erase_customers(lake, deleted_customers(parsed_lines(spark, data_dir)))
+    return lake.read(CUSTOMERS_TABLE)
 
 
 # ---------------------------------------------------------------- current customers

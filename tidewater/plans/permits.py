@@ -13,10 +13,11 @@ from tidewater.functions.conversions import (is_micro_timestamp_field, micros_is
                                              norm_code, yyyymmdd_to_date)
 from tidewater.functions.decimals import decimals_as_text
 from tidewater.functions.decimals import json_key_decimals as json_key_decimals_col
-from tidewater.operators.changes import dedupe_messages
+from tidewater.operators.changes import dedupe_messages, flatten_image
 from tidewater.operators.graph import connected_components
 from tidewater.plans.current_state import (CURRENT_COMMODITIES_SQL, CURRENT_PERMITS_SQL, current_commodities,
                                            current_permits)
+from tidewater.plans.messages import decode_comment_frames
 from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES, PERMIT_CHANGES,
                                       TXN_CHANGES, read_table)
 
@@ -259,6 +260,36 @@ def json_key_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("kafka_partition", "kafka_offset", json_key_decimals_col("msg_key").alias("key_json"))
 
 
+# ---------------------------------------------------------------- permit_dossier
+
+def permit_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per current permit with its commodity lines and its application's review comments.
+
+    Of several versions of a comment the last modified counts. Soft-deleted
+    lines and comments are left out, soft-deleted permits are not. Lists are in
+    the order of their serial numbers, and empty where there is nothing.
+    """
+    permit = ["LPCO_CD", "APFM_REFNO", "APFM_REFNO_SN", "DEL_YN"]
+    permits = flatten_image(current_permits(spark, data_dir, permit), permit, keep=["LPCO_NO", "LPCO_SN"]).select(
+        F.col("LPCO_NO").alias("lpco_no"), F.col("LPCO_SN").alias("lpco_sn"), *[c.lower() for c in permit]).where(
+            "lpco_no is not null and lpco_sn is not null")
+    line = F.struct(F.col("LPCO_CMDT_SN").alias("lpco_cmdt_sn"), F.col("after.UM_TP_CD").alias("um_tp_cd"),
+                    F.col("after.APV_UNIT_VAL").alias("apv_unit_val"))
+    lines = live_commodity_lines(spark, data_dir).groupBy(
+        F.col("after.LPCO_NO").alias("lpco_no"), F.col("after.LPCO_SN").alias("lpco_sn")).agg(
+            F.array_sort(F.collect_list(line)).alias("lines"))
+    application = ["apfm_refno", "apfm_refno_sn"]
+    comments = (decode_comment_frames(spark, data_dir).where("record is not null")
+                .groupBy(*[F.col("record")[c].alias(c) for c in (*application, "cmnt_sn")])
+                .agg(F.max_by(F.struct("record.cmnt_tp_cd", "record.adstt_cn", "record.del_yn"),
+                              F.struct("record.last_mod_dttm", "partition", "offset")).alias("last"))
+                .where(F.coalesce(norm_code("last.del_yn"), F.lit("")) != "Y").groupBy(*application)
+                .agg(F.array_sort(F.collect_list(F.struct("cmnt_sn", "last.cmnt_tp_cd", "last.adstt_cn"))).alias("comments")))
+    found = permits.join(lines, ["lpco_no", "lpco_sn"], "left").join(comments, application, "left")
+    lists = [F.coalesce(c, F.array().cast(found.schema[c].dataType)).alias(c) for c in ("lines", "comments")]
+    return found.select("lpco_no", "lpco_sn", "lpco_cd", *application, "del_yn", *lists)
+
+
 # ---------------------------------------------------------------- permit_application_components
 
 def permit_application_components(spark: SparkSession, data_dir: str) -> DataFrame:

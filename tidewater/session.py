@@ -39,6 +39,8 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        # Readers find the files that other sessions have added to a table after this time.
+        .config("spark.sql.metadataCacheTTLSeconds", "10")
     )
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
@@ -50,6 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Partitions are found below a table's location, so a rewritten table changes over in one step.
+    spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
     return spark
 
 

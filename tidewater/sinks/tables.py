@@ -4,16 +4,29 @@ Every table lives below one lakehouse root as an external Parquet table,
 partitioned by a hidden ``_commit`` column. A batch is written with dynamic
 partition overwrite into its own ``_commit`` value, so a retried batch
 replaces itself instead of appending twice. Readers drop ``_commit``.
+
+A rewrite (compaction, erasure) writes a new folder beside the old one and
+then points the catalog at it, so readers see the table before or after it.
 """
 
 from __future__ import annotations
 
+import logging
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LOG = logging.getLogger(__name__)
 COMMIT_COLUMN = "_commit"
 OWNER_PROPERTY = "tidewater.lakehouse"
+# Table properties with this prefix name the last commit of each job that a rewrite has merged.
+MERGED_PROPERTY = "tidewater.merged."
+GENERATION = "@"
+# Files of a compacted table: at most one is smaller than SMALL_FILE, none larger than LARGE_FILE.
+SMALL_FILE, FULL_FILE, LARGE_FILE = 64 << 20, 384 << 20, 512 << 20
 
 # Type changes an append may make to an existing column: table type -> batch type.
 WIDENINGS = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("tinyint", "smallint"),
@@ -29,6 +42,11 @@ def _split(table_id: str) -> tuple[str, str]:
     return (ns or "default"), name
 
 
+def _plain(location: str) -> str:
+    """A folder's name without the scheme that the catalog adds to local ones."""
+    return re.sub("^file:/+", "/", location).rstrip("/")
+
+
 def _q(ident: str) -> str:
     return "`" + ident.replace("`", "``") + "`"
 
@@ -40,6 +58,8 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._ensured: set[str] = set()
+        self._made: set[str] = set()
+        self._merged_commits: dict[str, dict[str, str]] = {}
 
     # ------------------------------------------------------------ layout
 
@@ -74,7 +94,7 @@ class Lakehouse:
 
     def exists(self, table_id: str) -> bool:
         loc = self._registered_location(table_id)
-        return loc is not None and loc.rstrip("/").endswith(self.table_location(table_id).split(":", 1)[-1])
+        return loc is not None and re.sub(f"{GENERATION}[^/]*$", "", _plain(loc)) == _plain(self.table_location(table_id))
 
     # ------------------------------------------------------------ DDL
 
@@ -101,7 +121,8 @@ class Lakehouse:
         empty = self.spark.createDataFrame([], full)
         (empty.write.format("parquet").mode("ignore").partitionBy(COMMIT_COLUMN)
          .option("path", self.table_location(table_id)).saveAsTable(table_id))
-        self.spark.sql(f"ALTER TABLE {self._ident(table_id)} SET TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')")
+        self._made.add(_plain(self.table_location(table_id)))
+        self._set_properties(table_id, {OWNER_PROPERTY: "true"})
         self._ensured.add(table_id)
 
     def table_schema(self, table_id: str) -> T.StructType:
@@ -119,6 +140,8 @@ class Lakehouse:
         :class:`SchemaEvolutionError`.
         """
         self.ensure_table(table_id, df.schema)
+        if commit_id <= self._merged(table_id).get(commit_id.rpartition("-")[0], ""):
+            return  # a replay of a batch whose rows a rewrite has merged
         if evolve:
             self.evolve_for(table_id, df.schema)
         target = self.table_schema(table_id)
@@ -132,6 +155,7 @@ class Lakehouse:
             cols.append((F.col(src) if src else F.lit(None)).cast(f.dataType).alias(f.name))
         out = df.select(*cols, F.lit(commit_id).alias(COMMIT_COLUMN))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table_id)
+        self.spark.catalog.refreshTable(table_id)  # a batch may have been written by another session
 
     def evolve_for(self, table_id: str, incoming: T.StructType) -> None:
         """Grow the table so a batch with schema ``incoming`` fits.
@@ -172,17 +196,77 @@ class Lakehouse:
         """
         schema = self.table_schema(table_id)
         fields = [T.StructField(f.name, widen.get(f.name, f.dataType), True) for f in schema.fields]
-        loc = self.table_location(table_id)
+        loc = self._registered_location(table_id)
+        merged = self._merged(table_id)
         self.spark.sql(f"DROP TABLE {self._ident(table_id)}")
         cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"CREATE TABLE {self._ident(table_id)} ({cols}, {COMMIT_COLUMN} STRING) USING parquet "
                        f"PARTITIONED BY ({COMMIT_COLUMN}) LOCATION '{loc}'")
-        self.spark.sql(f"ALTER TABLE {self._ident(table_id)} RECOVER PARTITIONS")
+        self._set_properties(table_id, {OWNER_PROPERTY: "true"} | {MERGED_PROPERTY + k: v for k, v in merged.items()})
+
+    # ------------------------------------------------------------ rewrites
+
+    def _set_properties(self, table_id: str, properties: dict[str, str]) -> None:
+        listed = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+        self.spark.sql(f"ALTER TABLE {self._ident(table_id)} SET TBLPROPERTIES ({listed})")
+
+    def _merged(self, table_id: str) -> dict[str, str]:
+        """The last merged commit of every job that writes the table."""
+        if table_id not in self._merged_commits:
+            rows = self.spark.sql(f"SHOW TBLPROPERTIES {self._ident(table_id)}").collect()
+            self._merged_commits[table_id] = {r[0][len(MERGED_PROPERTY):]: r[1] for r in rows
+                                              if r[0].startswith(MERGED_PROPERTY)}
+        return self._merged_commits[table_id]
+
+    def file_sizes(self, table_id: str) -> DataFrame:
+        """``path`` and ``length`` of the table's data files; their content is not read."""
+        return (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.parquet").load(self._registered_location(table_id)).select("path", "length"))
+
+    def rewrite(self, table_id: str, rows: DataFrame, files: int, erase: bool = False) -> None:
+        """Replace the table's rows by ``rows``, made from them, in ``files`` new files.
+
+        Readers see the old rows until all new ones are written; a failure
+        before that leaves the table as it was. Run it while no job writes the
+        table. Jobs go on appending afterwards, and a batch that one of them
+        replays is not added again. The old files stay for readers that still
+        use them; with ``erase`` those that this lakehouse made in this run are
+        deleted, and any others are logged for deletion.
+        """
+        old = self._registered_location(table_id)
+        new = f"{self.table_location(table_id)}{GENERATION}{uuid.uuid4().hex[:12]}"
+        last = self.spark.table(table_id).select(COMMIT_COLUMN).distinct().groupBy(
+            F.regexp_extract(COMMIT_COLUMN, "^(.*)-", 1).alias("job")).agg(F.max(COMMIT_COLUMN).alias("id"))
+        merged = self._merged(table_id) | {r["job"]: r["id"] for r in last.collect()}
+        columns = self.table_schema(table_id).fieldNames()
+        (rows.select(*columns, F.lit("rewritten").alias(COMMIT_COLUMN)).repartition(files)
+         .write.partitionBy(COMMIT_COLUMN).parquet(new))
+        self._made.add(_plain(new))
+        self._set_properties(table_id, {MERGED_PROPERTY + k: v for k, v in merged.items()})
+        self.spark.sql(f"ALTER TABLE {self._ident(table_id)} SET LOCATION '{new}'")
+        self._merged_commits[table_id] = merged
+        if erase and _plain(old) in self._made:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        elif erase:
+            LOG.warning("%s was rewritten; delete its old files in %s", table_id, old)
+
+    def compact(self, table_id: str) -> tuple[int, int]:
+        """Merge the table's small files; returns the number of files before and after."""
+        sizes = self.file_sizes(table_id).agg(
+            F.count("*").alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"),
+            F.count_if(F.col("length") < SMALL_FILE).alias("small"), F.count_if(F.col("length") > LARGE_FILE).alias("large")).first()
+        if sizes["small"] <= 1 and not sizes["large"]:
+            return sizes["files"], sizes["files"]
+        files = -(-sizes["bytes"] // FULL_FILE)
+        self.rewrite(table_id, self.read(table_id), files if sizes["large"] else min(files, sizes["files"]))
+        return sizes["files"], self.file_sizes(table_id).count()
 
     # ------------------------------------------------------------ reads
 
     def read(self, table_id: str) -> DataFrame:
-        """The table's rows without the commit column."""
+        """The table's rows without the commit column, as last committed by any session."""
+        self.spark.catalog.refreshTable(table_id)
         return self.spark.table(table_id).drop(COMMIT_COLUMN)
 
     def tables(self, namespace: str) -> list[str]:
