@@ -6,11 +6,15 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.compare import assert_matches_sql, duck
+from tidewater.llm.class_model import class_model_scores
+from tidewater.llm.embedding_dedup import near_duplicate_vectors
 from tidewater.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from tidewater.llm.hard_negatives import hard_negatives, inner_products
 from tidewater.llm.queries import exact_duplicate_documents
+from tidewater.llm.tokens import token_ids
 from tidewater.llm.whitening import fit_whitening, rank_one_update
 
 TEXTS = [(1, "a b"), (2, "ab"), (3, "a  b"), (4, "a b"), (5, None), (6, ""), (7, " \n"), (8, "AB"), (9, "a\tb\x0b\r"),
@@ -122,3 +126,21 @@ def test_whitening_matches_the_covariance(spark, monkeypatch):
     assert len(out) == len(rows) and np.allclose(white, fitted.project(data))
     assert fit_whitening(table.limit(0)) == (None, 0.0)
     assert fit_whitening(table.where("id = 0")) == (None, 0.0)
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    vectors = [(7, [1.0, 0.0]), (7, [1.0, 0.01]), (None, [1.0, 0.02]), (9, [0.0, 1.0]), (None, [-1.0, 0.0]), (9, None)]
+    got = near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(7, 2, 7, True), (7, 2, 7, False), (None, 2, 7, False), (9, 0, 9, True), (None, 0, None, True), (9, 0, 9, True)], key=str)
+    docs = [(1, "a b rare"), (1, "a a a"), (None, "b b other"), (None, ""), (2, "a b")] + [(3, "a b")] * 5
+    scored = class_model_scores(spark.createDataFrame(docs, "doc_id long, text string"), F.lit(False)).collect()
+    assert all(r.n_known == r.n_tokens for r in scored) and len(scored) == len(docs)
+
+
+def test_token_ids_are_those_of_the_vocabulary():
+    folder = os.environ["TOKENIZER_DIR"]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ours = token_ids(folder)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x \n<|endoftext|><|endoftext|>\t y", "a  b", "<|endof text|>", "É 12.\n"):
+        assert ours(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

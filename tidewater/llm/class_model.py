@@ -217,10 +217,10 @@ def _partial_scores(lexicon: Lexicon, classes: np.ndarray, step: np.ndarray, emi
             rest_rows = rows - known
             rest = words[~found].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("held_out"), pa.array(np.diff(rows) + 1), pa.array(np.diff(known)),
+                [batch.column("row"), batch.column("id"), batch.column("held_out"), pa.array(np.diff(rows) + 1), pa.array(np.diff(known)),
                  pa.array(np.diff(base) + end_log), pa.array(np.diff(own) + np.diff(moves[ends])),
                  pa.ListArray.from_arrays(pa.array(rest_rows, pa.int32()), pa.array(rest))],
-                ["id", "held_out", "n_tokens", "n_frequent", "base", "score", "rest"])
+                ["row", "id", "held_out", "n_tokens", "n_frequent", "base", "score", "rest"])
     return run
 
 
@@ -234,7 +234,7 @@ def class_model_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_
     ``train_tokens`` all training tokens. ``base_score`` is the log10
     probability under add-one smoothed word frequencies, ``score`` the class
     model's; both treat every word unseen in training as one more word. Null
-    and empty texts are just their end. Rows must have distinct ids.
+    and empty texts are just their end. Rows that share an id are scored apart.
     """
     scratch = Scratch(docs.sparkSession, "class-model")
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
@@ -258,16 +258,16 @@ def class_model_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_
     step, size = np.log10(transitions(pairs)), pairs.sum(axis=0)
     emission, open_size = np.log10(lexicon.counts / np.maximum(size[classes[2:]], 1)), size[OTHER]
 
-    schema = "id long, held_out boolean, n_tokens long, n_frequent long, base double, score double, rest array<long>"
-    partial = scratch.save(source.mapInArrow(_partial_scores(
+    schema = "row long, id long, held_out boolean, n_tokens long, n_frequent long, base double, score double, rest array<long>"
+    partial = scratch.save(source.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_partial_scores(
         lexicon, classes, step, emission, float(np.log10(texts + 1))), schema), "partial")
     seen = F.coalesce("c", F.lit(0))
-    rest = (partial.select("id", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("id")
+    rest = (partial.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.sum(F.when(seen > 0, 1).otherwise(0)).alias("seen"), F.sum(F.log10(seen + 1)).alias("more_base"),
                  F.sum(F.log10(F.when(seen > 0, seen - discount).otherwise(discount * total["other"] + 1)
                                / (open_size + 1))).alias("more_score")))
     nothing = F.lit(0)
-    return partial.join(rest, "id", "left").select(
+    return partial.join(rest, "row", "left").select(
         F.col("id").alias(id_column), "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("seen", nothing) + int(texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

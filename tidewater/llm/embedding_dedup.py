@@ -107,7 +107,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
 
     Vectors link when their cosine in double precision is ``threshold`` or
     more. ``component_id`` is the smallest id that links reach, ``kept`` marks
-    the vector that has it. Vectors that are null, empty, zero or hold null or
+    the vector that has it, and one of them if several rows share that id. A
+    null id comes after all others. Vectors that are null, empty, zero or hold null or
     non-finite components link with nothing; vectors of different lengths are
     not compared with each other. Other columns are ignored.
     """
@@ -116,9 +117,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
                             F.col(vector_column).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     largest = F.array_max(F.transform("v", F.abs))
-    scaled = source.where(finite & (largest > 0)).select("id", F.transform("v", lambda x: x / largest).alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    units = scaled.select("id", F.size("v").alias("size"), F.transform("v", lambda x: x / norm).alias("unit"))
+    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / largest) * (x / largest)))
+    unit = F.when(finite & (largest > 0), F.transform("v", lambda x: x / largest / norm))
+    rows = scratch.save(source.select(F.monotonically_increasing_id().alias("row"), "id", unit.alias("unit")), "rows")
+    units = rows.where("unit is not null").select(F.col("row").alias("id"), F.size("unit").alias("size"), "unit")
     sizes = units.groupBy("size").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     placed = units.join(F.broadcast(sizes), "size").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
@@ -126,8 +128,13 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
     found = scratch.save(tasks.groupBy("size", "low", "high").applyInArrow(
         _compare(threshold, recall), "id long, root long, links long"), "links")
     components = connected_components(scratch, found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
-    return (source.select("id").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"),
-                    (F.coalesce("component", "id") == F.col("id")).alias("kept")))
+    counts = found.groupBy(F.col("id").alias("row")).agg(F.sum("links").alias("n_links"))
+    named = rows.select("row", "id")
+    members = components.withColumnRenamed("node", "row").join(named, "row")
+    first = members.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+    linked = members.join(first, "component").select("row", "first")
+    alone = F.col("first").isNull()
+    return named.join(counts, "row", "left").join(linked, "row", "left").select(
+        F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("component_id"),
+        (alone | (F.col("first.row") == F.col("row"))).alias("kept"))

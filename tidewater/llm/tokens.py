@@ -11,6 +11,8 @@ from functools import lru_cache
 # The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The vocabulary's one special token; its id follows those of the file.
+END_OF_TEXT = "<|endoftext|>"
 KEPT_WORDS = 800_000
 
 
@@ -43,7 +45,7 @@ class _WordIds(dict):
 
 
 class TokenIds:
-    """Encodes texts with the vocabulary file in ``tokenizer_dir``; special strings are ordinary text."""
+    """Encodes texts with the vocabulary file in ``tokenizer_dir``; END_OF_TEXT in a text is its one token."""
 
     def __init__(self, tokenizer_dir: str) -> None:
         import tiktoken
@@ -54,6 +56,7 @@ class TokenIds:
                                         special_tokens={}).encode_ordinary
         self.first, self.later = _WordIds(self.encode, ""), _WordIds(self.encode, " ")
         self.line_end = packed(self.encode("\n"))
+        self.end_of_text = packed([len(ranks)])
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers.
@@ -64,6 +67,8 @@ class TokenIds:
         """
         if not text:
             return b""
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self, text.split(END_OF_TEXT)))
         try:
             lines = []
             for line in text.split("\n"):
