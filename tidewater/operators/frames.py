@@ -137,7 +137,7 @@ SCHEMA_ID = T.StructField("schema_id", T.LongType())
 
 
 def decode_frames(frames: DataFrame, layouts: dict[str, dict[int, str]], id_len: int,
-                  with_record: bool = True, payload: bool = False) -> DataFrame:
+                  with_record: bool = True, payload: bool = False, json_without: str | None = None) -> DataFrame:
     """Decode framed values whose header names one of the topic's schema ids.
 
     Adds ``schema_id`` (the id read from the header), ``decode_error`` (null
@@ -145,15 +145,21 @@ def decode_frames(frames: DataFrame, layouts: dict[str, dict[int, str]], id_len:
     ``record`` struct holding the fields of every schema version involved, in
     their widest types. The body must use exactly all bytes after the header.
     With ``payload``, ``record`` is what the field of that name holds, where a
-    message has one.
+    message has one. ``json_without`` names a field, and adds all others of a
+    record's own schema as the JSON text ``record_json``.
     """
     all_json = [m[sid] for m in layouts.values() for sid in sorted(m)]
     result = T.StructType([T.StructField("record", record_type(all_json, payload))] if with_record and all_json else [])
+    if json_without:
+        result = result.add("record_json", T.StringType())
 
     def convert(schema, record):
         schema, record = unwrapped(schema, record) if payload else (schema, record)
-        value = avro.to_arrow_value(schema, record)
-        return {"record": value} if result.fields else {}
+        found = {"record": avro.to_arrow_value(schema, record)}
+        if json_without:
+            others = dict(schema, fields=[f for f in schema["fields"] if f["name"] != json_without])
+            found["record_json"] = json_text(others, record)
+        return {name: found[name] for name in result.fieldNames()}
 
     return _with_decoded(frames, SCHEMA_ID, _named_decoding(layouts, id_len), result, convert)
 

@@ -118,10 +118,15 @@ def silver_avro_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     One bronze-to-silver run over the five change tables; returns what it
     published, as the table sink reads it.
     """
+    return read_topic(spark, publish_silver_topics(spark, data_dir)).select("topic", "key", "value")
+
+
+def publish_silver_topics(spark: SparkSession, data_dir: str) -> str:
+    """Run the bronze-to-silver job over all change tables; returns the folder of the topics it published."""
     run_dir = new_run_dir(spark, "silver-avro")
     run_bronze_to_silver(spark, data_dir, tuple(TABLE_TOPICS), permit_routes() + banking_routes(), run_dir,
                          registry=load_registry(spark, data_dir, CHANGE_SCHEMAS))
-    return read_topic(spark, f"{run_dir}/topics").select("topic", "key", "value")
+    return f"{run_dir}/topics"
 
 
 PREVIEW_SQL = ("SELECT lpco_no, lpco_sn, lpco_cd, del_yn, last_mod_dttm FROM silver.tb_cb_lpco "

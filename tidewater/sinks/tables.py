@@ -270,4 +270,5 @@ class Lakehouse:
         return self.spark.table(table_id).drop(COMMIT_COLUMN)
 
     def tables(self, namespace: str) -> list[str]:
-        return [t.name for t in self.spark.catalog.listTables(namespace)]
+        """This lakehouse's tables in a namespace, which other lakehouses may share."""
+        return [t.name for t in self.spark.catalog.listTables(namespace) if self.exists(f"{namespace}.{t.name}")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.routing import anchored, route_archive_table
-from tidewater.operators.changes import extract_after, to_silver
+from tidewater.operators.changes import SILVER_TABLE_COLUMN, extract_after, to_silver
 from tidewater.operators.feeds import FEED_TOPICS, UNIFIED_TOPIC, canonical_events, decode_feeds
 from tidewater.operators.frames import (decode_frames, drop_tombstones, encode_frames, frame_schema_id,
                                         latest_topic_version, record_type, topic_schemas)
@@ -150,35 +150,62 @@ def start_silver_job(streams: dict[str, DataFrame], routes: list[Route], lakehou
                        available_now, processing_time)
 
 
-def framed_batch_handler(lakehouse: Lakehouse, topics_root: str, route: Route, load_registry: Callable[[], list[dict]]):
+# What became of every message, per batch, job and topic.
+COUNTS_TABLE = "operations.job_counts"
+OUTCOMES = ("written", "null_values", "undecodable", "no_image")
+
+
+def log_counts(lakehouse: Lakehouse, job: str, messages: DataFrame, commit_id: str, image: str | None = None) -> None:
+    """Log how many ``messages`` of each topic a job wrote, and why it did not write the others.
+
+    ``decode_error`` marks messages that do not decode, if there is such a
+    column; a decoded message needs a non-null ``image``, if one is named. A
+    retried batch replaces its own counts.
+    """
+    outcome = F.when(F.col("value").isNull(), "null_values")
+    if "decode_error" in messages.columns:
+        outcome = outcome.when(F.col("decode_error").isNotNull(), "undecodable")
+    if image:
+        outcome = outcome.when(F.col(image).isNull(), "no_image")
+    counts = messages.select("topic", outcome.otherwise("written").alias("outcome")).groupBy("topic").agg(
+        F.count("*").alias("messages"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
+    lakehouse.commit(counts.select(F.lit(job).alias("job"), "*", F.current_timestamp().alias("logged_at")), COUNTS_TABLE,
+                     f"{job}.{commit_id}")
+
+
+def framed_batch_handler(lakehouse: Lakehouse, topics_root: str, route: Route, load_registry: Callable[[], list[dict]],
+                         counted_as: str | None = None):
     """Per batch of raw frames: decode each with its own schema, grow the silver table, commit and publish.
 
     Only the schema versions that the batch names decide its columns, so a
     table gains or widens a column with the first change that has it. Values
     that do not decode give no row. The registry is read for every batch, since
-    new versions are registered while the job runs.
+    new versions are registered while the job runs. ``counted_as`` names the
+    job in the log of counts.
     """
     def handle(batch: DataFrame, cid: str) -> None:
         registry = load_registry()
         versions = topic_schemas(registry, route.input_topic)
         ids = batch.select(frame_schema_id().alias("id")).where(F.col("id").isin(*versions)).distinct()
         named = {r["id"]: versions[r["id"]] for r in ids.collect()}
-        if not named:
-            return
         decoded = decode_frames(batch, {route.input_topic: named}, CHANGE_TOPIC_ID_BYTES, payload=True)
-        images = decoded.select(F.col("key").alias("msg_key"), F.col("record.after").alias("after"))
-        rows = to_silver(images, route.table_id, keep=["msg_key"]).persist()
+        after = F.col("record.after") if named else F.lit(None)
+        decoded = decoded.select("topic", "value", "decode_error", F.col("key").alias("msg_key"), after.alias("after")).persist()
         try:
-            lakehouse.commit(rows.drop("msg_key"), route.table_id, cid, evolve=True)
-            publish_rows(rows, topics_root, route.silver_topic, registry, cid)
+            if counted_as:
+                log_counts(lakehouse, counted_as, decoded, cid, image="after")
+            if named:
+                rows = to_silver(decoded, route.table_id, keep=["msg_key"])
+                lakehouse.commit(rows.drop("msg_key"), route.table_id, cid, evolve=True)
+                publish_rows(rows, topics_root, route.silver_topic, registry, cid)
         finally:
-            rows.unpersist()
+            decoded.unpersist()
     return handle
 
 
 def start_framed_silver_job(frames: DataFrame, route: Route, lakehouse: Lakehouse, topics_root: str, checkpoint: str,
                             load_registry: Callable[[], list[dict]], available_now: bool = True,
-                            processing_time: str | None = None) -> StreamingQuery:
+                            processing_time: str | None = None, counted_as: str | None = None) -> StreamingQuery:
     """Start the bronze-to-silver job on a stream of raw messages, from files or a broker; other topics are ignored.
 
     The silver table exists before the first batch, with the columns of the
@@ -189,18 +216,20 @@ def start_framed_silver_job(frames: DataFrame, route: Route, lakehouse: Lakehous
         record = record_type([versions[min(versions)]], payload=True)
         lakehouse.ensure_table(route.table_id, to_silver(lakehouse.spark.createDataFrame([], record), route.table_id).schema)
     return run_batches(frames.where(F.col("topic") == route.input_topic),
-                       framed_batch_handler(lakehouse, topics_root, route, load_registry), checkpoint, available_now,
-                       processing_time)
+                       framed_batch_handler(lakehouse, topics_root, route, load_registry, counted_as), checkpoint,
+                       available_now, processing_time)
 
 
 # ---------------------------------------------------------------- feed unification
 
 def unify_batch_handler(registry: list[dict], topics_root: str, lakehouse: Lakehouse,
-                        quarantine_table: str = "quarantine.feed_messages"):
+                        quarantine_table: str = "quarantine.feed_messages", counted_as: str | None = None):
     """Decode feed frames once per batch; events to the unified topic, bad frames to quarantine."""
     def handle(batch: DataFrame, cid: str) -> None:
         decoded = decode_feeds(batch, registry).persist()
         try:
+            if counted_as:
+                log_counts(lakehouse, counted_as, decoded, cid)
             events = canonical_events(decoded)
             publish(events, topics_root, UNIFIED_TOPIC, F.col("msg_key"),
                     _row_json(events, ["sourceSystem", "eventType", "eventTime", "key", "payload"]), cid)
@@ -213,10 +242,11 @@ def unify_batch_handler(registry: list[dict], topics_root: str, lakehouse: Lakeh
 
 
 def start_unify_job(frames: DataFrame, registry: list[dict], lakehouse: Lakehouse, topics_root: str, checkpoint: str,
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                    available_now: bool = True, processing_time: str | None = None,
+                    counted_as: str | None = None) -> StreamingQuery:
     """Start the feed unifier on a stream of raw messages; topics other than the feeds are ignored."""
     return run_batches(frames.where(F.col("topic").isin(*FEED_TOPICS)),
-                       unify_batch_handler(registry, topics_root, lakehouse), checkpoint, available_now,
+                       unify_batch_handler(registry, topics_root, lakehouse, counted_as=counted_as), checkpoint, available_now,
                        processing_time)
 
 
@@ -276,6 +306,57 @@ def archive_batch_handler(lakehouse: Lakehouse, namespace: str = ARCHIVE_NAMESPA
     return handle
 
 
+def start_archive_job(frames: DataFrame, lakehouse: Lakehouse, checkpoint: str, available_now: bool = True,
+                      processing_time: str | None = None, counted_as: str = "archive") -> StreamingQuery:
+    """Start the archive on a stream of raw messages, and log its counts; other topics are ignored."""
+    store = archive_batch_handler(lakehouse)
+
+    def handle(batch: DataFrame, cid: str) -> None:
+        batch.persist()
+        try:
+            log_counts(lakehouse, counted_as, batch, cid)
+            store(archive_rows(batch), cid)
+        finally:
+            batch.unpersist()
+
+    matching = frames.where(F.col("topic").rlike(anchored(ARCHIVE_TOPIC_PATTERN)))
+    return run_batches(matching, handle, checkpoint, available_now, processing_time)
+
+
+# Decoded archive messages, each also a row of the typed table that it names, and those that do not decode.
+CURATED_NAMESPACE, CURATED_MESSAGES, CURATED_QUARANTINE = "curated", "curated.messages", "quarantine.silver_messages"
+
+
+def curate_batch_handler(lakehouse: Lakehouse, load_registry: Callable[[], list[dict]]):
+    """Per batch of archived messages: decode each topic's payloads into typed tables, and quarantine the rest.
+
+    A message names its table in ``__iceberg_table``; its typed row goes to the
+    table of that name in the namespace ``curated``.
+    """
+    def handle(batch: DataFrame, cid: str) -> None:
+        registry = load_registry()
+        for topic in [r[0] for r in batch.select("kafka_topic").distinct().collect()]:
+            frames = batch.where(F.col("kafka_topic") == topic).select(
+                F.col("kafka_topic").alias("topic"), F.col("kafka_key").alias("key"), F.col("payload").alias("value"))
+            versions = topic_schemas(registry, topic)
+            decoded = decode_frames(frames, {topic: versions}, CHANGE_TOPIC_ID_BYTES, json_without=SILVER_TABLE_COLUMN).persist()
+            try:
+                commit = f"{topic}.{cid}"
+                lakehouse.commit(decoded.where("decode_error is not null").select(*frames.columns, "decode_error"),
+                                 CURATED_QUARANTINE, commit)
+                if not versions:
+                    continue
+                good = decoded.where("decode_error is null").withColumn("table_name", F.col("record")[SILVER_TABLE_COLUMN])
+                lakehouse.commit(good.select(F.col("topic").alias("kafka_topic"), F.col("key").alias("kafka_key"), "table_name",
+                                             F.col("record_json").alias("row_json")), CURATED_MESSAGES, commit)
+                for name in [r[0] for r in good.select("table_name").distinct().collect()]:
+                    rows = good.where(F.col("table_name") == name).select("record.*").drop(SILVER_TABLE_COLUMN)
+                    lakehouse.commit(rows, f"{CURATED_NAMESPACE}.{name.rpartition('.')[2]}", commit, evolve=True)
+            finally:
+                decoded.unpersist()
+    return handle
+
+
 def read_archive(lakehouse: Lakehouse, namespace: str = ARCHIVE_NAMESPACE) -> DataFrame:
     """All archive tables as one frame with a ``table_name`` column."""
     parts = [lakehouse.read(f"{namespace}.{t}").withColumn("table_name", F.lit(t))

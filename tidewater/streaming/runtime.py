@@ -7,18 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: StructType | None = None) -> DataFrame:
     """A Parquet folder, or a single ``*.parquet`` file, read as a stream from its earliest file.
 
+    A folder that may still be empty needs a ``schema``.
+
     The file source watches folders; a single file is addressed as a glob
     that matches exactly that name.
     """
     from tidewater.session import prepare
 
     prepare(spark)
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
