@@ -86,8 +86,10 @@ def _compare(threshold: float, recall: float):
     def run(table: pa.Table) -> pa.Table:
         block = table.column("block").to_numpy()
         ids = table.column("id").to_numpy()
-        flat = table.column("unit").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        flat = table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False)
         unit = flat.reshape(len(ids), -1)
+        unit = unit / np.abs(unit).max(axis=1)[:, None]  # squares of very large or small components stay in range
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
         first = np.flatnonzero(block == block.min())
         second = np.flatnonzero(block == block.max())
         i, j = linked_pairs(unit[first], unit[second], threshold, recall)
@@ -115,12 +117,11 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, recall: f
     scratch = Scratch(vectors.sparkSession, "embeddings")
     source = vectors.select(F.col(id_column).cast("long").alias("id"),
                             F.col(vector_column).cast("array<double>").alias("v"))
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    largest = F.array_max(F.transform("v", F.abs))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + (x / largest) * (x / largest)))
-    unit = F.when(finite & (largest > 0), F.transform("v", lambda x: x / largest / norm))
-    rows = scratch.save(source.select(F.monotonically_increasing_id().alias("row"), "id", unit.alias("unit")), "rows")
-    units = rows.where("unit is not null").select(F.col("row").alias("id"), F.size("unit").alias("size"), "unit")
+    usable = (F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+              & F.exists("v", lambda x: x != 0))
+    rows = scratch.save(source.select(F.monotonically_increasing_id().alias("row"), "id", F.when(usable, F.col("v")).alias("v")),
+                        "rows")
+    units = rows.where("v is not null").select(F.col("row").alias("id"), F.size("v").alias("size"), "v")
     sizes = units.groupBy("size").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     placed = units.join(F.broadcast(sizes), "size").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     tasks = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
