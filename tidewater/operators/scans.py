@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import cut_lineage
+
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -92,3 +94,19 @@ def top_k(df: DataFrame, groups: list[str], order: list[Column], k: int, rank_co
     cands = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k).drop("_r", "_salt")
     final = Window.partitionBy(*groups).orderBy(*order) if groups else Window.orderBy(*order)
     return cands.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
+def rank_all(spark: SparkSession, df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """All rows with their place, from 1, in a total ``order``, without sorting them in one task.
+
+    Rows are dealt into ranges of the order and stored, so that no retry deals
+    them anew; each range is ranked by itself, after the number of rows in the
+    ranges before it. The counts joined are one a partition.
+    """
+    dealt = cut_lineage(spark, df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    starts = (dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_range", F.coalesce(before, F.lit(0)).alias("_before")))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (dealt.withColumn("_place", inside).join(F.broadcast(starts), "_range")
+            .withColumn(rank_col, F.col("_before") + F.col("_place")).drop("_range", "_place", "_before"))

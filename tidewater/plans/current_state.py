@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.decimals import normalized_number, vsd_text
 from tidewater.operators.changes import flatten_image, history_intervals, latest_per_key
+from tidewater.session import new_run_dir
+from tidewater.sinks.state import KeyedStateTable
 from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES,
-                                      PERMIT_CHANGES, TXN_CHANGES, read_table)
+                                      PERMIT_CHANGES, TXN_CHANGES, read_table, table_path)
+from tidewater.streaming.jobs import current_state_handler, current_state_table
+from tidewater.streaming.runtime import drain, file_stream, run_batches
 
 PERMIT_KEY = ["LPCO_NO", "LPCO_SN"]
 ACCOUNT_KEY = ["account_id"]
@@ -56,8 +60,23 @@ def current_commodities(spark: SparkSession, data_dir: str, fields: list[str] |
                           drop_null_keys=True, image_fields=fields)
 
 
-def _image_columns(df: DataFrame) -> list:
-    return [F.col("after")[f.name].alias(f.name.lower()) for f in df.schema["after"].dataType.fields]
+def merge_changes(changes: DataFrame, run_dir: str, key_fields: list[str]) -> KeyedStateTable:
+    """Merge every micro-batch of a change stream into a keyed table with all image fields; drains the stream.
+
+    A restart with the same ``run_dir`` goes on from the batches merged so far.
+    """
+    payload = [f for f in changes.schema["after"].dataType.fieldNames() if f not in key_fields]
+    state = current_state_table(changes, f"{run_dir}/state", key_fields, payload)
+    drain(run_batches(changes, current_state_handler(state, key_fields, payload), f"{run_dir}/checkpoint"))
+    return state
+
+
+def _merged_table(spark: SparkSession, data_dir: str, table: str, key_fields: list[str]) -> DataFrame:
+    """The live rows of a source table, all image fields in their order and ``change_offset``."""
+    changes = file_stream(spark, table_path(data_dir, table))
+    state = merge_changes(changes, new_run_dir(spark, f"state-{table}"), key_fields)
+    fields = changes.schema["after"].dataType.fieldNames()
+    return state.read().where("live").select(*[f.lower() for f in fields], "change_offset")
 
 
 PERMIT_CURRENT_STATE_SQL = f"""
@@ -67,8 +86,7 @@ SELECT unnest(after), kafka_offset AS change_offset FROM ({CURRENT_PERMITS_SQL})
 
 def permit_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current permit table: one row per live permit, all image fields and change offset."""
-    cur = current_permits(spark, data_dir)
-    return cur.select(*_image_columns(cur), "change_offset")
+    return _merged_table(spark, data_dir, PERMIT_CHANGES, PERMIT_KEY)
 
 
 ACCOUNT_CURRENT_STATE_SQL = f"""
@@ -78,8 +96,7 @@ SELECT unnest(after), kafka_offset AS change_offset FROM ({CURRENT_ACCOUNTS_SQL}
 
 def account_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current accounts table with deletes applied."""
-    cur = current_accounts(spark, data_dir)
-    return cur.select(*_image_columns(cur), "change_offset")
+    return _merged_table(spark, data_dir, ACCOUNT_CHANGES, ACCOUNT_KEY)
 
 
 TXN_CURRENT_STATE_SQL = f"""
@@ -89,8 +106,7 @@ SELECT unnest(after), kafka_offset AS change_offset FROM ({CURRENT_TXNS_SQL})
 
 def txn_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current transactions table: each transaction with its latest status."""
-    cur = current_txns(spark, data_dir)
-    return cur.select(*_image_columns(cur), "change_offset")
+    return _merged_table(spark, data_dir, TXN_CHANGES, TXN_KEY)
 
 
 COMMODITY_CURRENT_STATE_SQL = f"""

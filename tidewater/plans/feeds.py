@@ -8,13 +8,13 @@ deliveries are dropped before decoding (which also spares the Python stage).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.conversions import norm_code
 from tidewater.operators.feeds import FEED_TOPICS, decode_feeds, decoded_feed, dedupe_frames, unified_events
 from tidewater.operators.frames import quarantine_columns
-from tidewater.operators.scans import blocked_scan, top_k
+from tidewater.operators.scans import blocked_scan, rank_all, top_k
 from tidewater.plans.current_state import current_txns
 from tidewater.sources.tables import load_registry, read_frames
 
@@ -189,7 +189,7 @@ def tax_top_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_value_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commodities ranked by total declared value of trade permits.
 
-    The ranking runs on the aggregated table, one row per commodity.
+    The ranking runs on the aggregated table, one row per commodity, in ranges of value.
     """
     permits = _latest_by(feed_rows(spark, data_dir, "ecc.trade.permits").select(
         "permitId", "companyName", "commodity", "valueUsd", "partition", "offset"), "permitId",
@@ -197,8 +197,8 @@ def trade_value_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     per = permits.groupBy(F.lower(F.trim("commodity")).alias("commodity_norm")).agg(
         F.count(F.lit(1)).alias("permits"), F.sum("valueUsd").alias("value_usd"),
         F.count_distinct("companyName").alias("companies"))
-    w = Window.orderBy(F.col("value_usd").desc(), F.col("commodity_norm").asc())
-    return per.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = rank_all(spark, per, [F.col("value_usd").desc(), F.col("commodity_norm").asc()])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 TRANSPORT_AS_OF = "2025-06-01 00:00:00"

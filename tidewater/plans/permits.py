@@ -18,6 +18,7 @@ from tidewater.operators.graph import connected_components
 from tidewater.plans.current_state import (CURRENT_COMMODITIES_SQL, CURRENT_PERMITS_SQL, current_commodities,
                                            current_permits)
 from tidewater.plans.messages import decode_comment_frames
+from tidewater.session import cut_lineage
 from tidewater.sources.tables import (ACCOUNT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES, PERMIT_CHANGES,
                                       TXN_CHANGES, read_table)
 
@@ -95,7 +96,11 @@ WHERE id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ka WHERE ka.id = t.id) GROUP
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """References to parents that never appear in any image of the parent's change log."""
+    """References to parents that never appear in any image of the parent's change log.
+
+    References are counted before they are looked up, so a parent that most
+    rows name takes part in the join as one row.
+    """
     pc = read_table(spark, data_dir, PERMIT_CHANGES)
     images = F.array(
         F.when(F.col("before").isNotNull(), F.struct(F.col("before.LPCO_NO").alias("n"),
@@ -108,19 +113,18 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
                                 [F.col("after.LPCO_NO").alias("n"), F.col("after.LPCO_SN").alias("s")])
              .select("n", "s")
              .where(F.col("n").isNotNull() & F.col("s").isNotNull()))
-    permit_orphans = (lines.join(known_p, ["n", "s"], "left_anti")
-                      .groupBy(F.concat(F.col("n"), F.lit("|"), F.col("s").cast("string")).alias("ref"))
-                      .agg(F.count(F.lit(1)).alias("refs"))
-                      .select(F.lit("permit").alias("kind"), "ref", "refs"))
+    permit_orphans = (lines.groupBy("n", "s").agg(F.count(F.lit(1)).alias("refs"))
+                      .join(known_p, ["n", "s"], "left_anti")
+                      .select(F.lit("permit").alias("kind"),
+                              F.concat(F.col("n"), F.lit("|"), F.col("s").cast("string")).alias("ref"), "refs"))
     ac = read_table(spark, data_dir, ACCOUNT_CHANGES)
     known_a = ac.select(F.explode(F.array(F.col("before.account_id"), F.col("after.account_id"))).alias("id")) \
         .where(F.col("id").isNotNull()).distinct()
     txns = (_distinct_messages(spark, data_dir, TXN_CHANGES, F.col("after").isNotNull(),
                                [F.col("after.account_id").alias("id")])
             .select("id").where(F.col("id").isNotNull()))
-    account_orphans = (txns.join(known_a, "id", "left_anti")
-                       .groupBy(F.col("id").cast("string").alias("ref")).agg(F.count(F.lit(1)).alias("refs"))
-                       .select(F.lit("account").alias("kind"), "ref", "refs"))
+    account_orphans = (txns.groupBy("id").agg(F.count(F.lit(1)).alias("refs")).join(known_a, "id", "left_anti")
+                       .select(F.lit("account").alias("kind"), F.col("id").cast("string").alias("ref"), "refs"))
     return permit_orphans.unionByName(account_orphans)
 
 
@@ -309,8 +313,9 @@ def permit_application_components(spark: SparkSession, data_dir: str) -> DataFra
     pairs = images[0]
     for extra in images[1:]:
         pairs = pairs.unionByName(extra)
-    permits = pairs.select("p").where(F.col("p").isNotNull()).distinct()
-    edges = pairs.where(F.col("p").isNotNull() & F.col("a").isNotNull()).distinct()
+    pairs = cut_lineage(spark, pairs.where(F.col("p").isNotNull()).distinct())  # every round reads them twice
+    permits = pairs.select("p").distinct()
+    edges = pairs.where(F.col("a").isNotNull())
     labels = connected_components(spark, permits, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("permits"))
     apps = (edges.join(labels, "p").select("component", "a").distinct()

@@ -10,11 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# A first run takes its backlog in batches of this size, since jobs cache the batch that they write to several tables.
+BATCH_BYTES = 64 << 30
+
+
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                 schema: StructType | None = None) -> DataFrame:
     """A Parquet folder, or a single ``*.parquet`` file, read as a stream from its earliest file.
 
-    A folder that may still be empty needs a ``schema``.
+    A folder that may still be empty needs a ``schema``. A batch takes up to
+    ``max_files_per_trigger`` files, or BATCH_BYTES of them if that is not given.
 
     The file source watches folders; a single file is addressed as a glob
     that matches exactly that name.
@@ -26,6 +31,8 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     source = path.rstrip("/")
     if source.endswith(".parquet"):
         source = f"{source[:-1]}[{source[-1]}]"
