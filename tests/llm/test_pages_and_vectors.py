@@ -1,6 +1,7 @@
 """Archives, page texts and embeddings, on rows made up for these tests."""
 
 import hashlib
+import time
 
 import numpy as np
 
@@ -79,6 +80,27 @@ def test_pages_without_an_article_element_keep_short_parts():
     assert main_text(page).split("\n\n") == ["lead", long.strip(), "7", "km", "The end"]
 
 
+def test_only_surroundings_are_dropped():
+    text = "A long first sentence, with a comma, and more of it."
+    assert main_text(f"<form action=/page><h1>Title</h1><p>{text}</p><p>{text}</p></form>").startswith("Title\n\nA long")
+    effects = f"<article><p>{text}</p><section id='social-effects'><p>Short, too.</p></section></article>"
+    assert main_text(effects) == f"{text}\n\nShort, too."
+    assert main_text(effects.replace("social-effects", "socialShare buttons")) == text
+    listed = f"<p>{text}</p><ul><li><a href=/a>First source</a><li><a href=/b>Second</a></ul>"
+    menu = "<ul><li><a href=/>Home</a><li><a href=/x>About</a></ul>"
+    for page in (f"<body>{menu}<div>{listed}<p>{text}</p></div></body>", f"<body>{menu}<div>{listed}</div></body>",
+                 f"<body>{menu}{listed}</body>"):
+        assert main_text(page).split("\n\n")[:3] == [text, "First source", "Second"]
+    assert main_text(f"<body><h1>Name of the site</h1><article><h2>Title</h2><p>{text}</p></article>") == f"Title\n\n{text}"
+
+
+def test_time_grows_with_the_page_alone():
+    for page in ("<button>" * 16_000 + "<p>x", "<div>x " * 16_000, "<div>" * 16_000 + "</p></ul>" * 16_000 + "x"):
+        start = time.process_time()
+        assert main_text(page).endswith("x")
+        assert time.process_time() - start < 1
+
+
 def test_near_equal_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))

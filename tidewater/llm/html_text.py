@@ -2,17 +2,19 @@
 
 Content repeats along the same root-to-leaf path of tags: long runs of text
 with punctuation. Menus and notices repeat along others, short and without it.
-Each path gets a text ratio and a punctuation ratio; their product, smoothed
-along the page, marks the content blocks. The article or main element around
-them is the article; on pages without one, it is all that is neither in
-surroundings nor along a path of links.
+Each path gets a text ratio and a punctuation ratio; both are smoothed along
+the page, and where their product passes a threshold the blocks are content.
+The text is the article or main element that holds them or, without one, the
+element around them that adds no menu.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Elements whose content is never text of the page.
-RAW = "script|style|template|noscript|title|textarea|iframe"
+# Elements whose content is never text of the page; one that is never closed takes the rest of it.
+RAW = frozenset("script style template noscript title textarea iframe".split())
 # The same, but one that is never closed is only its own tag.
-CLOSED_RAW = "svg|math|object|select|button"
-INSIDE_TAG = r"(?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*"
+CLOSED_RAW = frozenset("svg math object select button".split())
 TOKEN = re.compile(
-    rf"<(?:!--.*?(?:-->|$)|(?:svg|math)\b{INSIDE_TAG}(?<=/)>"
-    rf"|(?:({RAW})\b{INSIDE_TAG}(?:>|$)(?:.*?(?:</\1\s*>|$))?)"
-    rf"|(?:({CLOSED_RAW})\b{INSIDE_TAG}(?:>|$)(?:.*?</\2\s*>)?)"
-    r"|(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|[!?/][^>]*(?:>|$))",
+    r"<(?:!--.*?(?:-->|$)|(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)"
+    r"(?P<attributes>(?:[^>\"']+|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$)|[!?/][^>]*(?:>|$))",
     re.DOTALL | re.IGNORECASE)
+END_TAG = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in RAW | CLOSED_RAW}
 ATTRIBUTE = re.compile(r"([^\s=>\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
 # Elements that end the running block of text and enter the tag path.
 BLOCKS = frozenset(
@@ -43,141 +43,199 @@ CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "
           "td": {"td", "th"}, "th": {"td", "th"}}
 # Elements that no name marks as surroundings.
 CONTENT = frozenset("article body html main".split())
+PAGE = frozenset(["", "html", "body"])
 # Elements and words of class and id names that mark what surrounds an article.
-AROUND = frozenset("aside dialog footer form head menu nav".split())
+AROUND = frozenset("aside dialog footer head menu nav".split())
 AROUND_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup "
     "promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget widgets".split())
+# Words that may stand beside them in a name; any other word gives the name a meaning of its own.
+PLAIN_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons column container content form global group header "
+    "icons inner item items left links list main media page policy post posts primary right secondary section site slot "
+    "stories text thread top unit user wrap wrapper".split())
 PUNCTUATION = ".,;:!?…。，、；：！？"
 KERNEL = np.array([0.25, 0.5, 0.25])
 
 
 class _Element:
-    __slots__ = ("name", "parent", "path", "around", "inside", "named", "size", "weight")
+    __slots__ = ("name", "parent", "path", "around", "inside", "named", "size", "weight", "linked")
 
-    def __init__(self, name: str, parent: _Element | None, attributes: str) -> None:
-        self.name, self.parent, self.size, self.weight, self.named = name, parent, 0, 0.0, False
-        self.path = (parent.path if parent else "") + "/" + name
+    def __init__(self, name: str, parent: _Element | None, path: int, attributes: str) -> None:
+        self.name, self.parent, self.path = name, parent, path
+        self.size, self.weight, self.linked = 0, 0, 0
         self.inside = name in ("article", "main") or bool(parent and parent.inside)
         self.around = name in AROUND or (name == "header" and not self.inside) or bool(parent and parent.around)
+        self.named = name == "form"
         for key, a, b, c in ATTRIBUTE.findall(attributes) if not self.around and attributes else ():
             key, value = key.lower(), a or b or c
             if key == "hidden" or (key == "aria-hidden" and value.strip().lower() == "true"):
                 self.around = True
             elif key in ("class", "id", "role", "aria-label") and name not in CONTENT:
-                words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-                self.named |= not AROUND_WORDS.isdisjoint(words)
+                self.named |= any(map(_marks_surroundings, value.split()))
 
 
-def _without_surroundings(blocks: list[tuple[str, _Element, int]]) -> list[tuple[str, _Element, int]]:
-    """Drop the blocks in surroundings; names do not mark an element that holds most of the page's content.
-
-    Content is the text of article and main elements, or all text on pages without them.
-    """
-    blocks = [b for b in blocks if not b[1].around]
-    total = 0
-    for text, element, linked in [b for b in blocks if b[1].inside] or blocks:
-        total += len(text) - linked
-        while element is not None:
-            element.size += len(text) - linked
-            element = element.parent
+def _marks_surroundings(name: str) -> bool:
+    """Whether a class or id name says no more than that this is a menu, an advert or the like."""
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+    return not AROUND_WORDS.isdisjoint(words) and words <= AROUND_WORDS | PLAIN_WORDS
 
-    def kept(element: _Element | None) -> bool:
-        while element is not None and not (element.named and 2 * element.size <= total):
-            element = element.parent
-        return element is None
 
-    return [b for b in blocks if kept(b[1])]
+class _Block(NamedTuple):
+    text: str
+    element: _Element
+    linked: int  # characters that are links
 
 
-def _blocks(html: str) -> list[tuple[str, _Element, int]]:
-    """The page's blocks of text in order, each with its element and how many characters are links."""
-    here = root = _Element("", None, "")
+def _blocks(html: str) -> tuple[list[_Block], list[_Element]]:
+    """The page's blocks of text and its elements, both in page order."""
+    here = root = _Element("", None, 0, "")
+    elements, opened = [root], Counter()
+    paths: dict[tuple[int, str], int] = {}
+    ends: dict[str, int] = {}
     found, pieces, linked, in_link, at = [], [], 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append((text, here, min(linked, len(text))))
+            found.append(_Block(text, here, min(linked, len(text))))
         pieces.clear()
         linked = 0
 
-    for token in TOKEN.finditer(html):
+    def leave() -> None:
+        nonlocal here
+        opened[here.name] -= 1
+        here = here.parent
+
+    def end_of(name: str, start: int) -> int:
+        """Where the next end tag of ``name`` ends; each is looked for once."""
+        if ends.get(name, 0) < start:
+            end = END_TAG[name].search(html, start)
+            ends[name] = end.end() if end else len(html) + 1
+        return ends[name]
+
+    while token := TOKEN.search(html, at):
         if token.start() > at:
             pieces.append(html[at:token.start()])
             linked += in_link * len(pieces[-1])
         at = token.end()
         name = (token["name"] or "").lower()
-        if name == "a":
+        if name in END_TAG:
+            if not token["end"] and not (name in ("svg", "math") and token["attributes"].endswith("/")):
+                end = end_of(name, at)
+                at = end if end <= len(html) else len(html) if name in RAW else at
+        elif name == "a":
             in_link = not token["end"]
         elif name == "br":
             pieces.append(" ")
         elif name in BLOCKS:
             close_block()
             if token["end"]:
-                opened = here
-                while opened is not root and opened.name != name:
-                    opened = opened.parent
-                here = opened.parent if opened is not root else here
+                if opened[name]:
+                    while here.name != name:
+                        leave()
+                    leave()
             elif name not in VOID:
                 if here.name == "p" or here.name in CLOSES.get(name, ()):
                     while here.name in CLOSES.get(name, ()) or here.name == "p":
-                        here = here.parent
-                here = _Element(name, here, token["attributes"])
+                        leave()
+                here = _Element(name, here, paths.setdefault((here.path, name), len(paths) + 1), token["attributes"])
+                elements.append(here)
+                opened[name] += 1
     pieces.append(html[at:])
     close_block()
+    return found, elements
+
+
+def _add_up(elements: list[_Element], field: str) -> None:
+    """Add every element's number to those of all elements around it."""
+    for element in reversed(elements[1:]):
+        setattr(element.parent, field, getattr(element.parent, field) + getattr(element, field))
+
+
+def _within(elements: list[_Element], outer: Callable[[_Element], bool]) -> set[_Element]:
+    """The elements for which ``outer`` holds, and all inside them."""
+    found: set[_Element] = set()
+    for element in elements:
+        if element.parent in found or outer(element):
+            found.add(element)
     return found
 
 
+def _without_surroundings(blocks: list[_Block], elements: list[_Element]) -> list[_Block]:
+    """Drop the blocks in surroundings; names do not mark an element that holds most of the page's content.
+
+    Content is the text of article and main elements, or all text on pages
+    without them. A form is marked like an element with such a name.
+    """
+    blocks = [b for b in blocks if not b.element.around]
+    for text, element, linked in [b for b in blocks if b.element.inside] or blocks:
+        element.size += len(text) - linked
+    _add_up(elements, "size")
+    dropped = _within(elements, lambda e: e.named and 2 * e.size <= elements[0].size)
+    return [b for b in blocks if b.element not in dropped]
+
+
+def _is_content(blocks: list[_Block]) -> list[bool]:
+    """Whether the ratios of each block's path, smoothed along the page, mark it as content."""
+    number = np.unique([b.element.path for b in blocks], return_inverse=True)[1].reshape(-1)
+    size = np.array([len(b.text) for b in blocks])
+    own = size - [b.linked for b in blocks]
+    signs = np.array([sum(map(b.text.count, PUNCTUATION)) for b in blocks]) * own / size
+    many = np.bincount(number)
+    smooth = [np.convolve(np.pad(np.log1p(np.bincount(number, x) / many)[number], 1, mode="edge"), KERNEL, mode="valid")
+              for x in (own, signs)]
+    scores = smooth[0] * smooth[1]
+    mostly_links = (2 * np.bincount(number, own) < np.bincount(number, size))[number]
+    return ((scores >= min(scores.std(), scores.max())) & ~mostly_links).tolist()
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks joined by blank lines; empty for null, empty and text-free pages."""
-    blocks = _without_surroundings(_blocks(html or ""))
+    blocks, elements = _blocks(html or "")
+    blocks = _without_surroundings(blocks, elements)
     if not blocks:
         return ""
-    paths: dict[str, np.ndarray] = {}
-    for text, element, linked in blocks:
-        own = len(text) - linked
-        paths.setdefault(element.path, np.zeros(3))[:] += own, sum(map(text.count, PUNCTUATION)) * own / len(text), 1
-    scores = np.array([np.log1p(t / n) * np.log1p(p / n) for t, p, n in (paths[e.path] for _, e, _ in blocks)])
-    smooth = np.convolve(np.pad(scores, 1, mode="edge"), KERNEL, mode="valid")
-    content = smooth >= min(smooth.std(), smooth.max())
+    content = _is_content(blocks)
     for (text, element, linked), chosen in zip(blocks, content, strict=True):
-        while chosen and element is not None:
-            element.weight += len(text) - linked + 1
-            element = element.parent
-    root = blocks[0][1]
-    while root.parent is not None:
-        root = root.parent
-    article = _article(blocks, root)
-    if article is None:
-        sizes: dict[str, int] = {}
-        for text, element, _ in blocks:
-            sizes[element.path] = sizes.get(element.path, 0) + len(text)
-        return "\n\n".join(text for text, element, _ in blocks
-                           if 2 * paths[element.path][0] >= sizes[element.path] or element.name == "h1")
-    return "\n\n".join(text for text, element, _ in blocks if _within(element, article) or element.name == "h1")
-
-
-def _within(element: _Element | None, outer: _Element) -> bool:
-    while element is not None and element is not outer:
-        element = element.parent
-    return element is outer
-
-
-def _article(blocks: list[tuple[str, _Element, int]], root: _Element) -> _Element | None:
-    """The outermost article or main element that holds nearly all of the content, if there is one."""
-    found = None
-    for _, element, _ in blocks:
-        while element is not None:
-            if element.name in ("article", "main") and element.weight >= 0.8 * root.weight:
-                found = element
-            element = element.parent
-        if found is not None:
+        element.weight += chosen * (len(text) - linked + 1)
+    for element in elements:
+        element.size = 0
+    for text, element, linked in blocks:
+        element.size += len(text)
+        element.linked += linked
+    for field in ("weight", "size", "linked"):
+        _add_up(elements, field)
+    total = elements[0].weight
+    node = next((e for e in elements if e.name in ("article", "main") and total and e.weight >= 0.8 * total), None)
+    if node is not None:
+        inside = _within(elements, lambda e: e is node)
+        return "\n\n".join(b.text for b in blocks if b.element in inside)
+    node = _around_content([e for e in elements if e.weight == total][-1])
+    inside = _within(elements, lambda e: e is node)
+    titled = any(b.element.name == "h1" and b.element in inside for b in blocks)
+    first = content.index(True) if node.name in PAGE and any(content) else 0
+    return "\n\n".join(b.text for at, b in enumerate(blocks) if (b.element.name == "h1" and not titled) or (
+        b.element in inside and (at >= first or 2 * b.linked < len(b.text))))
+
+
+def _around_content(node: _Element) -> _Element:
+    """The outermost element around ``node`` that adds no menu.
+
+    A menu is more links than other text or, once the whole page is reached,
+    any link. The element that a paragraph stands in always counts.
+    """
+    if node.parent is not None and node.name not in PAGE:
+        node = node.parent
+    while node.parent is not None:
+        linked = node.parent.linked - node.linked
+        if linked and (node.parent.name in PAGE or 2 * linked > node.parent.size - node.size):
             break
-    return found
+        node = node.parent
+    return node
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", output_column: str = "text") -> DataFrame:
