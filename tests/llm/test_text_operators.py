@@ -66,7 +66,8 @@ def test_ngram_join_finds_the_same_groups_as_all_pairs(docs, n, percent):
 
 def test_benchmark_windows_match_a_direct_search(spark, docs):
     texts = dict(made_texts())
-    items = [(1, " ".join(texts[8].split()[:14])), (2, texts[20]), (3, "ONE"), (4, None), (5, "-"), (6, texts[20])]
+    items = [(1, " ".join(texts[8].split()[:14])), (2, texts[20]), (3, "ONE"), (4, None), (5, "-"), (6, texts[20]),
+             *((n, " ".join(texts[30 + n].split()[n:n + 25])) for n in range(7, 12))]
     find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     windows = defaultdict(set)
     for item, text in items:
@@ -89,6 +90,12 @@ def test_benchmark_windows_match_a_direct_search(spark, docs):
     assert clean.columns == docs.columns
     for row in clean.collect():
         assert (row.text == texts[row.doc_id]) == (not expected[row.doc_id][1])
+    size = sum(len((t or "").encode()) for _, t in items) // 3  # the same in three or four parts
+    in_parts = benchmark_hits(docs, benchmark, part_bytes=size)
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in in_parts.collect()} == expected
+    assert sorted(map(str, remove_benchmark(docs, benchmark, part_bytes=size).collect())) == sorted(map(str, clean.collect()))
+    unnamed = benchmark_hits(docs, benchmark.withColumn("item_id", F.lit(None).cast("long"))).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in unnamed} == {i: (e[1], []) for i, e in expected.items()}
 
 
 def test_packing_keeps_every_token_once(docs, tmp_path):

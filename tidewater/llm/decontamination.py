@@ -2,12 +2,13 @@
 
 Every batch of training documents is a shard with an FM-index of its own, in
 which all windows of the benchmark are searched at once. Only stretches made of
-benchmark words alone can hold a window, so only these enter the index.
+benchmark words alone can hold a window, so only these enter the index. A
+benchmark of more than PART_BYTES is searched part by part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.fm_index import FMIndex
+from tidewater.llm.scratch import Scratch
 from tidewater.llm.words import ALPHANUMERIC, bounded, split_words, text_bytes, word_hashes
 
-MAX_BENCHMARK_BYTES = 256 << 20
+# Text of the benchmark that the driver and every task hold at once.
+PART_BYTES = 16 << 20
 SHARD_BYTES = 16 << 20
 
 
 class Phrases:
     """The distinct windows of all benchmark items, as numbers of a shared vocabulary from 1 up."""
 
-    def __init__(self, items: list[tuple[int, str | None]], window: int) -> None:
+    def __init__(self, items: list[tuple[int | None, str | None]], window: int) -> None:
         hashes, rows = word_hashes(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
         self.vocabulary, ids = np.unique(hashes, return_inverse=True)
-        ids = ids.reshape(-1).astype(np.int32) + 1
-        owners: dict[tuple[int, ...], set[int]] = {}
-        for (item, _), start, end in zip(items, rows[:-1].tolist(), rows[1:].tolist(), strict=True):
-            for at in range(start, max(end - window, start) + 1 if end > start else start):
-                owners.setdefault(tuple(ids[at:min(at + window, end)].tolist()), set()).add(item)
-        self.lengths = np.array([len(w) for w in owners], dtype=np.int64)
-        self.windows = np.zeros((len(owners), window), dtype=np.int64)
-        for row, words in enumerate(owners):
-            self.windows[row, :len(words)] = words
-        self.owners = [sorted(found) for found in owners.values()]
+        self.words = ids.reshape(-1).astype(np.int32) + 1
+        sizes = np.diff(rows)
+        many = np.where(sizes > 0, np.maximum(sizes - window, 0) + 1, 0)
+        item = np.repeat(np.arange(len(items)), many)
+        starts = np.arange(len(item)) - np.repeat(np.cumsum(many) - many, many) + rows[:-1][item]
+        lengths = np.minimum(sizes[item], window)
+        texts = np.append(self.words, np.zeros(window, np.int32))[starts[:, None] + np.arange(window)]
+        texts[np.arange(window) >= lengths[:, None]] = 0
+        _, first, same = np.unique(texts.view(f"V{4 * window}").reshape(-1), return_index=True, return_inverse=True)
+        self.starts, self.lengths = starts[first], lengths[first]
+        named = np.array([name is not None for name, _ in items], dtype=bool)[item]
+        owned = np.unique(same.reshape(-1)[named] * len(items) + item[named])
+        self.owners = np.array([name or 0 for name, _ in items], dtype=np.int64)[owned % max(len(items), 1)]
+        self.owned = np.searchsorted(owned // max(len(items), 1), np.arange(len(first) + 1))
         self.known = np.zeros(1 << 20, dtype=bool)
         self.known[self.vocabulary >> np.uint64(44)] = True
 
@@ -70,15 +77,23 @@ class Phrases:
         text = np.append(number, 0)[origin]
         text[ends - 1] = 0
         index = FMIndex(text, len(self.vocabulary) + 1)
-        low, high = index.search(self.windows, self.lengths)
+        low, high = index.search(self.words, self.starts, self.lengths)
         many = np.maximum(high - low, 0)
         stop = np.cumsum(many)
         suffixes = np.repeat(low - stop + many, many) + np.arange(stop[-1])
         return np.repeat(np.arange(len(many)), many), origin[index.locate(suffixes)]
 
 
-def scan(column: pa.Array, phrases: Phrases) -> Iterator[tuple[int, int, list[int], list[tuple[int, int]]]]:
-    """Per text: words, words inside a window, items found, and the merged byte spans of the hit words."""
+FOUND = "struct<items: array<bigint>, spans: array<struct<start: bigint, end: bigint>>>"
+
+
+def scan(column: pa.Array, phrases: Phrases,
+         earlier: list[dict] | None = None) -> Iterator[tuple[int, int, list[int], list[dict]]]:
+    """Per text: words, words inside a window, items found, and the merged byte spans of the hit words.
+
+    ``earlier`` has the items and spans that other parts of the benchmark gave each text.
+    """
+    done = 0
     for batch in bounded(iter([pa.record_batch([column], ["text"])]), size=SHARD_BYTES):
         part = batch.column(0)
         data, bounds = text_bytes(part)
@@ -89,30 +104,68 @@ def scan(column: pa.Array, phrases: Phrases) -> Iterator[tuple[int, int, list[in
         change = np.zeros(len(starts) + 1, dtype=np.int64)
         np.add.at(change, at, 1)
         np.add.at(change, at + phrases.lengths[window], -1)
-        hit = np.concatenate([[0], np.cumsum(change[:-1]) > 0]).cumsum()
         items: dict[int, set[int]] = {}
         for row, w in set(zip((np.searchsorted(rows, at, "right") - 1).tolist(), window.tolist(), strict=True)):
-            items.setdefault(row, set()).update(phrases.owners[w])
+            items.setdefault(row, set()).update(phrases.owners[phrases.owned[w]:phrases.owned[w + 1]].tolist())
+        for row, known in enumerate(earlier[done:done + len(part)] if earlier else ()):
+            if known and known["spans"]:
+                items.setdefault(row, set()).update(known["items"])
+                for edge, step in (("start", 1), ("end", -1)):
+                    np.add.at(change, np.searchsorted(starts, [bounds[row] + s[edge] for s in known["spans"]]), step)
+        done += len(part)
+        hit = np.concatenate([[0], np.cumsum(change[:-1]) > 0]).cumsum()
         for row in range(len(part)):
             first, end = rows[row], rows[row + 1]
             spans = []
             if row in items:
                 marks = np.diff(np.concatenate([[0], np.diff(hit[first:end + 1]), [0]]))
-                spans = [(int(starts[first + s] - bounds[row]), int(ends[first + e - 1] - bounds[row]))
+                spans = [{"start": int(starts[first + s] - bounds[row]), "end": int(ends[first + e - 1] - bounds[row])}
                          for s, e in zip(np.flatnonzero(marks == 1), np.flatnonzero(marks == -1), strict=True)]
             yield int(end - first), int(hit[end] - hit[first]), sorted(items.get(row, ())), spans
 
 
-def _phrases(benchmark: DataFrame, id_column: str, text_column: str, window: int) -> Phrases:
-    size = benchmark.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; at most {MAX_BENCHMARK_BYTES} are sent to every task")
-    rows = benchmark.where(F.col(id_column).isNotNull()).select(id_column, text_column).collect()
-    return Phrases([(r[0], r[1]) for r in rows], window)
+def _search_parts(docs: DataFrame, text_column: str, benchmark: DataFrame, item_column: str, window: int,
+                  part_bytes: int) -> tuple[DataFrame, str, Phrases]:
+    """Search all parts of the benchmark but the last, whose phrases are returned.
+
+    ``docs`` gets a column with what was found, of the returned name, if there
+    was more than one part. Each part's result is stored before the next.
+    """
+    items = benchmark.select(F.col(item_column).alias("item"), F.col("text"))
+    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes)
+    found = "_found"
+    while found in docs.columns:
+        found += "_"
+
+    def phrases_of(part: int) -> Phrases:
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part) if parts > 1 else items
+        return Phrases([tuple(r) for r in rows.toLocalIterator()], window)
+
+    def marked(phrases: Phrases) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hits = scan(batch.column(text_column), phrases, batch.column(found).to_pylist())
+                at = batch.schema.get_field_index(found)
+                values = pa.array([{"items": h[2], "spans": h[3]} for h in hits], batch.schema.field(at).type)
+                yield batch.set_column(at, batch.schema.field(at), values)
+        return run
+
+    if parts > 1:
+        scratch = Scratch(docs.sparkSession, "benchmark-parts")
+        docs = docs.withColumn(found, F.lit(None).cast(FOUND))
+        for part in range(parts - 1):
+            docs = scratch.save(docs.mapInArrow(marked(phrases_of(part)), docs.schema), f"part-{part}")
+            scratch.drop(f"part-{part - 1}")
+    return docs, found, phrases_of(max(parts - 1, 0))
+
+
+def _earlier(batch: pa.RecordBatch, found: str) -> list[dict] | None:
+    return batch.column(found).to_pylist() if found in batch.schema.names else None
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id",
-                   text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+                   text_column: str = "text", item_column: str = "item_id",
+                   part_bytes: int = PART_BYTES) -> DataFrame:
     """Per document the benchmark windows it holds: (id, n_words, n_hit, items, spans).
 
     Words are runs of ASCII letters, digits and non-ASCII bytes with A-Z in
@@ -120,44 +173,47 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     item is one window. ``n_hit`` counts words inside any window, ``items``
     lists the items found, ``spans`` the merged stretches of hit words as byte
     offsets. Null and empty texts, and benchmarks without words, give no hits.
+    An item without an id gives hits, but is not listed. The text of
+    ``benchmark`` is in its column ``text``.
     """
-    phrases = _phrases(benchmark, item_column, text_column, window)
+    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    source, found_column, phrases = _search_parts(source, "text", benchmark, item_column, window, part_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(scan(batch.column("text"), phrases))
-            spans = [[{"start": s, "end": e} for s, e in f[3]] for f in found]
+            found = list(scan(batch.column("text"), phrases, _earlier(batch, found_column)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([f[0] for f in found], pa.int64()),
                  pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.list_(pa.int64())),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                 pa.array([f[3] for f in found], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                 ["id", "n_words", "n_hit", "items", "spans"])
 
-    source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     schema = "id long, n_words long, n_hit long, items array<long>, spans array<struct<start: long, end: long>>"
     return source.mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_column: str = "text",
-                     item_column: str = "item_id") -> DataFrame:
+                     item_column: str = "item_id", part_bytes: int = PART_BYTES) -> DataFrame:
     """``docs`` with every stretch of words that lies in a benchmark window cut out of the text.
 
     Texts without a hit, and all other columns, stay as they are.
     """
-    phrases = _phrases(benchmark, item_column, text_column, window)
+    schema = docs.schema
+    docs, found_column, phrases = _search_parts(docs, text_column, benchmark, item_column, window, part_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text_column)
             texts = batch.column(at).to_pylist()
-            for row, (_, _, _, spans) in enumerate(scan(batch.column(at), phrases)):
+            for row, (_, _, _, spans) in enumerate(scan(batch.column(at), phrases, _earlier(batch, found_column))):
                 if spans:
                     raw, kept = texts[row].encode(), 0
                     parts = []
-                    for start, end in spans:
-                        parts.append(raw[kept:start])
-                        kept = end
+                    for span in spans:
+                        parts.append(raw[kept:span["start"]])
+                        kept = span["end"]
                     texts[row] = b"".join([*parts, raw[kept:]]).decode()
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).select(
+                schema.fieldNames())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(run, schema)

@@ -62,12 +62,15 @@ class FMIndex:
         self.positions = order[self.sampled]
         self.sample = np.cumsum(self.sampled) - 1
 
-    def search(self, phrases: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows (first, end) of the suffixes that start with each phrase, read from its last symbol on."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.size, dtype=np.int64)
-        for step in range(1, phrases.shape[1] + 1):
+    def search(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows (first, end) of the suffixes that start with each phrase, read from its last symbol on.
+
+        Phrases are the stretches of ``words`` from ``starts``.
+        """
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.size, dtype=np.int64)
+        for step in range(1, int(lengths.max(initial=0)) + 1):
             on = np.flatnonzero((lengths >= step) & (low < high))
-            symbol = phrases[on, lengths[on] - step]
+            symbol = words[starts[on] + lengths[on] - step].astype(np.int64)
             low[on] = self.below[symbol] + self.ranks.rank(symbol, low[on])
             high[on] = self.below[symbol] + self.ranks.rank(symbol, high[on])
         return low, high
