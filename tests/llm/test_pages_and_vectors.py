@@ -31,6 +31,19 @@ def test_archives_give_every_page_back(spark, tmp_path):
             assert got[i].refers_to == (None if last == i else f"urn:page:{last}")
 
 
+def test_archives_have_a_bounded_size(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rows = [(i, "u", rng.bytes(3000).hex()) for i in range(60)] + [(60 + i, "u", "") for i in range(200)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    write_archives(table.coalesce(1), str(tmp_path / "small"), train_dictionary(table), archive_bytes=20_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "small").glob("part-*")]
+    assert len(sizes) > 8 and max(sizes) < 20_000 + 64 * 1024 + 8000
+    read = read_archives(spark, str(tmp_path / "small")).where("error is null").select("record_id", "payload").collect()
+    assert sorted((int(r[0].split(":")[-1]), r[1].decode()) for r in read) == [(i, html) for i, _, html in rows]
+    write_archives(table.limit(0), str(tmp_path / "none"))
+    assert read_archives(spark, str(tmp_path / "none")).isEmpty()
+
+
 def test_damaged_archives_are_reported(spark, tmp_path):
     # The archive is cut short on purpose.
     table = spark.createDataFrame([(1, "u", "a" * 50), (2, "u", "b" * 50)], "page_id long, url string, html string")

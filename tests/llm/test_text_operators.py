@@ -228,3 +228,14 @@ def test_empty_tables(spark, docs):
 def test_hash_of_held_out_ids_is_the_standard_one(spark):
     got = spark.range(20).select(F.crc32(F.col("id").cast("string"))).collect()
     assert [r[0] for r in got] == [crc32(str(i).encode()) for i in range(20)]
+
+
+def test_equal_telephone_numbers_stay_equal_in_every_layout(spark):
+    # Numbers made up for this test.
+    layouts = ["+12125550100", "+1 212 555 0100", "+1 (212) 555-0100", "(212) 555-0100"]
+    found = [re.sub(r"\D", "", pseudonymised(f"Call {x} now", KEY)[0])[-10:] for x in layouts]
+    assert len(set(found)) == 1 and found[0] != "2125550100"
+    assert pseudonymised("Call +442079460958 now", KEY)[0].startswith("Call +44")
+    assert pseudonymised("+١ ٢١٢ ٥٥٥ ٠١٠٠", KEY) == ("+١ ٢١٢ ٥٥٥ ٠١٠٠", 0)
+    rows = spark.createDataFrame([("+12125550100", "clash")], "text string, n string")
+    assert pseudonymise(rows, KEY, count_column="n").first().n == 1

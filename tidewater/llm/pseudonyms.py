@@ -79,10 +79,16 @@ def _number(text: str, key: bytes) -> str | None:
     return _refill(text, body + luhn_digit(body))
 
 
+# Country codes of one and of two digits; all others have three.
+SHORT_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
+
+
 def _phone(text: str, key: bytes) -> str:
-    """Telephone numbers keep their country code and layout."""
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
-    return code + _spread(text[len(code):], key, "phone")
+    """Telephone numbers keep their country code and layout; the layout does not change the new number."""
+    digits = re.sub(r"\D", "", text)
+    short = SHORT_CODES.match(digits)
+    code = 0 if text[0] != "+" else short.end() if short else 3
+    return _refill(text, digits[:code] + _spread(digits[code:], key, "phone"))
 
 
 def _social_security(text: str, key: bytes) -> str | None:
@@ -158,7 +164,8 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "number": (r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)", _number),
 }
 STARTS = re.compile(r"[0-9@]")
-ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in FORMATS.items() if name != "email"))
+ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in FORMATS.items() if name != "email"),
+                 re.ASCII)
 EMAIL = re.compile(FORMATS["email"][0])
 
 
@@ -191,8 +198,9 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text",
     numbers, calendar dates and long hexadecimal secrets. Strings
     that fail their format's checks, null and empty texts, and all other
     columns stay as they are. ``count_column`` names an added column with the
-    number of replacements.
+    number of replacements; it takes the place of one of that name.
     """
+    docs = docs.drop(count_column) if count_column else docs
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text_column)

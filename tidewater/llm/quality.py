@@ -110,7 +110,7 @@ def keep_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
     perplexity is at most the ``quantile`` of trusted documents in its
     language, however few they are. Null and empty texts go; all others stay in
     languages without a trusted document. ``score_column`` names an added
-    column with the perplexity.
+    column with the perplexity; it takes the place of one of that name.
     """
     scratch = Scratch(docs.sparkSession, "quality")
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
@@ -137,5 +137,6 @@ def keep_quality(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE,
                 batch = batch.append_column(score_column, pa.array(found))
             yield batch.filter(pa.array(found <= top))
 
+    docs = docs.drop(score_column) if score_column else docs
     added = [StructField(score_column, DoubleType())] if score_column else []
     return docs.mapInArrow(keep, StructType([*docs.schema.fields, *added]))

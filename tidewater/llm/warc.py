@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 # Magic numbers of the formats: a dictionary frame, an empty frame to skip, a data frame.
 DICTIONARY_MAGIC, SKIP_MAGIC, FRAME_MAGIC = 0x184D2A5D, 0x184D2A50, 0xFD2FB528
-# Eight ASCII bytes that readers skip: they stand between records as Spark's text writer asks for a separator.
+# Eight ASCII bytes that readers skip: they end an archive, as Spark's text writer asks for a separator.
 EMPTY_FRAME = struct.pack("<II", SKIP_MAGIC, 0)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Compressed records that fill an archive; it is longer by at most its dictionary and last record.
+ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES, SAMPLE_PAGES, SAMPLE_PAGE_BYTES = 64 << 10, 400, 64 << 10
 
 
@@ -52,8 +54,9 @@ def _record(kind: str, name: str, url: str, when: str, digest: bytes, payload: b
 
 
 def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", least_bytes: int = 1000,
-                   id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> None:
-    """Write one archive per partition below ``path``, a record for each page.
+                   id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write archives of about ``archive_bytes`` bytes or less below ``path``, a record for each page.
 
     Of pages with the same content of at least ``least_bytes`` bytes, the one
     with the largest id has the payload. A null page is empty, a null url is
@@ -63,18 +66,23 @@ def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", least_b
     source = pages.select(F.col(id_column).cast("long").alias("id"), F.coalesce(url_column, F.lit("")).alias("url"),
                           F.coalesce(html_column, F.lit("")).alias("html"))
     source = source.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    repeated = (source.where(F.octet_length("html") >= least_bytes).groupBy("digest")
+    large = F.octet_length("html") >= least_bytes
+    repeated = (source.where(large).groupBy(F.col("digest").alias("key"))
                 .agg(F.max("id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         packer = zstandard.ZstdCompressor(level=3, dict_data=trained, write_checksum=True)
+        head = b""
         if dictionary:
             stored = zstandard.ZstdCompressor(level=19).compress(dictionary)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([struct.pack("<II", DICTIONARY_MAGIC, len(stored)) + stored], pa.binary())], ["frame"])
+            head = struct.pack("<II", DICTIONARY_MAGIC, len(stored)) + stored
+        frames, size = [head], 0
+
+        def archive() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], ["archive"])
+
         for batch in batches:
-            frames = []
             for row in batch.to_pylist():
                 payload, original = row["html"].encode(), row["original"]
                 revisit = original is not None and original != row["id"]
@@ -82,11 +90,18 @@ def write_archives(pages: DataFrame, path: str, dictionary: bytes = b"", least_b
                     "revisit" if revisit else "response", "" if row["id"] is None else row["id"], row["url"], when,
                     bytes.fromhex(row["digest"]), b"" if revisit else payload, len(payload),
                     original if revisit else None)))
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
-
-    (source.join(repeated, "digest", "left").mapInArrow(run, "frame binary")
-     .select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME.decode("latin-1"))
-     .option("maxRecordsPerFile", 0).option("compression", "none").text(path))
+                size += len(frames[-1])
+                if size >= archive_bytes:
+                    yield archive()
+                    frames, size = [head], 0
+        if size:
+            yield archive()
+
+    # Small pages have no original: each gets a key of its own, so that the many empty ones do not meet in one task.
+    keyed = source.withColumn("key", F.when(large, F.col("digest")).otherwise(F.monotonically_increasing_id().cast("string")))
+    (keyed.join(repeated, "key", "left").drop("key").mapInArrow(run, "archive binary")
+     .select(F.col("archive").cast("string")).write.option("lineSep", EMPTY_FRAME.decode("latin-1"))
+     .option("maxRecordsPerFile", 1).option("compression", "none").text(path))
 
 
 def _frame_end(data: memoryview, at: int) -> int:
