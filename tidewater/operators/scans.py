@@ -103,7 +103,8 @@ def rank_all(spark: SparkSession, df: DataFrame, order: list[Column], rank_col:
     them anew; each range is ranked by itself, after the number of rows in the
     ranges before it. The counts joined are one a partition.
     """
-    dealt = cut_lineage(spark, df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    stored = cut_lineage(spark, df)  # dealing reads the rows twice, first to choose the ranges
+    dealt = cut_lineage(spark, stored.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     before = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
     starts = (dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
               .select("_range", F.coalesce(before, F.lit(0)).alias("_before")))
