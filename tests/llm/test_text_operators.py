@@ -5,12 +5,14 @@ import re
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm.class_model import class_model_scores
 from tidewater.llm.decontamination import benchmark_hits, remove_benchmark
-from tidewater.llm.ngram_join import ngram_jaccard_join
+from tidewater.llm.ngram_join import _entries, ngram_jaccard_join, signatures
 from tidewater.llm.packing import pack_pieces, plan_bins, token_pieces
 from tidewater.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymised
 from tidewater.llm.quality import keep_quality
@@ -64,6 +66,27 @@ def test_ngram_join_finds_the_same_groups_as_all_pairs(docs, n, percent):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(3)
+    for percent in (55, 70, 80, 85, 95):
+        for size in (*range(1, 40), 300):
+            for _ in range(20):
+                pool = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+                common = rng.integers(size * percent // 100, size + 1)
+                a, b = np.sort(pool[:size]), np.sort(np.concatenate([pool[:common], pool[size:size + rng.integers(size - common + 1)]]))
+                same = len(np.intersect1d(a, b))
+                if same < len(np.union1d(a, b)) and 100 * same >= percent * len(np.union1d(a, b)):
+                    assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
+
+
+def test_signatures_take_no_more_room_in_more_buckets():
+    rng = random.Random(9)
+    texts = pa.array([" ".join(str(rng.randrange(10_000)) for _ in range(300)) for _ in range(400)])
+    few, many = (sum(len(value.as_py() or b"") for batch in _entries(5, 80, buckets)(iter([pa.record_batch([texts], ["text"])]))
+                     for column in batch.columns[1:] for value in column) for buckets in (20, 2000))
+    assert many == few < texts.nbytes * 1.5
+
+
 def test_benchmark_windows_match_a_direct_search(spark, docs):
     texts = dict(made_texts())
     items = [(1, " ".join(texts[8].split()[:14])), (2, texts[20]), (3, "ONE"), (4, None), (5, "-"), (6, texts[20]),
