@@ -15,7 +15,7 @@ from tidewater.llm.decontamination import benchmark_hits, remove_benchmark
 from tidewater.llm.ngram_join import _entries, ngram_jaccard_join, signatures
 from tidewater.llm.packing import pack_pieces, plan_bins, token_pieces
 from tidewater.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymised
-from tidewater.llm.quality import keep_quality
+from tidewater.llm.quality import KINDS, ORDER, keep_quality, kneser_ney, runs, train
 from tidewater.llm.sharding import shard_documents
 
 SCHEMA = "doc_id long, text string, id string, component string"
@@ -262,3 +262,10 @@ def test_equal_telephone_numbers_stay_equal_in_every_layout(spark):
     assert pseudonymised("+١ ٢١٢ ٥٥٥ ٠١٠٠", KEY) == ("+١ ٢١٢ ٥٥٥ ٠١٠٠", 0)
     rows = spark.createDataFrame([("+12125550100", "clash")], "text string, n string")
     assert pseudonymise(rows, KEY, count_column="n").first().n == 1
+
+
+def test_quality_model_counts_every_trusted_text(spark):
+    texts = [f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{i}" for i in range(21_000)]
+    docs = spark.createDataFrame([*enumerate(texts), (-1, "not trusted")], "id long, text string")
+    counts = sum(np.bincount(codes, minlength=KINDS ** ORDER) for codes, _ in runs(pa.array(texts)))
+    assert np.array_equal(train(docs, spark.range(21_000)), kneser_ney(counts))
