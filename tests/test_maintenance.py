@@ -51,6 +51,26 @@ def test_compaction_keeps_rows_and_jobs_go_on(spark, tmp_path):
     assert lake.read(table).count() == len(before) + 2
 
 
+def test_compaction_reads_files_without_a_shuffle(spark, tmp_path, monkeypatch):
+    lake, table, found = Lakehouse(spark, str(tmp_path / "lake")), "compacted.u", []
+    for batch in range(2):
+        lake.commit(spark.range(3), table, f"job-{batch:08d}")
+    monkeypatch.setattr(lake, "rewrite", lambda table_id, rows, *files: found.append((rows, files)))
+    lake.compact(table)
+    [(rows, files)] = found
+    assert not files and "Exchange" not in rows._jdf.queryExecution().toString()
+
+
+def test_replayed_files_stay_small(spark, tmp_path, monkeypatch):
+    (tmp_path / "data").mkdir()
+    spark.range(50_000).withColumn("x", F.rand(1)).coalesce(1).write.parquet(str(tmp_path / "data" / "t.parquet"))
+    monkeypatch.setattr(maintenance, "REPLAY_BYTES", 30_000)
+    files = maintenance.replay_in_batches(spark, str(tmp_path / "data"), ("t",), str(tmp_path / "replay"))
+    replayed = spark.read.parquet(str(tmp_path / "replay" / "t.parquet"))
+    assert files > 1 and len(replayed.inputFiles()) == maintenance.BATCHES * files
+    assert replayed.distinct().count() == 50_000
+
+
 def test_compaction_reports_every_table(spark, data_dir):
     report = {r["table_name"]: r for r in maintenance.compact_silver_tables(spark, data_dir).collect()}
     assert {"silver.tb_cb_lpco", "silver.transactions", "silver.accounts", "oracle_esw_tb_cb_lpco_cmnt"} <= set(report)

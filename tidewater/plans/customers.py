@@ -118,7 +118,7 @@ def erase_customers(lake: Lakehouse, deleted: DataFrame) -> int:
         return 0
     lake.commit(erased, "crm.erasures", f"erasure-{uuid.uuid4().hex}")
     files = lake.file_sizes(CUSTOMERS_TABLE).count()
-    lake.rewrite(CUSTOMERS_TABLE, rows.where(~gone), files, erase=True)
+    lake.rewrite(CUSTOMERS_TABLE, rows.where(~gone).repartition(files), erase=True)
     log.info("%s: erased %d rows of %d ids", CUSTOMERS_TABLE, counts["rows"], counts["ids"])
     return counts["rows"]
 

@@ -89,6 +89,18 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- compact_silver_tables
 
 BATCHES = 4
+# Bytes of a table that one task replays.
+REPLAY_BYTES = 16 << 20
+
+
+def replay_in_batches(spark: SparkSession, data_dir: str, tables: tuple[str, ...], target: str) -> int:
+    """Write the tables as files for BATCHES batches; returns how many files of each table a batch takes."""
+    sizes = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, t))
+             .agg(F.sum("length")).first()[0] or 0 for t in tables]
+    files = max(1, -(-max(sizes) // (BATCHES * REPLAY_BYTES)))
+    for table in tables:
+        replay_as_files(read_table(spark, data_dir, table), table_path(target, table), BATCHES * files)
+    return files
 
 
 def compact_tables(lake: Lakehouse, tables: dict[str, str]) -> DataFrame:
@@ -107,13 +119,12 @@ def compact_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for name, tables, routes in (("permits", (PERMIT_CHANGES, COMMODITY_CHANGES, MAPPING_CHANGES), permit_routes()),
                                  ("banking", (TXN_CHANGES, ACCOUNT_CHANGES), banking_routes())):
-        for table in tables:
-            replay_as_files(read_table(spark, data_dir, table), table_path(f"{run_dir}/{name}-input", table), BATCHES)
-        lake = run_bronze_to_silver(spark, f"{run_dir}/{name}-input", tables, routes, f"{run_dir}/{name}", max_files_per_trigger=1)
+        files = replay_in_batches(spark, data_dir, tables, f"{run_dir}/{name}-input")
+        lake = run_bronze_to_silver(spark, f"{run_dir}/{name}-input", tables, routes, f"{run_dir}/{name}", files)
         reports.append(compact_tables(lake, {r.table_id: r.table_id for r in routes if lake.exists(r.table_id)}))
     lake = Lakehouse(spark, f"{run_dir}/archive/lakehouse")
-    frames = replay_as_files(read_frames(spark, data_dir), table_path(f"{run_dir}/archive-input", TOPIC_FRAMES), BATCHES)
-    stream = file_stream(spark, frames, max_files_per_trigger=1)
+    files = replay_in_batches(spark, data_dir, (TOPIC_FRAMES,), f"{run_dir}/archive-input")
+    stream = file_stream(spark, table_path(f"{run_dir}/archive-input", TOPIC_FRAMES), files)
     ensure_archive_tables(lake, archive_rows(read_frames(spark, data_dir)))
     run_archive(spark, stream, lake, f"{run_dir}/archive/checkpoint")
     reports.append(compact_tables(lake, {f"{ARCHIVE_NAMESPACE}.{t}": t for t in sorted(lake.tables(ARCHIVE_NAMESPACE))}))

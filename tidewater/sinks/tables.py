@@ -26,7 +26,7 @@ OWNER_PROPERTY = "tidewater.lakehouse"
 MERGED_PROPERTY = "tidewater.merged."
 GENERATION = "@"
 # Files of a compacted table: at most one is smaller than SMALL_FILE, none larger than LARGE_FILE.
-SMALL_FILE, FULL_FILE, LARGE_FILE = 64 << 20, 384 << 20, 512 << 20
+SMALL_FILE, FULL_FILE, LARGE_FILE = 64 << 20, 320 << 20, 512 << 20
 
 # Type changes an append may make to an existing column: table type -> batch type.
 WIDENINGS = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("tinyint", "smallint"),
@@ -223,8 +223,8 @@ class Lakehouse:
         return (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet").load(self._registered_location(table_id)).select("path", "length"))
 
-    def rewrite(self, table_id: str, rows: DataFrame, files: int, erase: bool = False) -> None:
-        """Replace the table's rows by ``rows``, made from them, in ``files`` new files.
+    def rewrite(self, table_id: str, rows: DataFrame, erase: bool = False) -> None:
+        """Replace the table's rows by ``rows``, made from them, in a new file for each of their partitions.
 
         Readers see the old rows until all new ones are written; a failure
         before that leaves the table as it was. Run it while no job writes the
@@ -239,7 +239,7 @@ class Lakehouse:
             F.regexp_extract(COMMIT_COLUMN, "^(.*)-", 1).alias("job")).agg(F.max(COMMIT_COLUMN).alias("id"))
         merged = self._merged(table_id) | {r["job"]: r["id"] for r in last.collect()}
         columns = self.table_schema(table_id).fieldNames()
-        (rows.select(*columns, F.lit("rewritten").alias(COMMIT_COLUMN)).repartition(files)
+        (rows.select(*columns, F.lit("rewritten").alias(COMMIT_COLUMN))
          .write.partitionBy(COMMIT_COLUMN).parquet(new))
         self._made.add(_plain(new))
         self._set_properties(table_id, {MERGED_PROPERTY + k: v for k, v in merged.items()})
@@ -259,7 +259,8 @@ class Lakehouse:
         if sizes["small"] <= 1 and not sizes["large"]:
             return sizes["files"], sizes["files"]
         files = -(-sizes["bytes"] // FULL_FILE)
-        self.rewrite(table_id, self.read(table_id), files if sizes["large"] else min(files, sizes["files"]))
+        # Tasks read the files themselves: shuffled rows would take many times their room.
+        self.rewrite(table_id, self.read(table_id).coalesce(files if sizes["large"] else min(files, sizes["files"])))
         return sizes["files"], self.file_sizes(table_id).count()
 
     # ------------------------------------------------------------ reads
