@@ -11,7 +11,9 @@ from tidewater.functions.decimals import bytes_to_text
 from tidewater.operators.feeds import FEED_TOPICS
 from tidewater.plans import messages, silver, stack
 from tidewater.session import new_run_dir
-from tidewater.sources.tables import read_frames, read_table
+from tidewater.sinks.tables import Lakehouse
+from tidewater.sources.tables import load_registry, read_frames, read_table
+from tidewater.streaming import jobs
 
 
 def test_every_message_is_accounted_for(spark, data_dir):
@@ -54,3 +56,13 @@ def test_curated_rows_are_the_published_changes(spark, data_dir):
     assert {t: len(r) for t, r in rows.items()} == {
         r[0]: r[1] for r in comments.groupBy("__iceberg_table").agg(F.count("*")).collect()}
     assert spark.table("quarantine.silver_messages").where("decode_error is null").isEmpty()
+
+
+def test_a_large_archive_file_is_decoded_in_several_tasks(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "CURATED_ROWS_PER_TASK", 20)
+    topic = "silver.oracle_esw.TB_CB_LPCO_CMNT"
+    rows = jobs.archive_rows(read_frames(spark, data_dir)).where(F.col("kafka_topic") == topic)
+    batch = rows.crossJoin(spark.range(100)).drop("id").limit(100).coalesce(1)
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    jobs.curate_batch_handler(lake, lambda: load_registry(spark, data_dir))(batch, "job-00000000")
+    assert len(lake.read(jobs.CURATED_MESSAGES).inputFiles()) == 5
