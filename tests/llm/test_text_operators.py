@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.llm import quality
 from tidewater.llm.class_model import class_model_scores
 from tidewater.llm.decontamination import benchmark_hits, remove_benchmark
 from tidewater.llm.ngram_join import _entries, ngram_jaccard_join, signatures
@@ -269,3 +271,27 @@ def test_quality_model_counts_every_trusted_text(spark):
     docs = spark.createDataFrame([*enumerate(texts), (-1, "not trusted")], "id long, text string")
     counts = sum(np.bincount(codes, minlength=KINDS ** ORDER) for codes, _ in runs(pa.array(texts)))
     assert np.array_equal(train(docs, spark.range(21_000)), kneser_ney(counts))
+
+
+@pytest.mark.parametrize("places", [1 << 26, 1 << 10])
+def test_quality_model_leaves_texts_where_they_are(spark, monkeypatch, places):
+    def stored() -> int:
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return sum(file.stat().st_size for x in manager.localDirsString() for file in Path(x).rglob("shuffle_*.data"))
+
+    # With few places most trusted documents share theirs with others, and only a join can tell them apart.
+    monkeypatch.setattr(quality, "_place", lambda: F.xxhash64("id").bitwiseAND(places - 1))
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh", k=4_000)) for _ in range(3_000)]
+    ids = [None if i % 100 == 1 else i - i % 100 if i % 100 == 2 else i for i in range(len(texts))]
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "id long, text string")
+    known = [text for i, text in zip(ids, texts, strict=True) if i is not None and i % 2 == 0]
+    counts = sum(np.bincount(codes, minlength=KINDS ** ORDER) for codes, _ in runs(pa.array(known)))
+    limit, before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), stored()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model = train(docs, spark.range(0, len(texts), 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert np.array_equal(model, kneser_ney(counts))
+    assert places < len(texts) or stored() - before < 4_000_000
