@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_matches_sql, duck
+from tidewater.llm import tokens
 from tidewater.llm.class_model import class_model_scores
 from tidewater.llm.embedding_dedup import near_duplicate_vectors
 from tidewater.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
@@ -144,3 +145,11 @@ def test_token_ids_are_those_of_the_vocabulary():
     ours = token_ids(folder)
     for text in ("a <|endoftext|> b", "<|endoftext|>", "x \n<|endoftext|><|endoftext|>\t y", "a  b", "<|endof text|>", "É 12.\n"):
         assert ours(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_token_encoder_keeps_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
+    ours = tokens.TokenIds(os.environ["TOKENIZER_DIR"])
+    for i in range(200):
+        assert ours(f"w{i} v{i}") == tokens.packed(ours.encode(f"w{i} v{i}"))
+        assert len(ours.first) + len(ours.later) <= 50

@@ -17,7 +17,7 @@ from tidewater.llm.decontamination import benchmark_hits, remove_benchmark
 from tidewater.llm.ngram_join import _entries, ngram_jaccard_join, signatures
 from tidewater.llm.packing import pack_pieces, plan_bins, token_pieces
 from tidewater.llm.pseudonyms import luhn_digit, permute, pseudonymise, pseudonymised
-from tidewater.llm.quality import KINDS, ORDER, keep_quality, kneser_ney, runs, train
+from tidewater.llm.quality import KINDS, ORDER, keep_quality, kneser_ney, runs, train, trusted_counts
 from tidewater.llm.sharding import shard_documents
 
 SCHEMA = "doc_id long, text string, id string, component string"
@@ -273,6 +273,14 @@ def test_quality_model_counts_every_trusted_text(spark):
     assert np.array_equal(train(docs, spark.range(21_000)), kneser_ney(counts))
 
 
+def test_quality_model_runs_one_python_step_per_task(spark, capsys):
+    """A table small enough to be broadcast still puts a shuffle between the two steps of the joined texts."""
+    docs = spark.createDataFrame([(i, "text") for i in range(20)], "id long, text string")
+    trusted_counts(docs, spark.range(0, 20, 2)).explain()
+    joined = capsys.readouterr().out.partition("MapInArrow _counts")[2]
+    assert "Exchange" in joined.partition("MapInArrow")[0] and "MapInArrow" in joined
+
+
 @pytest.mark.parametrize("places", [1 << 26, 1 << 10])
 def test_quality_model_leaves_texts_where_they_are(spark, monkeypatch, places):
     def stored() -> int:
